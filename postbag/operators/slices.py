@@ -9,6 +9,7 @@ the same, exact result.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,19 +25,23 @@ _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 _SLICE = "_slice"
 
+# Takes a value, the partition columns and the order columns.
+_WindowFunction = Callable[[Column | str, list[str], list[str]], Column]
+
 
 @dataclass(frozen=True)
 class Scan:
     """A window function that can be computed in pieces.
 
-    `over` applies it within given partition and order columns: to the rows of a slice, and then
-    to the slices' summaries. `summarise` reduces a slice's values, given their positions in the
-    order. `combine` joins the result inside a slice with the one carried in from other slices.
+    `inside` computes it over the rows of one slice. `summarise` reduces a slice's values, given
+    their positions in the order, and `across` turns the summaries into what each slice takes over
+    from the others. `combine` joins the two results.
     """
 
     value: Column | str
-    over: Callable[[Column | str, list[str], list[str]], Column]
+    inside: _WindowFunction
     summarise: Callable[[Column | str, Column], Column]
+    across: _WindowFunction
     combine: Callable[[Column, Column], Column]
 
 
@@ -61,7 +66,7 @@ class Slices:
         rows = self._tag(rows)
         piece = [*self._keys, _SLICE]
         inside = rows.withColumns(
-            {name: scan.over(scan.value, piece, self._order) for name, scan in scans.items()}
+            {name: scan.inside(scan.value, piece, self._order) for name, scan in scans.items()}
         )
         if self._cuts is None:
             return inside
@@ -73,13 +78,15 @@ class Slices:
             rows.join(self._cuts, self._keys, "left_semi")
             .groupBy(*piece)
             .agg(*(s.summarise(s.value, position).alias(name) for name, s in carried.items()))
-            .withColumns({name: s.over(name, self._keys, [_SLICE]) for name, s in carried.items()})
+        )
+        carries = summaries.withColumns(
+            {name: scan.across(name, self._keys, [_SLICE]) for name, scan in carried.items()}
         )
         combined = {
             name: scan.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, scan in scans.items()
         }
-        joined = inside.join(F.broadcast(summaries), piece, "left")
+        joined = inside.join(F.broadcast(carries), piece, "left")
         return joined.withColumns(combined).drop(*carried)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
@@ -222,30 +229,29 @@ def following(*columns: str) -> Scan:
 
 def _running(value, aggregate, combine, inclusive=False, direction=F.asc) -> Scan:
     # Looking ahead sorts downward: Spark computes a frame that is open at its end anew per row.
-    def over(column, keys, order):
+    def up_to(last_row, column, keys, order):
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        frame = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return aggregate(column).over(frame)
+        return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
-    return Scan(value, over, lambda column, _: aggregate(column), combine)
+    inside, across = partial(up_to, 0 if inclusive else -1), partial(up_to, -1)
+    return Scan(value, inside, lambda column, _: aggregate(column), across, combine)
 
 
 def _whole_key(value, aggregate) -> Scan:
-    return Scan(
-        value,
-        lambda column, keys, _: aggregate(column).over(Window.partitionBy(*keys)),
-        lambda column, _: aggregate(column),
-        lambda inside, carried: F.coalesce(carried, inside),
-    )
+    def over(column, keys, _):
+        return aggregate(column).over(Window.partitionBy(*keys))
+
+    def prefer_carried(inside, carried):
+        return F.coalesce(carried, inside)
+
+    return Scan(value, over, lambda column, _: aggregate(column), over, prefer_carried)
 
 
 def _neighbour(value, offset, edge) -> Scan:
-    return Scan(
-        value,
-        lambda column, keys, order: offset(column).over(Window.partitionBy(*keys).orderBy(*order)),
-        edge,
-        F.coalesce,
-    )
+    def over(column, keys, order):
+        return offset(column).over(Window.partitionBy(*keys).orderBy(*order))
+
+    return Scan(value, over, edge, over, F.coalesce)
 
 
 def _add(inside: Column, carried: Column) -> Column:
