@@ -1,60 +1,86 @@
-"""Strict reading of JSON objects whose member names are not known in advance.
+"""Strict reading of JSON objects.
 
-Spark's `from_json` does the parsing. On its own it ignores text after the first value, and when
-it reads into strings it forgets whether `7` was quoted and passes fractions through doubles.
-`members` closes these gaps. It gives *tokens*, which the other functions here turn into values.
+Spark's `from_json` does the parsing. On its own it ignores text after the first value, and when it
+reads into strings it forgets whether `7` was quoted and passes fractions through doubles. So the
+text is marked first: every quote is followed by a space, and every fraction is put in quotes. Each
+member then comes back as a *token*, which starts with a space exactly if it was a string. The token
+of a JSON null is null. `type_of` and the `as_*` functions read tokens.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    "maxStringLen": str(2**31 - 1),
+}
 
-# Before parsing, the string "abc" is tagged as ":abc" and the number 1.50 as "1.50:".
-_STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
-_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
-_STRING_OR_NUMBER = rf'"{_STRING_BODY}"|(?<=[:,\[\s]){_NUMBER}(?=\s*+[,\]}}])'
-_TAGGED_STRING = rf'":{_STRING_BODY}"'
-_TAGGED_NUMBER = rf'(?<!\\)"{_NUMBER}:"'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_UP_TO_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRACTION})[\d-]++)*+)({_FRACTION})'
+_QUOTED_FRACTION = r'"([\d-][^"]*+)"'
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object. False for null."""
-    return _whole_object(text).isNotNull()
+    return _whole_object(_mark_quotes(text), _tokens_named([])).isNotNull()
+
+
+def fields(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members' tokens; null unless the text is one complete object.
+
+    Of a repeated name the last counts. The token of an absent member is null.
+    """
+    return _renamed(_whole_object(_mark(text), _tokens_named(names)), names)
 
 
 def members(text: Column) -> Column:
-    """A map from each top-level name to its token; null unless the text is one complete object.
+    """An array of every member's `name` and `token`; null unless the text is one complete object.
 
-    Of a repeated name the last counts. The token of a JSON null is null.
+    Of a repeated name the last counts.
     """
-    tagged = _whole_object(F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"'))
-    unique = F.map_from_entries(_let(F.map_entries(tagged), _last_of_each_name))
-    return F.transform_keys(unique, lambda name, _: _after_tag(name))
+    parsed = F.map_entries(_whole_object(_mark(text), MapType(StringType(), StringType())))
+    return F.transform(
+        _let(parsed, _last_of_each_name),
+        lambda entry: F.struct(_unmark(entry["key"]).alias("name"), entry["value"].alias("token")),
+    )
+
+
+def nested_fields(token: Column, names: Sequence[str]) -> Column:
+    """Like `fields`, for the token of an object."""
+    return _renamed(F.from_json(token, _tokens_named(names), _STRICT), names)
+
+
+def nested_names(token: Column) -> Column:
+    """The member names in the token of an object, which tell an absent member from a null one."""
+    return F.transform(F.json_object_keys(token), _unmark)
 
 
 def type_of(token: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object', as the value was written."""
     return (
         F.when(token.isNull(), "null")
-        .when(token.startswith(":"), "string")
+        .when(token.startswith(" "), "string")
         .when(token.startswith("{"), "object")
         .when(token.startswith("["), "array")
-        .when(token.endswith(":"), "number")
-        .otherwise("boolean")
+        .when(token.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
 def as_string(token: Column) -> Column:
     """The decoded string; null for any other type."""
-    return F.when(token.startswith(":"), _after_tag(token))
+    return F.when(token.startswith(" "), _unmark(token))
 
 
 def as_long(token: Column) -> Column:
     """The 64-bit integer; null for quoted digits, fractions, exponents and any other type."""
-    return F.regexp_extract(token, r"\A(-?\d+):", 1).try_cast("bigint")
+    return F.when(token.rlike(r"\A-?\d+\z"), token.try_cast("bigint"))
 
 
 def as_boolean(token: Column) -> Column:
@@ -63,24 +89,45 @@ def as_boolean(token: Column) -> Column:
 
 
 def as_text(token: Column) -> Column:
-    """A string decoded, any other value as compact JSON with its numbers as written."""
-    numbers_restored = F.regexp_replace(token, _TAGGED_NUMBER, "$1")
-    return (
-        F.when(token.startswith(":"), _after_tag(token))
-        .when(token.endswith(":"), F.substring_index(token, ":", 1))
-        .otherwise(F.regexp_replace(numbers_restored, _TAGGED_STRING, '"$1"'))
-    )
+    """A string decoded, any other value as compact JSON with its fractions as written."""
+    compact = _replace(F.regexp_replace(token, _QUOTED_FRACTION, "$1"), '" ', '"')
+    return F.coalesce(as_string(token), compact)
 
 
-def _whole_object(text: Column) -> Column:
-    # The text is parsed as the first of two array elements. The second holds the text's own hash,
-    # so it is found in that place only if the object ends exactly where the text does.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    return _let(
-        F.from_json(sealed, "array<map<string, string>>", _STRICT),
-        lambda parts: F.when(F.get(parts, 1)["seal"] == seal, F.get(parts, 0)),
-    )
+def _mark(text: Column) -> Column:
+    # A quote may also be written by its code, unless the backslash before that is itself escaped.
+    one_spelling = _replace(_replace(text, r"\\", r"\u005c"), r"\u0022", r'\"')
+    return F.regexp_replace(_mark_quotes(one_spelling), _UP_TO_NEXT_FRACTION, '$1"$2"')
+
+
+def _mark_quotes(text: Column) -> Column:
+    return _replace(text, '"', '" ')
+
+
+def _unmark(string: Column) -> Column:
+    return _replace(F.substr(string, F.lit(2)), '" ', '"')
+
+
+def _whole_object(marked: Column, shape: DataType) -> Column:
+    # The text is parsed as the first of two array elements. No marked text can hold the second's
+    # unmarked name, so that is found in its place only if the object ends where the text does.
+    sealed = F.concat(F.lit('{"parts":['), marked, F.lit(',{"_end":""}]}'))
+    schema = StructType().add("parts", ArrayType(shape)).add("corrupt", StringType())
+
+    def first_part(parsed: Column) -> Column:
+        ends = F.get(parsed["parts"], 1)["_end"].isNotNull()
+        return F.when(parsed["corrupt"].isNull() & ends, F.get(parsed["parts"], 0))
+
+    return _let(F.from_json(sealed, schema, _STRICT), first_part)
+
+
+def _tokens_named(names: Sequence[str], mark: str = " ") -> StructType:
+    marked = [mark + name for name in names]
+    return StructType([StructField(name, StringType()) for name in [*marked, "_end"]])
+
+
+def _renamed(tokens: Column, names: Sequence[str]) -> Column:
+    return tokens.cast(_tokens_named(names, mark=""))
 
 
 def _last_of_each_name(entries: Column) -> Column:
@@ -93,8 +140,8 @@ def _last_of_each_name(entries: Column) -> Column:
     return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
 
 
-def _after_tag(token: Column) -> Column:
-    return F.substr(token, F.lit(2))
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -47,4 +47,6 @@ def parse_instant(text: Column) -> Column:
     """ISO 8601 text as an instant; null without a zone, or if no such date or time exists."""
     extended = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$7$8")
     with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    # Spark reads the usual, fully written form as it is.
+    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_INSTANT), instant)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postbag.functions import utc
 from postbag.operators.events import entity_slices, first_copies
-from postbag.operators.slices import min_after, running_count, sum_after, unsliced
+from postbag.operators.slices import min_after, running_count, sum_after
 from postbag.schemas import ENTITY_KEY, EVENT_KEY
 from postbag.sources.scratch import materialize
 
@@ -158,14 +158,16 @@ def events_to_replay(
     Resending only the lost events would leave entities in an old state, so each affected entity's
     later delivered events follow. `was_lost` tells them apart and `replay_seq` gives their order.
     """
-    at = F.col("delivered_at")
-    delivered = with_first_delivery(first_copies(feed), ledger, "inner").withColumn(
-        "was_lost", (at >= F.lit(outage_start)) & (at < F.lit(outage_end))
-    )
-    first_lost = materialize(
-        delivered.where("was_lost").groupBy(*ENTITY_KEY).agg(F.min("event_id").alias("first_lost"))
+    at, events = F.col("delivered_at"), first_copies(feed)
+    lost = (at >= F.lit(outage_start)) & (at < F.lit(outage_end))
+    # The choosing and numbering work on ids alone. The content joins them at the end.
+    delivered = materialize(
+        with_first_delivery(events, ledger, "inner").select(
+            *EVENT_KEY, "entity_id", lost.alias("was_lost")
+        )
     )
-    slices = entity_slices(feed)
-    affected = slices.join(delivered, first_lost).where(F.col("event_id") >= F.col("first_lost"))
-    numbered = slices.scan(affected, replay_seq=running_count())
-    return unsliced(numbered).drop("delivered_at", "first_lost")
+    starts = delivered.where("was_lost").groupBy(*ENTITY_KEY).agg(F.min("event_id").alias("start"))
+    slices = entity_slices(delivered)
+    affected = slices.join(delivered, starts).where(F.col("event_id") >= F.col("start"))
+    numbered = slices.scan(affected.drop("start"), replay_seq=running_count())
+    return events.join(numbered.select(*EVENT_KEY, "was_lost", "replay_seq"), EVENT_KEY)

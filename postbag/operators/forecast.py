@@ -53,15 +53,16 @@ def forecast_week(volumes: DataFrame, start: datetime, weeks: int = 5) -> DataFr
     def within(*columns: str) -> WindowSpec:
         return Window.partitionBy(producer, *columns)
 
-    latest_level = F.avg(F.when(F.col("week") == -1, F.col("volume"))).over(within())
-    week_level = F.avg("volume").over(within("week"))
+    latest_level = F.avg(F.when(F.col("week") == -1, F.col("calm"))).over(within())
+    growth = F.try_divide(latest_level, F.avg("calm").over(within("week")))
     expected = F.when(F.col("scaled").isNotNull(), F.col("shape"))
     weekday_factor = F.try_divide(
-        F.sum("scaled").over(within("weekday")), F.sum(expected).over(within("weekday"))
+        F.sum("calm").over(within("weekday")), F.sum(expected).over(within("weekday"))
     )
     votes = F.concat("seen", F.array_repeat("smooth", F.abs(F.size("seen") - 1)))
     return (
-        grid.withColumn("scaled", F.try_divide(F.col("volume") * latest_level, week_level))
+        grid.withColumn("calm", _without_bursts("volume", within("hour_of_day")))
+        .withColumns({"scaled": F.col("volume") * growth, "calm": F.col("calm") * growth})
         .withColumn("shape", _typical("scaled", within("hour_of_day")))
         .withColumn("smooth", F.coalesce(F.col("shape") * weekday_factor, "shape", F.lit(0.0)))
         .withColumn("seen", F.collect_list("scaled").over(within("weekday", "hour_of_day")))
@@ -74,6 +75,12 @@ def forecast_week(volumes: DataFrame, start: datetime, weeks: int = 5) -> DataFr
     )
 
 
+def _without_bursts(value: str, window: WindowSpec) -> Column:
+    """The value, but at most about twice what a busy hour has."""
+    ceiling = 2 * F.percentile(value, 0.85).over(window) + 1
+    return F.when(F.col(value).isNotNull(), F.least(value, ceiling))
+
+
 def _typical(value: str, window: WindowSpec) -> Column:
     """The mean of the quartiles, which a few bursts cannot move."""
     quartiles = F.percentile(value, [0.25, 0.5, 0.75]).over(window)

@@ -36,20 +36,21 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     results, open_before = [], None
     while True:
         results.append(walks.where(finished).select("node", "top", "depth", "next"))
-        unfinished = walks.where(~finished).select("node", "top", "depth", "next")
-        still_open = unfinished.count()
+        unfinished = walks.where(~finished).withColumnRenamed("next", "via").drop("finished")
+        slices = Slices(unfinished, ["via"], ["node"])
         # A chain with an end finishes its nearest open walk in every pass, so the rest are cycles.
-        if still_open in (0, open_before):
+        if slices.row_count in (0, open_before):
             break
-        open_before = still_open
-        walks = scratch.keep(_extend(unfinished, targets))
+        open_before = slices.row_count
+        extended = scratch.keep(_extend(unfinished, targets, slices))
+        walks = extended.drop("via", "via_depth")
         # A walk that finished earlier can be needed again only if it was used just now.
-        landmarks = walks.where(finished & F.col("via_depth").isNotNull()).select(
+        landmarks = extended.where(finished & F.col("via_depth").isNotNull()).select(
             "via", "top", "via_depth", "next", "finished"
         )
-        targets = walks.select(*targets.columns).union(landmarks.distinct())
+        targets = walks.union(landmarks.distinct())
     return (
-        reduce(lambda done, more: done.union(more), results)
+        reduce(DataFrame.union, results)
         .unionByName(unfinished.select("node"), allowMissingColumns=True)
         .withColumnRenamed("next", "missing_parent")
     )
@@ -84,11 +85,10 @@ def linked_groups(memberships: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return renamed.withColumn("group", F.coalesce("group", "member"))
 
 
-def _extend(unfinished: DataFrame, targets: DataFrame) -> DataFrame:
+def _extend(walks: DataFrame, targets: DataFrame, slices: Slices) -> DataFrame:
     onward = targets.toDF("via", "via_top", "via_depth", "via_next", "via_finished")
-    walks = unfinished.withColumnRenamed("next", "via")
     missing = F.col("via_depth").isNull()
-    return sliced_join(walks, onward, ["via"], spread_by="node", how="left").select(
+    return slices.join(walks, onward, "left").select(
         "node",
         F.coalesce("via_top", "top").alias("top"),
         F.coalesce(F.col("depth") + 1 + F.col("via_depth"), "depth").alias("depth"),

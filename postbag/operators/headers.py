@@ -19,9 +19,9 @@ def mark_opted_in(events: DataFrame, opt_in: DataFrame) -> DataFrame:
 
 def headers_from_context(context: Column) -> Column:
     """The non-null top-level members of a JSON object as a map of text; else an empty map."""
-    present = F.map_filter(json.members(context), lambda _, token: token.isNotNull())
-    headers = F.transform_values(present, lambda _, token: json.as_text(token))
-    return F.coalesce(headers, F.create_map().cast("map<string, string>"))
+    present = F.filter(json.members(context), lambda member: member["token"].isNotNull())
+    headers = F.transform(present, lambda one: F.struct(one["name"], json.as_text(one["token"])))
+    return F.coalesce(F.map_from_entries(headers), F.create_map().cast("map<string, string>"))
 
 
 def header_text() -> Column:

@@ -34,8 +34,9 @@ def row_history(base: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """
     state = F.col("state")
     slices = Slices(log, [key], ["lsn"])
-    steps = slices.scan(_timeline(base, log, key), prior=previous("state"))
-    effective = steps.where(state.isNull() | ~state.eqNullSafe(F.col("prior.state")))
+    timeline = _timeline(base, log, key).select(key, "lsn", "committed_at", "state")
+    steps = slices.scan(timeline, prior=previous("state"))
+    effective = steps.where(state.isNull() | ~state.eqNullSafe(F.col("prior.state"))).drop("prior")
     versions = slices.scan(
         effective,
         version_no=running_sum(state.isNotNull().cast("int")),
@@ -54,15 +55,14 @@ def row_history(base: DataFrame, log: DataFrame, key: str) -> DataFrame:
 def change_chain_breaks(base: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """The changes that do not start from the state their predecessor left: signs of lost ones."""
     op, prior = F.col("op"), F.col("prior.state")
-    before = F.struct(*image("before", value_columns(base, key)))
+    before = F.struct(*image("before", value_columns(base, key))).alias("before")
     problem = (
         F.when(op == "I", F.when(prior.isNotNull(), "insert_of_present"))
         .when(prior.isNull(), "change_of_absent")
-        .when(~before.eqNullSafe(prior), "before_mismatch")
-    )
-    steps = Slices(log, [key], ["lsn"]).scan(
-        _timeline(base, log, key), prior=previous("lsn", "state")
+        .when(~prior.eqNullSafe(F.col("before")), "before_mismatch")
     )
+    timeline = _timeline(base, log, key).select(key, "lsn", "op", before, "state")
+    steps = Slices(log, [key], ["lsn"]).scan(timeline, prior=previous("lsn", "state"))
     return steps.select(
         "lsn", key, "op", problem.alias("problem"), F.col("prior.lsn").alias("prev_lsn")
     ).where(op.isNotNull() & F.col("problem").isNotNull())

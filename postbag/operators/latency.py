@@ -48,13 +48,18 @@ def approx_lag_quantiles(
     """
     percents = (50, 95, 99)
     estimates = F.percentile_approx("lag", [p / 100 for p in percents], int(1 / rank_error))
+
+    def estimate(index: int) -> Column:
+        # The sketch holds doubles, which can round a lag of centuries beyond the real ones.
+        return F.greatest(F.min("lag"), F.least(estimates[index], F.max("lag")))
+
     return (
         with_first_delivery(events, ledger, "inner")
         .withColumn("lag", _lag())
         .groupBy("producer", "event_type")
         .agg(
             F.count("*").alias("delivered_count"),
-            *(estimates[index].alias(f"p{percent}_us") for index, percent in enumerate(percents)),
+            *(estimate(index).alias(f"p{percent}_us") for index, percent in enumerate(percents)),
         )
     )
 

@@ -39,12 +39,8 @@ def payload_schema_drift(events: DataFrame) -> DataFrame:
     are not JSON objects are left out.
     """
     field = ["producer", "event_type", "field_name"]
-    fields = events.select(
-        "producer",
-        "event_type",
-        "received_at",
-        F.explode(json.members(F.col("payload"))).alias("field_name", "token"),
-    )
+    members = F.inline(json.members(F.col("payload"))).alias("field_name", "token")
+    fields = events.select("producer", "event_type", "received_at", members)
     # A field has at most six rows by then, one per JSON type.
     types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy(*field))
     return (

@@ -1,15 +1,18 @@
 """Learning from past send failures which newly arrived events are likely to fail."""
 
+from datetime import datetime, timezone
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postbag.functions import json, utc
 from postbag.operators.delivery import event_keys
 from postbag.schemas import EVENT_KEY
+from postbag.sources import files
 from postbag.sources.scratch import Scratch
 
 # How hard each coefficient is pulled toward zero. Rare types and sizes stay near the average.
@@ -54,6 +57,21 @@ def score(events: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
+def save(model: PipelineModel, folder: str) -> None:
+    """Store a model beside the earlier ones. It counts as the latest once it is complete."""
+    path = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    model.save(path)
+    files.touch(SparkSession.active(), f"{path}/_COMPLETE")
+
+
+def load_latest(spark: SparkSession, folder: str) -> PipelineModel:
+    """The model that was saved in the folder last."""
+    markers = files.matching(spark, f"{folder}/*/_COMPLETE")
+    if not markers:
+        raise FileNotFoundError(f"no complete model in {folder}")
+    return PipelineModel.load(max(markers).removesuffix("/_COMPLETE"))
+
+
 def _features() -> dict[str, Column]:
     payload = F.col("payload")
     log_size = F.log2(F.coalesce(F.octet_length(payload), F.lit(0)) + 1)

@@ -69,13 +69,14 @@ def hot_entities(feed: DataFrame, one_in: int = 500) -> DataFrame:
         F.call_function("approx_top_k_accumulate", entity, tracked).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Without a group, Spark would also try to combine the sketches of an empty task, and fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
     return (
-        merged.select("total_rows", F.inline(F.when(F.col("total_rows") > 0, candidates)))
+        merged.select("total_rows", F.inline(candidates))
         .where(F.col("count") * one_in >= F.col("total_rows"))
         .select(
             *unqualified("item", "producer", "entity_id"),

@@ -7,7 +7,7 @@ in one piece. The cuts come from a sample, and decide only where rows are proces
 the same, exact result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postbag.session import shuffle_width
+from postbag.sources.scratch import materialize
 
 MIN_SLICE_ROWS = "spark.postbag.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.postbag.maxBroadcastBytes"
@@ -56,13 +57,19 @@ class Slices:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
+        self._like = like
+        self.row_count = like.count()
         self._cuts, self._most_cuts = self._find_cuts(like)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column for each scan, computed over each key's rows in order.
 
-        The result keeps a `_slice` column, so that a further scan or join needs no new shuffle.
+        If there are hot keys the rows are read twice, and so are stored first, unless they are the
+        table that was sampled. Pass only the columns that are needed. The result keeps a `_slice`
+        column, for a further scan or join.
         """
+        if self._cuts is not None and rows is not self._like:
+            rows = materialize(rows)
         rows = self._tag(rows)
         piece = [*self._keys, _SLICE]
         inside = rows.withColumns(
@@ -71,22 +78,13 @@ class Slices:
         if self._cuts is None:
             return inside
 
-        position = F.struct(*self._order)
         carried = {f"_carried_{name}": scan for name, scan in scans.items()}
-        # One row per slice of a hot key: a few per task, however large the table is.
-        summaries = (
-            rows.join(self._cuts, self._keys, "left_semi")
-            .groupBy(*piece)
-            .agg(*(s.summarise(s.value, position).alias(name) for name, s in carried.items()))
-        )
-        carries = summaries.withColumns(
-            {name: scan.across(name, self._keys, [_SLICE]) for name, scan in carried.items()}
-        )
         combined = {
             name: scan.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, scan in scans.items()
         }
-        joined = inside.join(F.broadcast(carries), piece, "left")
+        # The rows are partitioned and sorted by piece already, so this join does not move them.
+        joined = inside.join(self._carries(rows, carried), piece, "left")
         return joined.withColumns(combined).drop(*carried)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
@@ -104,17 +102,29 @@ class Slices:
         )
         return self._tag(rows).join(copies, [*self._keys, _SLICE], how)
 
+    def _carries(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        """What each slice of a hot key takes over from the others: a few rows per task in all."""
+        position = F.struct(*self._order)
+        summaries = (
+            rows.join(self._cuts, self._keys, "left_semi")
+            .groupBy(*self._keys, _SLICE)
+            .agg(*(s.summarise(s.value, position).alias(name) for name, s in scans.items()))
+        )
+        return summaries.withColumns(
+            {name: scan.across(name, self._keys, [_SLICE]) for name, scan in scans.items()}
+        )
+
     def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
         """Each hot key's cuts, and the most that any key has.
 
         The sample's size and the number of cuts follow from the number of tasks, not of rows.
         """
-        spark, row_count = like.sparkSession, like.count()
+        spark = like.sparkSession
         slice_rows = max(
             int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
-            row_count // (_SLICES_PER_TASK * shuffle_width(spark)),
+            self.row_count // (_SLICES_PER_TASK * shuffle_width(spark)),
         )
-        if row_count <= slice_rows:
+        if self.row_count <= slice_rows:
             return None, 0
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))

@@ -22,7 +22,7 @@ def require_keys(tables: Mapping[str, DataFrame], key: str) -> None:
     """Raise `ValueError` if any of the named tables has a null or repeated key."""
     keys = (rows.select(key, F.lit(name).alias("table")) for name, rows in tables.items())
     offender = (
-        reduce(lambda merged, more: merged.union(more), keys)
+        reduce(DataFrame.union, keys)
         .groupBy(key, "table")
         .count()
         .where(F.col(key).isNull() | (F.col("count") > 1))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from postbag.functions import json, utc
 from postbag.operators.picks import first_per_key
 
+_LINE_MEMBERS = ["lsn", "at", "op", "table", "id", "row"]
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed members of each line, and its `verdict`.
@@ -27,7 +29,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(sound, "sound")
         .otherwise("invalid")
     )
-    return _typed(lines).withColumn("verdict", verdict).drop("is_object")
+    judged = _typed(lines).withColumns({"verdict": verdict, "row": json.as_text(F.col("row"))})
+    return judged.drop("is_object")
 
 
 def fold_partial_updates(
@@ -42,8 +45,8 @@ def fold_partial_updates(
     op, lsn, row = F.col("op"), F.col("lsn"), F.col("row")
 
     def assignment(name: str) -> Column:
-        sets_column = (op != "U") | F.map_contains_key(row, name)
-        return F.when(sets_column, F.struct(columns[name](row[name]).alias("value"))).alias(name)
+        value = columns[name](F.col("tokens")[name]).alias("value")
+        return F.when((op != "U") | F.array_contains("named", name), F.struct(value)).alias(name)
 
     def latest(name: str) -> Column:
         return F.max_by(F.col(name)["value"], F.when(F.col(name).isNotNull(), lsn)).alias(name)
@@ -51,7 +54,8 @@ def fold_partial_updates(
     changes = (
         _typed(lines)
         .where((F.col("table_name") == table) & _is_change())
-        .withColumn("row", _once(F.when(op != "D", json.members(row))))
+        .withColumn("tokens", _once(F.when(op != "D", json.nested_fields(row, list(columns)))))
+        .withColumn("named", json.nested_names(row))
         .select("line_no", "lsn", "row_id", "op", *map(assignment, columns))
     )
     return (
@@ -64,10 +68,13 @@ def fold_partial_updates(
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    """Add a column per member, which is null if the member is missing or of another type."""
+    """Add a column per member, which is null if the member is missing or of another type.
+
+    `row` stays a JSON token.
+    """
     found = F.col("_members")
-    row = F.when(json.type_of(found["row"]) == "object", json.as_text(found["row"]))
-    return lines.withColumn("_members", _once(json.members(F.col("line")))).select(
+    row = F.when(json.type_of(found["row"]) == "object", found["row"])
+    return lines.withColumn("_members", _once(json.fields(F.col("line"), _LINE_MEMBERS))).select(
         *lines.columns,
         found.isNotNull().alias("is_object"),
         json.as_long(found["lsn"]).alias("lsn"),

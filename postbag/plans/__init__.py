@@ -1,12 +1,31 @@
 """Ready-made runs of the library over a folder of the standard tables.
 
-Each plan takes `(spark, folder)` and returns a DataFrame. Plans that store something do so in new
-scratch space, and return it as read back. The `sql` folder states, as DuckDB SQL and under the
-plan's name, what each plan with an exact result must return.
+Each plan takes `(spark, folder)` and returns a DataFrame. A plan that stores something does so
+under `store`, and returns it as read back. A streaming plan also takes a `run`. Both are new by
+default; pass the same ones again to carry on from an earlier call.
+
+The `sql` folder states, as DuckDB SQL and under the plan's name, what each plan with an exact
+result must return.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame
+
+from postbag.plans import accounts, deliveries, feed, outboxes, streams, warehouse
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan, by name."""
+    return {
+        name: plan
+        for module in (outboxes, feed, deliveries, accounts, warehouse, streams)
+        for name, plan in vars(module).items()
+        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and name[0] != "_"
+    }
+
 
 def expected_sql(plan: str) -> str | None:
     """The SQL that a plan's result must equal, if SQL can state it."""

@@ -10,8 +10,9 @@ from postbag.jobs import replicas
 from postbag.operators import changes, history, snapshots, transactions
 from postbag.operators.events import first_copies
 from postbag.plans import calendar
-from postbag.sources.scratch import Scratch
+from postbag.sources.scratch import new_folder
 from postbag.sources.tables import load
+from postbag.sources.versions import VersionedTable
 
 KEY = "account_id"
 PRODUCER = "billing"
@@ -23,11 +24,13 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.snapshot_diff(*_snapshots(spark, folder), KEY)
 
 
-def sync_table(spark: SparkSession, folder: str) -> DataFrame:
+def sync_table(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Bring a replica of the old snapshot up to the new one through a stored change log."""
-    scratch = Scratch(spark)
+    store = store or new_folder(spark)
     old, new = _snapshots(spark, folder)
-    return replicas.sync_table(old, new, KEY, scratch.path("replica"), scratch.path("log"))
+    stored = VersionedTable(spark, f"{store}/replica")
+    replica = stored.read() if stored.exists() else old
+    return replicas.sync_table(replica, new, KEY, f"{store}/replica", f"{store}/log")
 
 
 def range_checksums(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,16 +46,16 @@ def snapshot_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.key_problems(export, KEY, columns)
 
 
-def bootstrap_replica(spark: SparkSession, folder: str) -> DataFrame:
+def bootstrap_replica(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store a consistent replica made from the export and the changes since it began."""
-    scratch = Scratch(spark)
+    store = store or new_folder(spark)
     return replicas.bootstrap_replica(
         load(spark, folder, "account_export"),
         load(spark, folder, "account_changes"),
         KEY,
-        scratch.path("replica"),
-        scratch.path("position"),
-        scratch.path("quarantine"),
+        f"{store}/replica",
+        f"{store}/position",
+        f"{store}/quarantine",
     )
 
 
@@ -97,15 +100,16 @@ def change_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return history.change_chain_breaks(*_base_and_log(spark, folder), KEY)
 
 
-def replica_drift(spark: SparkSession, folder: str) -> DataFrame:
+def replica_drift(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Where a replica built from the log differs from the new snapshot. Stores the repairs."""
+    store = store or new_folder(spark)
     base, log = _base_and_log(spark, folder)
     return replicas.reconcile_replica(
         base,
         log.where(F.col("committed_at") < F.lit(calendar.NEW_SNAPSHOT_TAKEN)),
         load(spark, folder, "accounts_new"),
         KEY,
-        Scratch(spark).path("repairs"),
+        f"{store}/repairs",
     )
 
 

@@ -10,7 +10,7 @@ from postbag.operators import causes, delivery, latency, risk, runs, sketches
 from postbag.operators.events import first_copies
 from postbag.plans import calendar
 from postbag.schemas import EVENT_COLUMNS
-from postbag.sources.scratch import Scratch
+from postbag.sources.scratch import new_folder
 from postbag.sources.tables import load
 from postbag.sources.versions import VersionedTable
 
@@ -53,38 +53,44 @@ def backlog_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return latency.backlog_by_hour(*_feed_and_ledger(spark, folder))
 
 
-def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def compact_ledger(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the ledger with one row per event, in folders by id."""
+    store = store or new_folder(spark)
     ledger = load(spark, folder, "delivery_ledger")
-    return upkeep.rewrite_ledger(ledger, Scratch(spark).path("ledger")).select(
+    return upkeep.rewrite_ledger(ledger, f"{store}/ledger").select(
         "producer", "event_id", "id_block", "delivered_at", "run_id", "source_rows"
     )
 
 
-def delivered_prefilter(spark: SparkSession, folder: str) -> DataFrame:
+def delivered_prefilter(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store a small summary of the ledger, and tell from it alone which events are surely new."""
+    store = store or new_folder(spark)
     feed, ledger = _feed_and_ledger(spark, folder)
-    summary = VersionedTable(spark, Scratch(spark).path("prefilter"))
+    summary = VersionedTable(spark, f"{store}/prefilter")
     return sketches.probe_prefilter(feed, summary.replace(sketches.build_prefilter(ledger)))
 
 
 def replay_events(
-    spark: SparkSession, folder: str, outage: tuple[datetime, datetime] = calendar.OUTAGE
+    spark: SparkSession,
+    folder: str,
+    outage: tuple[datetime, datetime] = calendar.OUTAGE,
+    store: str | None = None,
 ) -> DataFrame:
     """Store what a consumer lost in an outage, followed by the later events of those entities."""
+    store = store or new_folder(spark)
     feed, ledger = _feed_and_ledger(spark, folder)
-    replay = upkeep.stage_replay(feed, ledger, *outage, Scratch(spark).path("replay"))
+    replay = upkeep.stage_replay(feed, ledger, *outage, f"{store}/replay")
     return replay.select(*EVENT_COLUMNS, "was_lost", "replay_seq")
 
 
-def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+def retry_queue(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the failed events as retries or dead letters, and return both."""
-    scratch = Scratch(spark)
+    store = store or new_folder(spark)
     retries, dead_letters = upkeep.queue_retries(
         load(spark, folder, "send_failures"),
         load(spark, folder, "delivery_ledger"),
-        scratch.path("retries"),
-        scratch.path("dead_letters"),
+        f"{store}/retries",
+        f"{store}/dead_letters",
     )
     return retries.union(dead_letters)
 
@@ -95,15 +101,19 @@ def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failure_risk(
-    spark: SparkSession, folder: str, cutoff: datetime = calendar.TRAINING_ENDS
+    spark: SparkSession,
+    folder: str,
+    cutoff: datetime = calendar.TRAINING_ENDS,
+    store: str | None = None,
 ) -> DataFrame:
     """Train and store a model on what was known before a cutoff, and score the later events."""
+    store = store or new_folder(spark)
     events = first_copies(load(spark, folder, "event_feed"))
     failures = load(spark, folder, "send_failures")
     earlier = F.col("received_at") < F.lit(cutoff)
     known_failures = failures.where(F.col("failed_at") < F.lit(cutoff))
     model = risk.train(risk.with_failed(events.where(earlier), known_failures))
-    model.save(Scratch(spark).path("model"))
+    risk.save(model, f"{store}/models")
     scored = risk.score(risk.with_failed(events.where(~earlier), failures), model)
     return scored.select("producer", "event_id", "risk", "failed")
 

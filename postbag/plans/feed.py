@@ -10,7 +10,7 @@ from postbag.operators import counters, events, forecast, lineage, quality, sket
 from postbag.operators.events import first_copies, header_count
 from postbag.plans import calendar
 from postbag.schemas import EVENT_COLUMNS, LATEST_COLUMNS
-from postbag.sources.scratch import Scratch, materialize
+from postbag.sources.scratch import materialize, new_folder
 from postbag.sources.tables import load
 from postbag.sources.versions import VersionedTable
 
@@ -38,22 +38,26 @@ def latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_event_log(
-    spark: SparkSession, folder: str, recent_from: datetime = calendar.RECENT_FROM
+    spark: SparkSession,
+    folder: str,
+    recent_from: datetime = calendar.RECENT_FROM,
+    store: str | None = None,
 ) -> DataFrame:
     """Store the log without its superseded old events and expired tombstones."""
+    store = store or new_folder(spark)
     feed = load(spark, folder, "event_feed")
-    compacted = upkeep.compact_log(feed, recent_from, Scratch(spark).path("log"))
+    compacted = upkeep.compact_log(feed, recent_from, f"{store}/log")
     return compacted.select(*EVENT_COLUMNS, "kept_as")
 
 
-def validate_events(spark: SparkSession, folder: str) -> DataFrame:
+def validate_events(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store sound and faulty events apart, and return each event's checks."""
-    scratch = Scratch(spark)
+    store = store or new_folder(spark)
     clean, quarantine = ingest.sort_out_events(
         first_copies(load(spark, folder, "event_feed")),
         load(spark, folder, "header_opt_in"),
-        scratch.path("clean"),
-        scratch.path("quarantine"),
+        f"{store}/clean",
+        f"{store}/quarantine",
     )
     passed = {**dict.fromkeys(quality.CHECKS, F.lit(False)), "is_valid": F.lit(True)}
     return clean.withColumns(passed).unionByName(quarantine).select("producer", "event_id", *passed)
@@ -87,10 +91,11 @@ def causation_roots(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.causation_roots(first_copies(load(spark, folder, "event_feed")))
 
 
-def approx_active_entities(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_entities(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store a sketch per producer and day, and estimate the entities per day, week and so far."""
+    store = store or new_folder(spark)
     daily = sketches.daily_entity_sketches(load(spark, folder, "event_feed"))
-    stored = VersionedTable(spark, Scratch(spark).path("sketches")).replace(daily)
+    stored = VersionedTable(spark, f"{store}/sketches").replace(daily)
     return sketches.active_entities(stored)
 
 

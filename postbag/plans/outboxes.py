@@ -11,7 +11,7 @@ from postbag.operators.delivery import with_first_delivery
 from postbag.operators.events import first_copies, header, header_count
 from postbag.plans import calendar
 from postbag.schemas import EVENT_COLUMNS
-from postbag.sources.scratch import Scratch
+from postbag.sources.scratch import new_folder
 from postbag.sources.tables import load, load_outboxes
 
 
@@ -27,27 +27,31 @@ def build_envelope(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.select(*EVENT_COLUMNS, headers.header_text())
 
 
-def publish_outboxes(spark: SparkSession, folder: str) -> DataFrame:
+def publish_outboxes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Publish the valid outbox rows that earlier relays did not deliver, and return them."""
-    scratch = Scratch(spark)
+    store = store or new_folder(spark)
     appended = publish.publish_outboxes(
         load_outboxes(spark, folder),
         load(spark, folder, "header_opt_in"),
-        scratch.path("ledger"),
-        scratch.path("quarantine"),
+        f"{store}/ledger",
+        f"{store}/quarantine",
         delivered=load(spark, folder, "delivery_ledger"),
     )
     return appended.select(*EVENT_COLUMNS, header_count(), header("trace_id"))
 
 
 def purge_delivered(
-    spark: SparkSession, folder: str, before: datetime = calendar.PURGE_BEFORE
+    spark: SparkSession,
+    folder: str,
+    before: datetime = calendar.PURGE_BEFORE,
+    store: str | None = None,
 ) -> DataFrame:
     """Archive the outbox rows delivered before a cutoff, and tell where each row is now stored."""
-    scratch, ledger = Scratch(spark), load(spark, folder, "delivery_ledger")
+    store = store or new_folder(spark)
+    ledger = load(spark, folder, "delivery_ledger")
     kept, archived = {}, {}
     for name, rows in load_outboxes(spark, folder).items():
-        paths = scratch.path(f"outbox/{name}"), scratch.path(f"archive/{name}")
+        paths = f"{store}/outbox/{name}", f"{store}/archive/{name}"
         kept[name], archived[name] = publish.purge_delivered(name, rows, ledger, before, *paths)
 
     row = ["producer", F.col("id").alias("event_id"), "created_at"]
@@ -70,13 +74,14 @@ def header_audit(spark: SparkSession, folder: str) -> DataFrame:
     return headers.header_audit(events, load(spark, folder, "header_opt_in"))
 
 
-def reapply_opt_in(spark: SparkSession, folder: str) -> DataFrame:
+def reapply_opt_in(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Strip or backfill the stored events' headers to match the list, and tell what was done."""
+    store = store or new_folder(spark)
     rewritten = upkeep.rewrite_headers(
         load(spark, folder, "event_feed"),
         load(spark, folder, "header_opt_in"),
         outbox.outbox_events({"billing": load(spark, folder, "billing_outbox")}),
-        Scratch(spark).path("events"),
+        f"{store}/events",
     )
     return rewritten.select(
         "producer", "event_id", "header_fix", header_count(), header("trace_id")

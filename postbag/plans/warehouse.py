@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postbag.functions import json
 from postbag.jobs import ingest
 from postbag.operators import wal
-from postbag.sources.scratch import Scratch
+from postbag.sources.scratch import new_folder
 from postbag.sources.tables import load
 
 CRATE_COLUMNS = {
@@ -16,10 +16,11 @@ CRATE_COLUMNS = {
 }
 
 
-def ingest_wal_lines(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_wal_lines(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the changes per source table, quarantine bad lines, and return each line's verdict."""
-    scratch, lines = Scratch(spark), load(spark, folder, "wal_lines")
-    return ingest.ingest_wal_lines(lines, scratch.path("changes"), scratch.path("quarantine"))
+    store = store or new_folder(spark)
+    lines = load(spark, folder, "wal_lines")
+    return ingest.ingest_wal_lines(lines, f"{store}/changes", f"{store}/quarantine")
 
 
 def fold_partial_updates(spark: SparkSession, folder: str) -> DataFrame:

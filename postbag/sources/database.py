@@ -20,7 +20,7 @@ DATABASE_URL = "spark.postbag.database.url"
 # The default number of tasks that talk to a database at once.
 CONNECTIONS = 8
 
-_BUCKETS_PER_RANGE = 8
+_BUCKETS_PER_RANGE = 32
 _STAGING_ATTEMPTS = 3
 
 
@@ -201,7 +201,7 @@ class _Splitter:
 
     def _buckets(self, key: str, where: str, low: int, high: int, count: int) -> Iterator[tuple]:
         """Rising (first key, last key, rows), each a small part of a range or a single key."""
-        if low == high or count * 4 <= self.rows_per_range:
+        if low == high or count * 3 <= self.rows_per_range:
             yield low, high, count
             return
         parts = _BUCKETS_PER_RANGE * (count // self.rows_per_range + 1)

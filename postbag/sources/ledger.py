@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +56,13 @@ class Ledger:
         if not files.exists(self._spark, self._path):
             return self._load([])
         touched = rows.select(quotient(self._keys[0], self._block)).distinct()
-        blocks = [str(block) for (block,) in touched.take(_MAX_NAMED_BLOCKS + 1)]
+        blocks = touched.take(_MAX_NAMED_BLOCKS + 1)
         if len(blocks) > _MAX_NAMED_BLOCKS:
             return self.read()
-        pattern = f"{self._path}/{'*/' * len(self._folders)}id_block={{{','.join(blocks)}}}"
-        return self._load(files.matching(self._spark, pattern))
+        # Asking for each folder by name spares a listing of all the others.
+        above = f"{self._path}/{'*/' * len(self._folders)}"
+        found = (files.matching(self._spark, f"{above}id_block={block}") for (block,) in blocks)
+        return self._load(list(chain.from_iterable(found)))
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. They must not repeat a key themselves."""

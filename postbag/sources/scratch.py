@@ -10,23 +10,21 @@ from postbag.sources import files
 
 
 class Scratch:
-    """A new, uniquely named folder.
+    """A new folder for intermediate results.
 
-    Used in a `with` block, the folder is removed at the end. Otherwise it stays, because the
-    DataFrames that read from it are lazy.
+    Used in a `with` block, the folder is removed at the end. Otherwise it stays until the
+    application exits, because the DataFrames that read from it are lazy.
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = f"{_shared_folder(spark)}/postbag-{uuid.uuid4().hex}"
-
-    def path(self, name: str) -> str:
-        """A location inside the folder."""
-        return f"{self._folder}/{name}"
+        self._folder = new_folder(spark)
+        self._system, self._own_folder = files.locate(spark, self._folder)
+        self._system.mkdirs(self._own_folder)
+        self._system.deleteOnExit(self._own_folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back. This cuts their lineage and outlives any executor."""
-        path = self.path(uuid.uuid4().hex)
+        path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -34,8 +32,8 @@ class Scratch:
         return self
 
     def __exit__(self, *error) -> None:
-        system, own_folder = files.locate(self._spark, self._folder)
-        system.delete(own_folder, True)
+        self._system.delete(self._own_folder, True)
+        self._system.cancelDeleteOnExit(self._own_folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,11 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
+def new_folder(spark: SparkSession) -> str:
+    """An unused location that every executor can reach.
+
+    Only a session that runs in one process may leave `spark.checkpoint.dir` unset.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
         if not runs_in_one_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="postbag-")
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        shared = tempfile.mkdtemp(prefix="postbag-")
+        spark.sparkContext.setCheckpointDir(shared)
+    return f"{shared.rstrip('/')}/postbag-{uuid.uuid4().hex}"

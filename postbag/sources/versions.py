@@ -67,9 +67,10 @@ class VersionedTable:
         return written
 
     def superseded(self) -> list[str]:
-        """Folders that the current version no longer needs, for a retention job to remove."""
+        """The markers and folders of earlier versions, for a retention job to remove in order."""
         live = self._live_parts()
-        return [f"{self._path}/{part.name}" for part in self._all_parts() if part not in live]
+        names = [part.name for part in self._all_parts() if part not in live]
+        return [f"{self._path}/{place}{name}" for place in ("_commits/", "") for name in names]
 
     def _all_parts(self) -> list[_Part]:
         markers = files.matching(self._spark, f"{self._path}/_commits/[0-9]*")

@@ -160,7 +160,7 @@ class DeliveryAlerts:
             .agg(
                 utc.plus_micros(F.min("received_at"), self._deadline_us).alias("due_at"),
                 F.min("delivered_at").alias("delivered_at"),
-                F.max("delivered_at").alias("now"),
+                F.unix_micros(F.max("delivered_at")).alias("now_us"),
             )
         )
         run_batches(events, self._judge, run, mode="update")
@@ -169,29 +169,33 @@ class DeliveryAlerts:
         return self.read()
 
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
+        due_us, undelivered = F.unix_micros("due_at"), F.col("delivered_at").isNull()
         with Scratch(self._spark) as scratch:
             batch = scratch.keep(batch)
-            times, events = batch.select("now"), batch.drop("now").dropna(subset="due_at")
+            events, before_us = batch.drop("now_us").dropna(subset="due_at"), F.lit(None)
             if batch_id:
-                times = times.union(self._clock.read())
                 untouched = self._waiting.read().join(batch, EVENT_KEY, "left_anti")
-                events = events.unionByName(untouched)
-            clock = self._clock.replace(times.agg(F.max("now").alias("now")))
-            now_us = clock.select(F.unix_micros("now")).first()[0]
+                events, before_us = events.unionByName(untouched), _only_value(self._clock.read())
+            clock = batch.agg(F.greatest(F.max("now_us"), before_us).alias("now_us"))
+            now_us = _only_value(self._clock.replace(clock))
 
-            undelivered = F.col("delivered_at").isNull()
-            alert = F.when(F.col("delivered_at") > F.col("due_at"), "late").when(
-                undelivered & (F.unix_micros("due_at") < F.lit(now_us)), "overdue"
-            )
+            late = F.col("delivered_at") > F.col("due_at")
+            alert = F.when(late, "late").when(undelivered & (due_us < now_us), "overdue")
             judged = events.withColumns({"alert": alert, "batch_id": F.lit(batch_id).cast("long")})
+            # A row without an alert withdraws one. Only an event that was due before can have any.
+            judged = judged.where(alert.isNotNull() | (due_us < before_us))
             if batch_id:
                 self.table.merge(judged, batch_id)
             else:
-                self.table.replace(judged.where(alert.isNotNull()))
+                self.table.replace(judged)
             # Last, so that a batch that is run again still finds the events it made overdue.
             self._waiting.replace(events.where(undelivered & alert.isNull()))
 
 
+def _only_value(table: DataFrame) -> Column:
+    return F.lit(table.first()[0])
+
+
 def _with_batch_time(stream: DataFrame) -> DataFrame:
     # In a stream this is the time of the micro-batch, which is the same when a batch is run again.
     return stream.withColumn("batch_time", F.current_timestamp())

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +13,7 @@ from postbag.session import overridden
 from postbag.sources import files
 
 _POLL_SECONDS = 0.2
+_HOLD_MILLIS = 60_000
 
 # State that never expires belongs on disk. The session's own choices take precedence.
 _STATE_STORE = {
@@ -21,6 +21,7 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -90,29 +91,29 @@ def run_batches(
     """Pass each batch and its number to `handle`. Returns when nothing is running any more.
 
     After a stop request, the batch in flight is finished and recorded in the checkpoint. The next
-    is declined before it has any effect, and is the first that a later run takes up. Spark's own
-    `stop` would interrupt the batch in flight instead.
+    is held before it has any effect, and is the first that a later run takes up. Spark's own `stop`
+    would interrupt the batch in flight instead.
     """
-    spark, declined = stream.sparkSession, threading.Event()
+    spark, holding = stream.sparkSession, threading.Event()
 
-    def handle_or_decline(batch: DataFrame, batch_id: int) -> None:
+    def handle_or_hold(batch: DataFrame, batch_id: int) -> None:
         if run.stop.is_made(spark):
-            declined.set()
-            raise InterruptedError(f"stopped on request; batch {batch_id} is left for the next run")
+            holding.set()
+            # Returning would record the batch as done, and raising would count as a failure. A wait
+            # in the JVM is interrupted by `query.stop()`, which ends the query cleanly.
+            spark._jvm.Thread.sleep(_HOLD_MILLIS)
+            raise TimeoutError(f"nothing stopped the query; batch {batch_id} is left undone")
         handle(batch, batch_id)
         run.after_batch(batch_id)
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_or_decline).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_or_hold).trigger(**trigger)
     state_store = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
     with overridden(spark, state_store):
         query = writer.start(checkpointLocation=run.checkpoint)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if run.stop.is_made(spark) and not query.status["isTriggerActive"]:
+            if holding.is_set() or run.stop.is_made(spark) and not query.status["isTriggerActive"]:
                 break
-    except StreamingQueryException:
-        if not declined.is_set():
-            raise
     finally:
         query.stop()

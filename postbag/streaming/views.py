@@ -13,9 +13,10 @@ from postbag.operators.changes import image, row_changes, value_columns
 from postbag.operators.events import is_tombstone
 from postbag.operators.history import base_states, changed_states
 from postbag.operators.picks import first_per_key
-from postbag.operators.slices import Slices, following, lookup, running_sum, unsliced
+from postbag.operators.slices import Slices, following, lookup, running_sum
 from postbag.schemas import ENTITY_KEY, EVENT_COLUMNS
 from postbag.sources.scratch import Scratch
+from postbag.sources.tables import no_rows
 from postbag.sources.versions import MergedTable
 from postbag.streaming.runner import Run, read_stream, run_batches
 
@@ -70,8 +71,11 @@ class LatestEvents:
 
     def follow(self, source: str, run: Run) -> DataFrame:
         """Merge the feed files of a folder."""
+        columns = [*EVENT_COLUMNS, "feed_offset"]
+        if not self.table.exists():
+            self.table.replace(no_rows(self._spark, schemas.EVENT_FEED).select(*columns))
         feed = read_stream(self._spark, source, schemas.EVENT_FEED, run)
-        run_batches(feed.select(*EVENT_COLUMNS, "feed_offset"), self.table.merge, run)
+        run_batches(feed.select(*columns), self.table.merge, run)
         return self.read()
 
 
@@ -79,28 +83,22 @@ class History:
     """Every version of every row of a table, corrected when a change comes late.
 
     A batch rewrites a row's history only from just before the earliest change that it brings. For
-    changes in order that is one stored entry per row, however long the row's history is.
+    changes in order that is one stored entry per row, however long the row's history is. Entries
+    that were closed before the batch's lowest lsn are filtered out in the scan.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self._key = key
-        self.table = MergedTable(
-            spark, path, lambda rows: first_per_key(rows, ["lsn", key], _newest_correction())
-        )
+        self.table = MergedTable(spark, path, self._corrected)
 
     def read(self) -> DataFrame:
         """One row per version, with the lsns and commit times that open and close it."""
         return (
             self.table.read()
             .where(F.col("state").isNotNull())
+            .withColumnsRenamed({"lsn": "from_lsn", "committed_at": "valid_from"})
             .select(
-                self._key,
-                "version_no",
-                "state.*",
-                F.col("lsn").alias("from_lsn"),
-                F.col("successor.lsn").alias("to_lsn"),
-                F.col("committed_at").alias("valid_from"),
-                F.col("successor.committed_at").alias("valid_to"),
+                self._key, "version_no", "state.*", "from_lsn", "to_lsn", "valid_from", "valid_to"
             )
         )
 
@@ -109,7 +107,8 @@ class History:
         if not self.table.exists():
             first_version = {
                 "version_no": F.lit(1).cast("bigint"),
-                "successor": F.lit(None).cast("struct<lsn: bigint, committed_at: timestamp>"),
+                "to_lsn": F.lit(None).cast("bigint"),
+                "valid_to": F.lit(None).cast("timestamp"),
             }
             self.table.replace(base_states(base, self._key).withColumns(first_version))
         changes = change_stream(base, self._key, source, run)
@@ -118,9 +117,13 @@ class History:
         return self.read()
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        key, redone = self._key, F.col("lsn") >= F.col("since")
+        key, to_lsn, redone = self._key, F.col("to_lsn"), F.col("lsn") >= F.col("since")
+        lowest = batch.agg(F.min("lsn")).first()[0]
+        if lowest is None:
+            return
+        stored = self.table.unfolded().where(to_lsn.isNull() | (to_lsn >= lowest))
+        entries = stored.unionByName(batch, allowMissingColumns=True)
         since = batch.groupBy(key).agg(F.min("lsn").alias("since"))
-        entries = self.table.unfolded().unionByName(batch, allowMissingColumns=True)
         # The entries from `since` on, once each, and the last one before as their anchor.
         affected = first_per_key(
             lookup(entries, since, [key], spread_by="lsn"),
@@ -131,11 +134,17 @@ class History:
         with Scratch(batch.sparkSession) as scratch:
             steps = scratch.keep(affected.select(*batch.columns, step.alias("step")))
             renumbered = Slices(steps, [key], ["lsn"]).scan(
-                steps, version_no=running_sum("step"), successor=following("lsn", "committed_at")
+                steps, version_no=running_sum("step"), next=following("lsn", "committed_at")
             )
-            self.table.merge(unsliced(renumbered).drop("step"), batch_id)
+            ends = F.col("next.lsn").alias("to_lsn"), F.col("next.committed_at").alias("valid_to")
+            self.table.merge(renumbered.select(*batch.columns, "version_no", *ends), batch_id)
+
+    def _corrected(self, entries: DataFrame) -> DataFrame:
+        # Stored in this order, the entries closed long ago fill row groups that a scan can skip.
+        newest = first_per_key(entries, ["lsn", self._key], _newest_correction())
+        return newest.sortWithinPartitions("to_lsn")
 
 
 def _newest_correction() -> list[Column]:
-    """A late change can only raise an entry's number and bring its successor nearer."""
-    return [F.desc_nulls_last("version_no"), F.asc_nulls_last("successor.lsn")]
+    """A late change can only raise an entry's number and bring its end nearer."""
+    return [F.desc_nulls_last("version_no"), F.asc_nulls_last("to_lsn")]
