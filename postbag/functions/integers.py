@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def quotient(value: Column | str, divisor: int) -> Column:
+def quotient(value: Column | str, divisor: Column | int) -> Column:
     """The value divided by the divisor, truncated toward zero."""
     return F.call_function("div", value, F.lit(divisor))
 

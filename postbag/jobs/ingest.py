@@ -1,47 +1,49 @@
 """Taking in raw input, and parting what is sound from what must be quarantined."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postbag import schemas
 from postbag.operators import quality, wal
 from postbag.operators.picks import first_per_key
 from postbag.session import cached
 from postbag.sources.ledger import LSN_BLOCK, Ledger
-from postbag.sources.scratch import materialize
+from postbag.sources.scratch import Scratch, materialize
 from postbag.sources.versions import VersionedTable
 
-_TYPED_MEMBERS = ["lsn", "table_name", "op", "row_id", "committed_at"]
+TYPED_MEMBERS = ["lsn", "table_name", "op", "row_id", "committed_at"]
 
+_BAD_VERDICTS = ("malformed", "invalid")
 
-def ingest_wal_lines(lines: DataFrame, changes_path: str, quarantine_path: str) -> DataFrame:
-    """Store the changes in raw log lines, in one folder per source table, and quarantine bad lines.
 
-    Returns each line's verdict. Of the sound lines with one lsn the first is 'accepted' and the
-    others are a 'repeat', also across runs. Lines that were ingested before are not stored again.
+def wal_change_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The changes taken from raw log lines, in one folder per source table."""
+    return Ledger(spark, path, schemas.WAL_CHANGES, ["lsn"], LSN_BLOCK, folders=["table"])
+
+
+def store_wal_lines(lines: DataFrame, changes_path: str, quarantine_path: str) -> None:
+    """Store the changes in raw log lines, and quarantine the bad lines.
+
+    Of the sound lines with one lsn the first counts, also across runs. Nothing is stored twice.
     """
-    spark, verdict = lines.sparkSession, F.col("verdict")
-    sound, bad = verdict == "sound", verdict.isin("malformed", "invalid")
-    parsed = materialize(
-        wal.parse_lines(lines).select(
-            "line_no",
-            "file_name",
-            "verdict",
-            F.when(bad, F.col("line")).alias("line"),
-            *(F.when(sound, F.col(name)).alias(name) for name in [*_TYPED_MEMBERS, "row"]),
-        )
-    )
+    with Scratch(lines.sparkSession) as scratch:
+        _store(scratch.keep(_parsed(lines)), changes_path, quarantine_path)
+
 
-    rejected = parsed.where(bad).select("file_name", "line_no", "line", "verdict")
-    Ledger(spark, quarantine_path, rejected.schema, ["line_no"], LSN_BLOCK).append_new(rejected)
+def ingest_wal_lines(lines: DataFrame, changes_path: str, quarantine_path: str) -> DataFrame:
+    """Like `store_wal_lines`, but also return each line's verdict and typed members.
 
-    changes = first_per_key(parsed.where(sound), ["lsn"], ["line_no"]).drop("verdict", "line")
-    stored = Ledger(spark, changes_path, changes.schema, ["lsn"], LSN_BLOCK, folders=["table"])
-    stored.append_new(changes.withColumn("table", _folder_name(F.col("table_name"))))
+    A sound line is 'accepted' if it is the one that was stored for its lsn, and else a 'repeat'.
+    """
+    verdict, parsed = F.col("verdict"), materialize(_parsed(lines))
+    _store(parsed, changes_path, quarantine_path)
 
-    accepted = stored.near(parsed.where(sound)).select("line_no", F.lit(True).alias("accepted"))
+    sound = verdict == "sound"
+    stored = wal_change_ledger(lines.sparkSession, changes_path).near(parsed.where(sound))
+    accepted = stored.select("line_no", F.lit(True).alias("accepted"))
     final = F.when(F.col("accepted"), "accepted").when(sound, "repeat").otherwise(verdict)
     return parsed.join(accepted, "line_no", "left").select(
-        "line_no", final.alias("verdict"), *_TYPED_MEMBERS
+        "line_no", final.alias("verdict"), *TYPED_MEMBERS
     )
 
 
@@ -59,6 +61,29 @@ def sort_out_events(
         return VersionedTable(spark, clean_path).replace(sound), quarantine
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Each line's verdict, with its members only if it is sound and its text only if it is bad."""
+    verdict = F.col("verdict")
+    return wal.parse_lines(lines).select(
+        "line_no",
+        "file_name",
+        verdict,
+        F.when(verdict.isin(*_BAD_VERDICTS), F.col("line")).alias("line"),
+        *(F.when(verdict == "sound", F.col(name)).alias(name) for name in [*TYPED_MEMBERS, "row"]),
+    )
+
+
+def _store(parsed: DataFrame, changes_path: str, quarantine_path: str) -> None:
+    spark, verdict = parsed.sparkSession, F.col("verdict")
+    bad = parsed.where(verdict.isin(*_BAD_VERDICTS)).select("file_name", "line_no", "line", verdict)
+    Ledger(spark, quarantine_path, bad.schema, ["line_no"], LSN_BLOCK).append_new(bad)
+
+    changes = first_per_key(parsed.where(verdict == "sound"), ["lsn"], ["line_no"])
+    wal_change_ledger(spark, changes_path).append_new(
+        changes.drop("verdict", "line").withColumn("table", _folder_name(F.col("table_name")))
+    )
+
+
 def _folder_name(table: Column) -> Column:
     """The table's name if any file system can hold it, and otherwise a digest of it."""
     plain = table.rlike(r"\A[A-Za-z0-9][\w.]{0,99}\z")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postbag import schemas
-from postbag.operators import delivery, events, headers
+from postbag.operators import causes, delivery, events, headers
+from postbag.operators.picks import first_per_key
 from postbag.schemas import EVENT_KEY
 from postbag.session import cached
 from postbag.sources.ledger import block_writer
@@ -70,6 +71,25 @@ def queue_retries(
         return VersionedTable(spark, retries_path).replace(decisions.where(retry)), dead_letters
 
 
+def stage_redrive(feed: DataFrame, failures: DataFrame, ledger: DataFrame, path: str) -> DataFrame:
+    """Store each dead letter's whole event with the `cause` of its last failure, and return them.
+
+    The files are ordered by cause, entity and id, so that all events of a fault that has been fixed
+    can be read and sent in one go. A dead letter that the feed lacks is kept, without content.
+    """
+    decisions = delivery.retry_decisions(failures, ledger)
+    dead_letters = decisions.where(F.col("decision") == "dead_letter")
+    newest = [F.desc("failed_at"), F.desc("failure_id")]
+    last_failures = first_per_key(causes.failure_causes(failures), EVENT_KEY, newest)
+    staged = (
+        dead_letters.select(*EVENT_KEY, "failures")
+        .join(last_failures.select(*EVENT_KEY, "cause_id", "cause"), EVENT_KEY)
+        .join(events.first_copies(feed), EVENT_KEY, "left")
+        .orderBy("cause_id", "producer", "entity_id", "event_id")
+    )
+    return VersionedTable(feed.sparkSession, path).replace(staged)
+
+
 def stage_replay(
     feed: DataFrame, ledger: DataFrame, outage_start: datetime, outage_end: datetime, path: str
 ) -> DataFrame:

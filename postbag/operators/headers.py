@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from postbag.functions import json
 from postbag.operators.events import header_count
-from postbag.operators.slices import lookup
+from postbag.operators.slices import Slices, key_sum, lookup, unsliced
 from postbag.schemas import EVENT_KEY
+from postbag.sources.scratch import materialize
 
 _OPT_IN_KEY = ["producer", "event_type"]
 
@@ -61,6 +62,29 @@ def header_audit(events: DataFrame, opt_in: DataFrame) -> DataFrame:
     )
 
 
+def header_costs(events: DataFrame) -> DataFrame:
+    """What each header adds to the events of a producer and type, for weighing their opt-in.
+
+    `header_bytes` are those of its name and values, and `total_bytes` those of all the type's
+    payloads and headers. `empty_values` counts the events in which it is null or empty.
+    """
+    name, value = F.col("header_name"), F.col("value")
+    # The payload is counted along, as a part without a name.
+    payload = F.struct(F.lit(None).cast("string").alias("key"), F.col("payload").alias("value"))
+    parts = F.array_append(F.coalesce(F.map_entries("headers"), F.array()), payload)
+    sizes = materialize(
+        events.select(*_OPT_IN_KEY, F.inline(parts).alias("header_name", "value"))
+        .groupBy(*_OPT_IN_KEY, name)
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(value.isNull() | (value == "")).alias("empty_values"),
+            F.sum(F.octet_length(F.concat_ws("", name, value))).alias("header_bytes"),
+        )
+    )
+    slices = Slices(sizes, _OPT_IN_KEY, ["header_name"])
+    return unsliced(slices.scan(sizes, total_bytes=key_sum("header_bytes"))).where(name.isNotNull())
+
+
 def reapply_opt_in(events: DataFrame, opt_in: DataFrame, contexts: DataFrame) -> DataFrame:
     """Bring stored events in line with today's list, and say how in `header_fix`.
 

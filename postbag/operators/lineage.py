@@ -7,7 +7,9 @@ from postbag.functions.names import qualified, unqualified
 from postbag.operators.delivery import event_keys
 from postbag.operators.events import header
 from postbag.operators.graphs import follow_parents
+from postbag.operators.slices import sliced_join
 from postbag.schemas import EVENT_KEY
+from postbag.sources.scratch import materialize
 
 
 def trace_summary(events: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -35,6 +37,35 @@ def trace_summary(events: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def trace_propagation(events: DataFrame) -> DataFrame:
+    """Which types of event cause which, and whether the trace survives the step.
+
+    Each event with a cause counts once: its trace is that of its cause, is another one, or is lost,
+    unless the cause had none to pass on. The last points to types that should opt in to headers.
+    The cause's producer and type are null where it names no event.
+    """
+    trace, passed = F.col("trace"), F.col("cause_trace")
+    traced = materialize(
+        events.select(
+            *EVENT_KEY,
+            "event_type",
+            header("cause"),
+            F.nullif(header("trace_id"), F.lit("")).alias("trace"),
+        )
+    )
+    causes = traced.select(qualified("producer", "event_id"), "producer", "event_type", trace).toDF(
+        "cause", "cause_producer", "cause_type", "cause_trace"
+    )
+    steps = sliced_join(traced.dropna(subset="cause"), causes, ["cause"], "event_id", how="left")
+    return steps.groupBy("cause_producer", "cause_type", "producer", "event_type").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(trace == passed).alias("trace_kept"),
+        F.count_if(trace != passed).alias("trace_changed"),
+        F.count_if(trace.isNull() & passed.isNotNull()).alias("trace_lost"),
+        F.count_if(passed.isNull()).alias("cause_untraced"),
+    )
+
+
 def causation_roots(events: DataFrame) -> DataFrame:
     """Trace each event along its `cause` headers (`producer:event_id`) to the one that began it.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postbag.jobs import upkeep
-from postbag.operators import causes, delivery, latency, risk, runs, sketches
+from postbag.operators import causes, delivery, latency, risk, runs, sizing, sketches
 from postbag.operators.events import first_copies
 from postbag.plans import calendar
 from postbag.schemas import EVENT_COLUMNS
@@ -100,6 +100,15 @@ def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
     return causes.failure_causes(load(spark, folder, "send_failures"))
 
 
+def redrive_dead_letters(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store the events that were given up on by cause, ready to be sent again in bulk."""
+    store = store or new_folder(spark)
+    feed, ledger = _feed_and_ledger(spark, folder)
+    failures = load(spark, folder, "send_failures")
+    staged = upkeep.stage_redrive(feed, failures, ledger, f"{store}/redrive")
+    return staged.select(*EVENT_COLUMNS, "failures", "cause_id", "cause")
+
+
 def failure_risk(
     spark: SparkSession,
     folder: str,
@@ -124,6 +133,13 @@ def shutdown_audit(spark: SparkSession, folder: str) -> DataFrame:
     return runs.shutdown_audit(load(spark, folder, "relay_runs"), ledger)
 
 
+def grace_period_sizing(
+    spark: SparkSession, folder: str, now: datetime = calendar.RUNS_LISTED
+) -> DataFrame:
+    """The share of relays that stop cleanly within each number of seconds after the signal."""
+    return sizing.grace_periods(load(spark, folder, "relay_runs"), now)
+
+
 def writer_coverage(
     spark: SparkSession, folder: str, now: datetime = calendar.RUNS_LISTED
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """Plans over the feed of captured events."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postbag.jobs import ingest, upkeep
-from postbag.operators import counters, events, forecast, lineage, quality, sketches
+from postbag.operators import counters, events, forecast, lineage, quality, sizing, sketches
 from postbag.operators.events import first_copies, header_count
 from postbag.plans import calendar
 from postbag.schemas import EVENT_COLUMNS, LATEST_COLUMNS
@@ -86,6 +87,11 @@ def trace_summary(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.trace_summary(traced, load(spark, folder, "delivery_ledger"))
 
 
+def trace_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which types of event cause which, and where traces break between them."""
+    return lineage.trace_propagation(first_copies(load(spark, folder, "event_feed")))
+
+
 def causation_roots(spark: SparkSession, folder: str) -> DataFrame:
     """The event at the start of each event's chain of causes."""
     return lineage.causation_roots(first_copies(load(spark, folder, "event_feed")))
@@ -104,6 +110,18 @@ def hot_entities(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.hot_entities(load(spark, folder, "event_feed"))
 
 
+def dedupe_window_sizing(
+    spark: SparkSession, folder: str, windows_s: Sequence[int] = (60, 600, 3600, 86_400, 604_800)
+) -> DataFrame:
+    """The repeats let through and the late events dropped by remembering ids only so long."""
+    return sizing.dedupe_windows(load(spark, folder, "event_feed"), windows_s)
+
+
+def balance_relay_slots(spark: SparkSession, folder: str, slots: int = 16) -> DataFrame:
+    """Ranges of entities that give each relay of a producer about the same number of events."""
+    return sizing.balanced_slots(first_copies(load(spark, folder, "event_feed")), slots)
+
+
 def volume_forecast(
     spark: SparkSession, folder: str, start: datetime = calendar.TRAINING_ENDS
 ) -> DataFrame:

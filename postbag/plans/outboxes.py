@@ -74,6 +74,11 @@ def header_audit(spark: SparkSession, folder: str) -> DataFrame:
     return headers.header_audit(events, load(spark, folder, "header_opt_in"))
 
 
+def header_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each header adds to the events of a producer and type."""
+    return headers.header_costs(first_copies(load(spark, folder, "event_feed")))
+
+
 def reapply_opt_in(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Strip or backfill the stored events' headers to match the list, and tell what was done."""
     store = store or new_folder(spark)

@@ -3,8 +3,8 @@ WITH changes AS (
 ), chained AS (
     SELECT c.*, lag(lsn) OVER account AS prev_lsn,
            coalesce(lag(op) OVER account <> 'D', o.account_id IS NOT NULL) AS present,
-           coalesce(lag((after_holder, after_status, after_balance_cents, after_parent_id, after_notes))
-                        OVER account,
+           coalesce(lag((after_holder, after_status, after_balance_cents, after_parent_id,
+                         after_notes)) OVER account,
                     (holder, status, balance_cents, parent_id, notes)) AS prior
     FROM changes c LEFT JOIN accounts_old o ON o.account_id = c.account_id
     WINDOW account AS (PARTITION BY c.account_id ORDER BY lsn)

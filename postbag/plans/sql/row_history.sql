@@ -8,8 +8,8 @@ WITH changes AS (
     FROM changes
 ), effective AS (
     SELECT *, (op = 'D', holder, status, balance_cents, parent_id, notes) AS state FROM states
-    QUALIFY op = 'D'
-         OR state IS DISTINCT FROM lag(state) OVER (PARTITION BY account_id ORDER BY lsn NULLS FIRST)
+    QUALIFY op = 'D' OR state IS DISTINCT FROM
+                        lag(state) OVER (PARTITION BY account_id ORDER BY lsn NULLS FIRST)
 )
 SELECT account_id, count(*) FILTER (op <> 'D') OVER account AS version_no,
        holder, status, balance_cents, parent_id, notes, committed_at AS valid_from,

@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT slot_id, started_at, coalesce(ended_at, TIMESTAMPTZ '2025-03-28 12:00:00+00') AS stopped_at
+    SELECT slot_id, started_at,
+           coalesce(ended_at, TIMESTAMPTZ '2025-03-28 12:00:00+00') AS stopped_at
     FROM relay_runs WHERE stopped_at > started_at
 ), pieces AS (
     SELECT slot_id, instant, lead(instant) OVER (PARTITION BY slot_id ORDER BY instant) AS until

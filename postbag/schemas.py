@@ -51,6 +51,12 @@ ACCOUNT_CHANGES = f"""
 
 WAL_LINES = "line_no bigint, file_name string, line string"
 
+# A sound line after parsing. `row` is the JSON text of its member of that name.
+WAL_CHANGES = """
+    lsn bigint, table_name string, op string, row_id bigint, committed_at timestamp, row string,
+    file_name string, line_no bigint
+"""
+
 TABLES = {
     "event_feed": EVENT_FEED,
     "billing_outbox": BILLING_OUTBOX,

@@ -165,3 +165,26 @@ def test_replay_files_hold_each_entitys_events_in_order(spark, sample_folder, st
         for row in pq.read_table(file).to_pylist()
     ]
     assert rows and rows == sorted(rows)
+
+
+def test_every_dead_letter_is_staged_with_its_event_and_last_cause(spark, sample_folder, store):
+    def by_event(rows):
+        return {(row.producer, row.event_id): row for row in rows.collect()}
+
+    labelled = deliveries.failure_causes(spark, sample_folder)
+    last_failures = by_event(labelled.orderBy("failed_at", "failure_id"))
+    events = by_event(load(spark, sample_folder, "event_feed").orderBy(F.desc("feed_offset")))
+    dead = by_event(deliveries.retry_queue(spark, sample_folder).where("decision = 'dead_letter'"))
+    expected = [
+        (*key, last_failures[key].cause, events[key].payload if key in events else None)
+        for key in dead
+    ]
+    staged = deliveries.redrive_dead_letters(spark, sample_folder, store=store)
+    assert expected and bag(staged, "producer", "event_id", "cause", "payload") == Counter(expected)
+
+
+def test_a_dead_letter_that_the_feed_lacks_is_staged_without_content(spark, store):
+    failures = frame(spark, schemas.SEND_FAILURES, [(n, "a", 1, march(1)) for n in range(5)])
+    events, ledger = frame(spark, schemas.EVENT_FEED, []), frame(spark, schemas.DELIVERY_LEDGER, [])
+    staged = upkeep.stage_redrive(events, failures, ledger, store)
+    assert bag(staged, "event_id", "entity_id", "cause") == Counter([(1, None, "(no message)")])

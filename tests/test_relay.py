@@ -10,11 +10,14 @@ from dataclasses import replace
 import pytest
 
 from postbag import schemas
+from postbag.plans import expected_sql, streams
 from postbag.sources.database import configured_database
 from postbag.sources.ledger import Ledger
+from postbag.sources.tables import table_path
 from postbag.streaming import relay
 from postbag.streaming.runner import Run, StopRequest, read_stream, run_batches
-from tests.support import add_file, bag, crash, event, frame, march, values
+from tests import odd_tables
+from tests.support import add_file, assert_equals_sql, bag, crash, event, frame, march, values
 
 # The third file brings only an old id with a new time, and the fourth only a very late event.
 FILES = [
@@ -154,3 +157,15 @@ def test_widely_scattered_ids_are_all_found_in_the_database(spark):
     for _ in range(2):
         relay.take_over(scattered, database, table)
     assert database.read(spark, table).count() == 600
+
+
+def test_raw_log_lines_are_stored_once_despite_a_crash(spark, run, tmp_path):
+    lines = sorted(odd_tables.generate(seed=2)["wal_lines"], key=lambda line: line["line_no"])
+    folder, store = odd_tables.write({}, tmp_path, files=1), f"{tmp_path}/store"
+    for part in (lines[:150], lines[150:]):
+        add_file(table_path(folder, "wal_lines"), schemas.WAL_LINES, part)
+    with crash(Ledger, "append_new", call=4, after=True):
+        streams.stream_ingest_wal_lines(spark, folder, store, run)
+    stored = streams.stream_ingest_wal_lines(spark, folder, store, run)
+    assert_equals_sql(stored, expected_sql("stream_ingest_wal_lines"), folder)
+    assert max(bag(spark.read.parquet(f"{store}/quarantine"), "line_no").values()) == 1
