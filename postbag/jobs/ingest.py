@@ -78,9 +78,10 @@ def _store(parsed: DataFrame, changes_path: str, quarantine_path: str) -> None:
     bad = parsed.where(verdict.isin(*_BAD_VERDICTS)).select("file_name", "line_no", "line", verdict)
     Ledger(spark, quarantine_path, bad.schema, ["line_no"], LSN_BLOCK).append_new(bad)
 
-    changes = first_per_key(parsed.where(verdict == "sound"), ["lsn"], ["line_no"])
+    sound = parsed.where(verdict == "sound").drop("verdict", "line")
+    changes = first_per_key(sound, ["lsn"], ["line_no"])
     wal_change_ledger(spark, changes_path).append_new(
-        changes.drop("verdict", "line").withColumn("table", _folder_name(F.col("table_name")))
+        changes.withColumn("table", _folder_name(F.col("table_name"))), source=sound
     )
 
 

@@ -34,7 +34,10 @@ def publish_outboxes(
     Rows without an entity or type go to the quarantine instead, once each and with a `reason`.
     `delivered` lists events that were sent before this ledger was begun.
     """
-    return publish_rows(outbox_events(outboxes), opt_in, ledger_path, quarantine_path, delivered)
+    rows = outbox_events(outboxes)
+    publication = publish_rows(rows, opt_in, ledger_path, quarantine_path, delivered)
+    stored = envelope_ledger(rows.sparkSession, ledger_path).near(rows)
+    return stored.where(F.col("publication") == publication).drop("publication")
 
 
 def publish_rows(
@@ -43,20 +46,21 @@ def publish_rows(
     ledger_path: str,
     quarantine_path: str,
     delivered: DataFrame | None = None,
-) -> DataFrame:
-    """`publish_outboxes` for rows that are merged already, and may repeat."""
+) -> str:
+    """Publish outbox rows that are merged already, and may repeat. Returns the `publication`."""
     spark, publication = rows.sparkSession, uuid.uuid4().hex
     rows = rows.withColumn("reason", rejection_reason())
 
-    invalid = first_per_key(rows.where(F.col("reason").isNotNull()), EVENT_KEY, ["occurred_at"])
-    Ledger(spark, quarantine_path, invalid.schema, EVENT_KEY).append_new(invalid)
+    invalid = rows.where(F.col("reason").isNotNull())
+    quarantine = Ledger(spark, quarantine_path, invalid.schema, EVENT_KEY)
+    quarantine.append_new(first_per_key(invalid, EVENT_KEY, ["occurred_at"]), source=invalid)
 
     valid = first_per_key(rows.where(F.col("reason").isNull()), EVENT_KEY, ["occurred_at"])
     if delivered is not None:
         valid = pending_events(valid, delivered)
-    ledger = envelope_ledger(spark, ledger_path)
-    ledger.append_new(build_envelope(valid, opt_in).withColumn("publication", F.lit(publication)))
-    return ledger.read().where(F.col("publication") == publication).drop("publication")
+    envelopes = build_envelope(valid, opt_in).withColumn("publication", F.lit(publication))
+    envelope_ledger(spark, ledger_path).append_new(envelopes, source=rows)
+    return publication
 
 
 def purge_delivered(

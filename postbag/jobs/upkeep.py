@@ -38,6 +38,7 @@ def require_same_events(old: DataFrame, new: DataFrame) -> None:
         .groupBy(*EVENT_KEY)
         .agg(((F.count_if(is_new) != 1) | F.bool_and(is_new)).alias("wrong"))
         .where("wrong")
+        .orderBy(*EVENT_KEY)
         .first()
     )
     if mismatch:

@@ -75,13 +75,13 @@ def linked_groups(memberships: DataFrame, scope: Sequence[str] = ()) -> DataFram
         renamings.append(scratch.keep(renaming))
         edges = _rename(edges, ["member", "other"], renamings[-1], scope)
 
-    groups = memberships.select(*scope, "member", F.col("member").alias("group")).distinct()
+    members = memberships.select(*scope, "member").distinct()
     if not renamings:
-        return groups
+        return members.withColumn("group", F.col("member"))
     final = renamings.pop()
     for earlier in reversed(renamings):
         final = _rename(earlier, ["group"], final, scope)
-    renamed = groups.drop("group").join(final, [*scope, "member"], "left")
+    renamed = members.join(final, [*scope, "member"], "left")
     return renamed.withColumn("group", F.coalesce("group", "member"))
 
 
@@ -117,11 +117,12 @@ def _rename(
     rows: DataFrame, columns: Sequence[str], renaming: DataFrame, scope: Sequence[str]
 ) -> DataFrame:
     """Replace the members named in the columns by their groups, where the renaming has them."""
-    renamed = rows
+    # The old names stay until the end. They spread a hot member's rows, and the new ones would not.
+    joined = rows
     for column in columns:
         keys = [*scope, column]
-        slices = Slices(rows, keys, [name for name in rows.columns if name not in keys])
-        new_names = renaming.select(*scope, "member", "group").toDF(*keys, "new_name")
-        joined = slices.join(renamed, new_names, "left")
-        renamed = joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
-    return renamed
+        [other] = (name for name in rows.columns if name not in keys)
+        new_names = renaming.select(*scope, "member", "group").toDF(*keys, f"new_{column}")
+        joined = sliced_join(joined, new_names, keys, spread_by=other, how="left", like=rows)
+    renamed = joined.withColumns({name: F.coalesce(f"new_{name}", name) for name in columns})
+    return renamed.select(*rows.columns)

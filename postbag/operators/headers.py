@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postbag.functions import json
-from postbag.operators.events import header_count
+from postbag.operators.events import first_copies, header_count
 from postbag.operators.slices import Slices, key_sum, lookup, unsliced
 from postbag.schemas import EVENT_KEY
 from postbag.sources.scratch import materialize
@@ -32,16 +32,17 @@ def header_text() -> Column:
     return F.array_join(pairs, ";").alias("header_text")
 
 
-def header_audit(events: DataFrame, opt_in: DataFrame) -> DataFrame:
+def header_audit(feed: DataFrame, opt_in: DataFrame) -> DataFrame:
     """Per producer and event type, the opt-in list against the headers that events carried.
 
     A violation is a missing header map though opted in, or one that is present though not.
     """
-    absent = F.col("headers").isNull()
+    count, absent = F.col("header_count"), F.isnull("header_count")
+    events = first_copies(feed.select("*", header_count()))
     carried = events.groupBy(*_OPT_IN_KEY).agg(
         F.count_if(absent).alias("null_headers"),
-        F.count_if(header_count() == 0).alias("empty_headers"),
-        F.count_if(header_count() > 0).alias("filled_headers"),
+        F.count_if(count == 0).alias("empty_headers"),
+        F.count_if(count > 0).alias("filled_headers"),
         F.max(F.when(absent, F.col("received_at"))).alias("last_without"),
         F.max(F.when(~absent, F.col("received_at"))).alias("last_with"),
     )
@@ -62,23 +63,28 @@ def header_audit(events: DataFrame, opt_in: DataFrame) -> DataFrame:
     )
 
 
-def header_costs(events: DataFrame) -> DataFrame:
+def header_costs(feed: DataFrame) -> DataFrame:
     """What each header adds to the events of a producer and type, for weighing their opt-in.
 
     `header_bytes` are those of its name and values, and `total_bytes` those of all the type's
     payloads and headers. `empty_values` counts the events in which it is null or empty.
     """
-    name, value = F.col("header_name"), F.col("value")
-    # The payload is counted along, as a part without a name.
-    payload = F.struct(F.lit(None).cast("string").alias("key"), F.col("payload").alias("value"))
-    parts = F.array_append(F.coalesce(F.map_entries("headers"), F.array()), payload)
+    name, value_bytes = F.col("header_name"), F.col("value_bytes")
+
+    def part(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("header_name"), _bytes(value).alias("value_bytes"))
+
+    # Only sizes go through the shuffle. The payload is counted along, as a part without a name.
+    named = F.transform(F.map_entries("headers"), lambda entry: part(entry["key"], entry["value"]))
+    payload = part(F.lit(None).cast("string"), F.col("payload"))
     sizes = materialize(
-        events.select(*_OPT_IN_KEY, F.inline(parts).alias("header_name", "value"))
+        first_copies(feed.withColumn("parts", F.array_append(F.nvl(named, F.array()), payload)))
+        .select(*_OPT_IN_KEY, F.inline("parts"))
         .groupBy(*_OPT_IN_KEY, name)
         .agg(
             F.count("*").alias("event_count"),
-            F.count_if(value.isNull() | (value == "")).alias("empty_values"),
-            F.sum(F.octet_length(F.concat_ws("", name, value))).alias("header_bytes"),
+            F.count_if(value_bytes == 0).alias("empty_values"),
+            F.sum(_bytes(name) + value_bytes).alias("header_bytes"),
         )
     )
     slices = Slices(sizes, _OPT_IN_KEY, ["header_name"])
@@ -103,5 +109,9 @@ def reapply_opt_in(events: DataFrame, opt_in: DataFrame, contexts: DataFrame) ->
     )
 
 
+def _bytes(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text), F.lit(0))
+
+
 def _listed(opt_in: DataFrame) -> DataFrame:
     return opt_in.select(*_OPT_IN_KEY).dropna().distinct().withColumn("opted_in", F.lit(True))

@@ -23,9 +23,11 @@ def merge_producers(outboxes: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda merged, rows: merged.unionByName(rows, allowMissingColumns=True), tagged)
 
 
-def outbox_events(outboxes: Mapping[str, DataFrame]) -> DataFrame:
-    """The merged outboxes, with their columns under the names that events use."""
-    return merge_producers(outboxes).withColumnsRenamed(_EVENT_NAMES)
+def outbox_events(
+    outboxes: Mapping[str, DataFrame], names: Mapping[str, str] = _EVENT_NAMES
+) -> DataFrame:
+    """The merged outboxes, with their columns renamed to the `names` that events use."""
+    return merge_producers(outboxes).withColumnsRenamed(dict(names))
 
 
 def rejection_reason() -> Column:

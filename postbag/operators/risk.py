@@ -18,6 +18,24 @@ from postbag.sources.scratch import Scratch
 # How hard each coefficient is pulled toward zero. Rare types and sizes stay near the average.
 _SHRINKAGE = 4.0
 
+FEATURES = ["kind", "hour", "payload_form", "size_class", "size"]
+
+
+def with_features(events: DataFrame) -> DataFrame:
+    """Add the `FEATURES`: a few short values, from each row alone, that stand in for its payload."""
+    payload = F.col("payload")
+    log_size = F.floor(F.log2(F.coalesce(F.octet_length(payload), F.lit(0)) + 1))
+    form = F.when(payload.isNull(), "none").when(json.is_object(payload), "object")
+    return events.withColumns(
+        {
+            "kind": F.concat_ws(":", "producer", F.lower(F.trim("event_type"))),
+            "hour": utc.hour_of_day("received_at").cast("string"),
+            "payload_form": form.otherwise("broken"),
+            "size_class": log_size.cast("string"),
+            "size": log_size / 4,
+        }
+    )
+
 
 def with_failed(events: DataFrame, failures: DataFrame) -> DataFrame:
     """Add `failed`: whether any attempt to send the event has failed."""
@@ -26,14 +44,13 @@ def with_failed(events: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of `failed` on an event's type, hour and payload.
+    """Fit a logistic regression of `failed` on the `FEATURES`.
 
     Events with equal features and outcome are first reduced to one weighted row, so the events are
     read once and the optimizer's passes cost the same for any amount of history.
     """
-    spark, features = labelled.sparkSession, _features()
-    outcome = F.col("failed").cast("bigint").alias("failed")
-    cells = labelled.withColumns(features).groupBy(*features, outcome).count()
+    spark = labelled.sparkSession
+    cells = labelled.groupBy(*FEATURES, F.col("failed").cast("bigint").alias("failed")).count()
     # One featureless example of each outcome lets a history without failures be fitted too.
     prior = spark.range(2, numPartitions=1).toDF("failed").withColumn("count", F.lit(1))
     with Scratch(spark) as scratch:
@@ -45,16 +62,14 @@ def train(labelled: DataFrame) -> PipelineModel:
             standardization=False,
             tol=1e-4,
         )
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14)
+        hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**14)
         return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def score(events: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add `risk`, the estimated chance that sending fails, from each event's own row."""
+    """Add `risk`, the estimated chance that sending fails, to events that have `FEATURES`."""
     risk = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(events.withColumns(_features())).select(
-        *events.columns, risk.alias("risk")
-    )
+    return model.transform(events).select(*events.columns, risk.alias("risk"))
 
 
 def save(model: PipelineModel, folder: str) -> None:
@@ -70,16 +85,3 @@ def load_latest(spark: SparkSession, folder: str) -> PipelineModel:
     if not markers:
         raise FileNotFoundError(f"no complete model in {folder}")
     return PipelineModel.load(max(markers).removesuffix("/_COMPLETE"))
-
-
-def _features() -> dict[str, Column]:
-    payload = F.col("payload")
-    log_size = F.log2(F.coalesce(F.octet_length(payload), F.lit(0)) + 1)
-    form = F.when(payload.isNull(), "none").when(json.is_object(payload), "object")
-    return {
-        "kind": F.concat_ws(":", "producer", F.lower(F.trim("event_type"))),
-        "hour": utc.hour_of_day("received_at").cast("string"),
-        "payload_form": form.otherwise("broken"),
-        "size_class": F.floor(log_size).cast("string"),
-        "size": F.floor(log_size) / 4,
-    }

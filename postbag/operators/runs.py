@@ -33,8 +33,9 @@ def shutdown_audit(runs: DataFrame, ledger: DataFrame) -> DataFrame:
     sent = compared.select(
         "run_id", "event_id", "first_at", F.greatest("below", "above").alias("others_last_at")
     )
+    signals = runs.select("run_id", "signalled_at")
     counts = (
-        lookup(sent, runs.select("run_id", "signalled_at"), ["run_id"], spread_by="event_id")
+        lookup(sent, signals, ["run_id"], spread_by="event_id", like=deliveries)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("delivered"),

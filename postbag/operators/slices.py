@@ -165,21 +165,36 @@ def unsliced(rows: DataFrame) -> DataFrame:
 
 
 def sliced_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table with one row per key, spreading hot keys by the column `spread_by`."""
-    return unsliced(Slices(rows, keys, [spread_by]).join(rows, per_key, how))
+    """Join rows to a table with one row per key, spreading hot keys by the column `spread_by`.
+
+    That column should tell a key's rows apart. If the rows are costly to compute, pass a table
+    `like` them to find the hot keys in.
+    """
+    slices = Slices(rows if like is None else like, keys, [spread_by])
+    return unsliced(slices.join(rows, per_key, how))
 
 
 def lookup(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Like `sliced_join`, but measure the table first, and broadcast it if it is small."""
     limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
     row_bytes = 8 * len(per_key.columns) + F.octet_length(F.struct("*").cast("string"))
     if (per_key.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit):
         return rows.join(F.broadcast(per_key), list(keys), how)
-    return sliced_join(rows, per_key, keys, spread_by, how)
+    return sliced_join(rows, per_key, keys, spread_by, how, like)
 
 
 def running_count() -> Scan:

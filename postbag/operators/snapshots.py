@@ -26,6 +26,7 @@ def require_keys(tables: Mapping[str, DataFrame], key: str) -> None:
         .groupBy(key, "table")
         .count()
         .where(F.col(key).isNull() | (F.col("count") > 1))
+        .orderBy(key, "table")
         .first()
     )
     if offender:

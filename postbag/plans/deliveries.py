@@ -9,8 +9,8 @@ from postbag.jobs import upkeep
 from postbag.operators import causes, delivery, latency, risk, runs, sizing, sketches
 from postbag.operators.events import first_copies
 from postbag.plans import calendar
-from postbag.schemas import EVENT_COLUMNS
-from postbag.sources.scratch import new_folder
+from postbag.schemas import EVENT_COLUMNS, EVENT_KEY
+from postbag.sources.scratch import materialize, new_folder
 from postbag.sources.tables import load
 from postbag.sources.versions import VersionedTable
 
@@ -117,7 +117,8 @@ def failure_risk(
 ) -> DataFrame:
     """Train and store a model on what was known before a cutoff, and score the later events."""
     store = store or new_folder(spark)
-    events = first_copies(load(spark, folder, "event_feed"))
+    events = first_copies(risk.with_features(load(spark, folder, "event_feed")))
+    events = materialize(events.select(*EVENT_KEY, "received_at", *risk.FEATURES))
     failures = load(spark, folder, "send_failures")
     earlier = F.col("received_at") < F.lit(cutoff)
     known_failures = failures.where(F.col("failed_at") < F.lit(cutoff))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postbag.jobs import publish, upkeep
 from postbag.operators import headers, outbox
 from postbag.operators.delivery import with_first_delivery
-from postbag.operators.events import first_copies, header, header_count
+from postbag.operators.events import header, header_count
 from postbag.plans import calendar
 from postbag.schemas import EVENT_COLUMNS
 from postbag.sources.scratch import new_folder
@@ -70,13 +70,13 @@ def capture_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per producer and event type, how the headers carried compare with the opt-in list."""
-    events = first_copies(load(spark, folder, "event_feed"))
-    return headers.header_audit(events, load(spark, folder, "header_opt_in"))
+    feed = load(spark, folder, "event_feed")
+    return headers.header_audit(feed, load(spark, folder, "header_opt_in"))
 
 
 def header_costs(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes each header adds to the events of a producer and type."""
-    return headers.header_costs(first_copies(load(spark, folder, "event_feed")))
+    return headers.header_costs(load(spark, folder, "event_feed"))
 
 
 def reapply_opt_in(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

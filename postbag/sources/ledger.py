@@ -64,9 +64,14 @@ class Ledger:
         found = (files.matching(self._spark, f"{above}id_block={block}") for (block,) in blocks)
         return self._load(list(chain.from_iterable(found)))
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. They must not repeat a key themselves."""
-        new = rows.join(self.near(rows).select(*self._keys), self._keys, "left_anti")
+    def append_new(self, rows: DataFrame, source: DataFrame | None = None) -> None:
+        """Append the rows whose key is not stored yet. They must not repeat a key themselves.
+
+        The id ranges to check are found in `source`, the raw input of the rows, if that is given.
+        This spares computing the rows twice.
+        """
+        stored = self.near(rows if source is None else source)
+        new = rows.join(stored.select(*self._keys), self._keys, "left_anti")
         append(block_writer(new, self._keys[0], self._block, self._folders), self._path)
 
     def _load(self, paths: list[str]) -> DataFrame:

@@ -42,8 +42,13 @@ class Replica:
         """The rows that exist, each with the `last_lsn` applied to it."""
         return self.table.read().where(~F.col("deleted")).drop("deleted")
 
-    def follow(self, base: DataFrame, source: str, run: Run) -> DataFrame:
-        """Merge the change files of a folder, starting from `base` if the replica is new."""
+    def follow(
+        self, base: DataFrame, source: str, run: Run, after_lsn: int | None = None
+    ) -> DataFrame:
+        """Merge the change files of a folder, starting from `base` if the replica is new.
+
+        If the base already holds the changes up to some position, pass that as `after_lsn`.
+        """
         if not self.table.exists():
             unchanged = {"last_lsn": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
             self.table.replace(base.withColumns(unchanged))
@@ -53,6 +58,8 @@ class Replica:
             F.col("lsn").alias("last_lsn"),
             (F.col("op") == "D").alias("deleted"),
         )
+        if after_lsn is not None:
+            updates = updates.where(F.col("last_lsn") > after_lsn)
         run_batches(updates, self.table.merge, run)
         return self.read()
 
@@ -117,27 +124,34 @@ class History:
         return self.read()
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        key, to_lsn, redone = self._key, F.col("to_lsn"), F.col("lsn") >= F.col("since")
         lowest = batch.agg(F.min("lsn")).first()[0]
         if lowest is None:
             return
+        with Scratch(batch.sparkSession) as scratch:
+            changes = scratch.keep(first_per_key(batch, ["lsn"], ["lsn"]))
+            steps = scratch.keep(self._steps_to_redo(changes, lowest))
+            renumbered = Slices(steps, [self._key], ["lsn"]).scan(
+                steps, version_no=running_sum("step"), next=following("lsn", "committed_at")
+            )
+            ends = F.col("next.lsn").alias("to_lsn"), F.col("next.committed_at").alias("valid_to")
+            self.table.merge(renumbered.select(*batch.columns, "version_no", *ends), batch_id)
+
+    def _steps_to_redo(self, changes: DataFrame, lowest: int) -> DataFrame:
+        """Each changed row's entries from its earliest new one on, and the one before as an anchor.
+
+        `step` is what an entry adds to the version number. The anchor brings its own number.
+        """
+        key, to_lsn, redone = self._key, F.col("to_lsn"), F.col("lsn") >= F.col("since")
         stored = self.table.unfolded().where(to_lsn.isNull() | (to_lsn >= lowest))
-        entries = stored.unionByName(batch, allowMissingColumns=True)
-        since = batch.groupBy(key).agg(F.min("lsn").alias("since"))
-        # The entries from `since` on, once each, and the last one before as their anchor.
+        entries = stored.unionByName(changes, allowMissingColumns=True)
+        since = changes.groupBy(key).agg(F.min("lsn").alias("since"))
         affected = first_per_key(
             lookup(entries, since, [key], spread_by="lsn"),
             [key, F.when(redone, F.col("lsn"))],
             [F.desc_nulls_last("lsn"), *_newest_correction()],
         )
         step = F.when(redone, F.col("state").isNotNull().cast("int")).otherwise(F.col("version_no"))
-        with Scratch(batch.sparkSession) as scratch:
-            steps = scratch.keep(affected.select(*batch.columns, step.alias("step")))
-            renumbered = Slices(steps, [key], ["lsn"]).scan(
-                steps, version_no=running_sum("step"), next=following("lsn", "committed_at")
-            )
-            ends = F.col("next.lsn").alias("to_lsn"), F.col("next.committed_at").alias("valid_to")
-            self.table.merge(renumbered.select(*batch.columns, "version_no", *ends), batch_id)
+        return affected.select(*changes.columns, step.alias("step"))
 
     def _corrected(self, entries: DataFrame) -> DataFrame:
         # Stored in this order, the entries closed long ago fill row groups that a scan can skip.

@@ -139,7 +139,7 @@ def test_risk_ranks_later_events_no_worse_than_their_types_record(spark, sample_
     assert Counter(failed for _, failed in by_model) == Counter(failed for _, failed in by_type)
     assert area_under_curve(by_model) >= area_under_curve(by_type) - 0.02
 
-    events = first_copies(load(spark, sample_folder, "event_feed"))
+    events = risk.with_features(first_copies(load(spark, sample_folder, "event_feed")))
     again = risk.score(events, risk.load_latest(spark, f"{tmp_path}/models"))
     assert bag(scored.drop("failed")) <= bag(again, "producer", "event_id", "risk")
 

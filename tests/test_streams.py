@@ -83,6 +83,14 @@ def test_a_late_change_does_not_revive_a_deleted_row(spark, source, store, run):
     assert values(replica.follow(base, source, run), "account_id") == [2]
 
 
+def test_a_replica_goes_on_after_the_position_that_its_base_holds(spark, source, store, run):
+    base = frame(spark, schemas.ACCOUNTS, [(1, "new")])
+    changes = [change(5, "U", 1, after_holder="old"), change(6, "I", 2), change(7, "I", 3)]
+    add_file(source, schemas.ACCOUNT_CHANGES, changes)
+    replica = views.Replica(spark, store, "account_id").follow(base, source, run, after_lsn=6)
+    assert bag(replica, "account_id", "holder") == Counter([(1, "new"), (3, None)])
+
+
 def test_a_late_change_splits_a_period_and_renumbers_the_later_ones(spark, source, store, run):
     base = frame(spark, schemas.ACCOUNTS, [(1,)])
     history = views.History(spark, store, "account_id")
