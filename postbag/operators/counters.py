@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postbag.functions import bitsets
 from postbag.operators.delivery import event_keys
 from postbag.operators.slices import Slices, max_before
 from postbag.schemas import EVENT_KEY
+from postbag.sources.scratch import materialize
 
 
 def id_gaps(feed: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -14,14 +16,27 @@ def id_gaps(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     Rolled-back transactions leave harmless gaps. `delivered_ids` counts the ids in a gap that the
     ledger knows, which are therefore real events. Gaps are never spelled out, however wide.
     """
-    event_id, in_feed, last_seen = F.col("event_id"), F.col("in_feed"), F.col("last_seen")
-    mentions = feed.select(*EVENT_KEY, F.lit(True).alias("in_feed")).union(
-        ledger.select(*EVENT_KEY, F.lit(False))
+    word, seen, known = F.col("word"), F.col("seen"), F.col("known")
+    event_id, last_seen = F.col("event_id"), F.col("last_seen")
+    mentions = feed.select(*EVENT_KEY, bitsets.bit(event_id).alias("seen")).union(
+        ledger.select(*EVENT_KEY, F.lit(0))
     )
-    ids = mentions.groupBy(*EVENT_KEY).agg(F.max(in_feed).alias("in_feed"))
+    words = materialize(
+        mentions.groupBy(bitsets.word(event_id), "producer").agg(
+            F.bit_or(seen).alias("seen"), F.bit_or(bitsets.bit(event_id)).alias("known")
+        )
+    )
+    unbroken = (seen == -1) & (F.col("seen_before") + 1 == word * bitsets.WORD_BITS)
+    seen_below = bitsets.highest(word, bitsets.below(seen, event_id))
+    in_feed = bitsets.holds(seen, event_id)
+    # Only the words at a gap are turned back into ids.
     return (
-        Slices(mentions, ["producer"], ["event_id"])
-        .scan(ids, last_seen=max_before(F.when(in_feed, event_id)))
+        Slices(words, ["producer"], ["word"])
+        .scan(words, seen_before=max_before(bitsets.highest(word, seen)))
+        .where(~unbroken)
+        .withColumn("event_id", F.explode(bitsets.all_values(word)))
+        .where(bitsets.holds(known, event_id))
+        .withColumn("last_seen", F.coalesce(seen_below, "seen_before"))
         .where(last_seen.isNotNull() & (~in_feed | (event_id > last_seen + 1)))
         .groupBy("producer", (last_seen + 1).alias("gap_start"))
         .agg(

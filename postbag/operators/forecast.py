@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from postbag.functions import utc
+from postbag.functions import bitsets, utc
 from postbag.functions.integers import quotient
 
 _WEEK_HOURS = 168
@@ -13,8 +13,12 @@ _WEEK_HOURS = 168
 
 def hourly_volume(feed: DataFrame) -> DataFrame:
     """Per producer and hour of arrival, the number of distinct feed positions, as `volume`."""
-    return feed.groupBy("producer", utc.hour_start("received_at").alias("hour_start")).agg(
-        F.count_distinct("feed_offset").alias("volume")
+    offset, hour_start = F.col("feed_offset"), utc.hour_start("received_at").alias("hour_start")
+    return (
+        feed.groupBy("producer", hour_start, bitsets.word(offset))
+        .agg(F.bit_or(bitsets.bit(offset)).alias("offsets"))
+        .groupBy("producer", "hour_start")
+        .agg(F.sum(F.bit_count("offsets")).alias("volume"))
     )
 
 

@@ -1,6 +1,6 @@
 """How long deliveries take, and how many events wait meanwhile."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postbag.functions import utc
@@ -16,14 +16,13 @@ def delivery_lag(events: DataFrame, ledger: DataFrame) -> DataFrame:
     The lag runs from `occurred_at` to the first delivery. Lags are ranked by a sliced scan, since
     Spark's exact percentile would hold all of a group's values in one task's memory.
     """
-    group = ["producer", "event_day"]
+    group, day = ["producer", "event_day"], utc.day("occurred_at").alias("event_day")
     lags = materialize(
-        with_first_delivery(events, ledger)
-        .groupBy("producer", utc.day("occurred_at").alias("event_day"), _lag().alias("lag"))
-        .agg(F.count("*").alias("events"), F.count("delivered_at").alias("delivered"))
+        with_first_delivery(events, ledger).select(*EVENT_KEY, day, _lag().alias("lag"))
     )
-    ranked = Slices(lags, group, ["lag"]).scan(
-        lags, rank=running_sum("delivered"), total=key_sum("delivered")
+    delivered = F.isnotnull("lag").cast("int")
+    ranked = Slices(lags, group, ["lag", "event_id"]).scan(
+        lags, rank=running_sum(delivered), total=key_sum(delivered)
     )
 
     def percentile(percent: int) -> Column:
@@ -31,8 +30,8 @@ def delivery_lag(events: DataFrame, ledger: DataFrame) -> DataFrame:
         return F.min(F.when(reached, F.col("lag"))).alias(f"p{percent}_us")
 
     return ranked.groupBy(*group).agg(
-        F.sum("events").alias("event_count"),
-        F.sum("delivered").alias("delivered_count"),
+        F.count("*").alias("event_count"),
+        F.count("lag").alias("delivered_count"),
         percentile(50),
         percentile(99),
         F.max("lag").alias("max_us"),
@@ -70,35 +69,36 @@ def backlog_by_hour(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     An event enters when it first arrives, and is cleared by its first delivery, or at once if that
     is stamped earlier.
     """
-    instant, level = F.col("instant"), F.col("level")
-    step = F.col("entered") - F.col("cleared")
+    instant, step, level = F.col("instant"), F.col("step"), F.col("level")
     arrivals = feed.groupBy(*EVENT_KEY).agg(F.min("received_at").alias("received_at"))
-    delivered = F.col("delivered_at").isNotNull()
-    cleared_at = F.when(delivered, F.greatest("received_at", "delivered_at"))
+    cleared_at = F.when(F.isnotnull("delivered_at"), F.greatest("received_at", "delivered_at"))
+    both_moves = F.stack(F.lit(2), "received_at", F.lit(1), cleared_at, F.lit(-1))
     moves = materialize(
         with_first_delivery(arrivals, ledger)
-        .select("producer", F.col("received_at").alias("enters"), cleared_at.alias("clears"))
-        .unpivot("producer", ["enters", "clears"], "move", "instant")
+        .select(*EVENT_KEY, both_moves.alias("instant", "step"))
         .where(instant.isNotNull())
-        .groupBy("producer", "instant")
-        .agg(
-            F.count_if(F.col("move") == "enters").alias("entered"),
-            F.count_if(F.col("move") == "clears").alias("cleared"),
-        )
     )
-    # The level before a move held within the same hour, unless the move is on the hour exactly.
-    level_before = F.when(instant > utc.hour_start(instant), level - step)
-    return (
-        Slices(moves, ["producer"], ["instant"])
+    # At one instant the clearings come first, so the level after an entry is never too high.
+    order = ["instant", "step", "event_id"]
+    hours = (
+        Slices(moves, ["producer"], order)
         .scan(moves, level=running_sum(step))
         .groupBy("producer", utc.hour_start(instant).alias("hour_start"))
         .agg(
-            F.sum("entered").alias("entered"),
-            F.sum("cleared").alias("cleared"),
-            F.max_by(level, instant).alias("backlog"),
-            F.max(F.greatest(level, level_before)).alias("peak_backlog"),
+            F.count_if(step > 0).alias("entered"),
+            F.count_if(step < 0).alias("cleared"),
+            F.max(F.when(step > 0, level)).alias("after_entries"),
+            F.sum(F.when(instant > utc.hour_start(instant), step).otherwise(0)).alias("growth"),
         )
     )
+    # By now a producer has one row per hour.
+    so_far = Window.partitionBy("producer").orderBy("hour_start")
+    at_start = F.col("backlog") - F.col("growth")
+    return (
+        hours.withColumn("backlog", F.sum(F.col("entered") - F.col("cleared")).over(so_far))
+        .withColumn("peak_backlog", F.greatest(at_start, "after_entries"))
+        .drop("after_entries", "growth")
+    )
 
 
 def _lag() -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postbag.functions import utc
+from postbag.functions import bitsets, utc
 from postbag.functions.names import qualified, unqualified
 from postbag.operators.delivery import event_keys
 from postbag.schemas import EVENT_KEY
@@ -118,8 +118,5 @@ def _block(blocks: int) -> Column:
 
 
 def _bits(word: str) -> Column:
-    # A shift uses the lowest six bits of its distance.
     code = F.hash(F.xxhash64(*EVENT_KEY), F.lit(word))
-    one = F.lit(1).cast("bigint")
-    first, second = (F.call_function("shiftleft", one, by) for by in (code, F.shiftright(code, 6)))
-    return first.bitwiseOR(second)
+    return bitsets.bit(code).bitwiseOR(bitsets.bit(F.shiftright(code, 6)))

@@ -93,6 +93,13 @@ def test_the_highest_possible_id_starts_no_gap(spark):
     assert counters.id_gaps(feed, ledger_of(spark)).isEmpty()
 
 
+def test_gaps_are_found_at_the_edges_of_long_unbroken_runs(spark):
+    ids = [*range(-128, -1), *range(0, 128), *range(192, 320), *range(321, 448)]
+    feed, ledger = feed_of(spark, *(event(0, one) for one in ids)), ledger_of(spark, ("a", 128))
+    gaps = bag(counters.id_gaps(feed, ledger), "gap_start", "gap_end", "delivered_ids")
+    assert gaps == Counter([(-1, -1, 0), (128, 191, 1), (320, 320, 0)])
+
+
 def test_the_peak_backlog_includes_what_an_hour_starts_with(spark):
     feed = feed_of(spark, event(1, 1), event(2, 2))
     ledger = ledger_of(spark, ("a", 1, march(1, hours=1.5)), ("a", 2, march(1, hours=2)))
