@@ -7,12 +7,14 @@ member then comes back as a *token*, which starts with a space exactly if it was
 of a JSON null is null. `type_of` and the `as_*` functions read tokens.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from postbag.functions.evaluation import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -46,7 +48,7 @@ def members(text: Column) -> Column:
     """
     parsed = F.map_entries(_whole_object(_mark(text), MapType(StringType(), StringType())))
     return F.transform(
-        _let(parsed, _last_of_each_name),
+        let(parsed, _last_of_each_name),
         lambda entry: F.struct(_unmark(entry["key"]).alias("name"), entry["value"].alias("token")),
     )
 
@@ -118,7 +120,7 @@ def _whole_object(marked: Column, shape: DataType) -> Column:
         ends = F.get(parsed["parts"], 1)["_end"].isNotNull()
         return F.when(parsed["corrupt"].isNull() & ends, F.get(parsed["parts"], 0))
 
-    return _let(F.from_json(sealed, schema, _STRICT), first_part)
+    return let(F.from_json(sealed, schema, _STRICT), first_part)
 
 
 def _tokens_named(names: Sequence[str], mark: str = " ") -> StructType:
@@ -142,8 +144,3 @@ def _last_of_each_name(entries: Column) -> Column:
 
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate the value once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]

@@ -1,5 +1,6 @@
 """Events against the ledger of deliveries: what is still to be sent, and what went wrong."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,13 +24,16 @@ def with_first_delivery(events: DataFrame, ledger: DataFrame, how: str = "left")
     return events.join(first, EVENT_KEY, how)
 
 
-def pending_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
+def pending_events(
+    events: DataFrame, ledger: DataFrame, keys: Sequence[str] = tuple(EVENT_KEY)
+) -> DataFrame:
     """The events that the ledger does not hold.
 
     Ids become visible in commit order, not counting order, so asking for those above the last
     delivered id would skip some for good.
     """
-    return events.join(event_keys(ledger), EVENT_KEY, "left_anti").select(*events.columns)
+    delivered = ledger.select(*keys).distinct()
+    return events.join(delivered, list(keys), "left_anti").select(*events.columns)
 
 
 def next_deliverable(feed: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -46,12 +46,18 @@ def dedupe_events(
     )
 
 
-def latest_state(events: DataFrame) -> DataFrame:
-    """Each entity's event with the highest id, unless that event deletes it.
+def latest_state(
+    events: DataFrame,
+    entity: Sequence[str] = tuple(ENTITY_KEY),
+    order: str = "event_id",
+    tombstone: Column | None = None,
+) -> DataFrame:
+    """Each entity's last event in the order, unless that event deletes it.
 
     Tombstones are dropped after the choice. Dropping them first would revive deleted entities.
     """
-    return first_per_key(events, ENTITY_KEY, [F.desc("event_id")]).where(~is_tombstone())
+    deletes = is_tombstone() if tombstone is None else tombstone
+    return first_per_key(events, entity, [F.desc(order)]).where(~deletes.eqNullSafe(True))
 
 
 def entity_slices(feed: DataFrame) -> Slices:
@@ -59,10 +65,13 @@ def entity_slices(feed: DataFrame) -> Slices:
     return Slices(feed, ENTITY_KEY, ["event_id"])
 
 
-def entity_sequence(feed: DataFrame) -> DataFrame:
-    """Each event's position within its entity and the id before it, for consumers to check."""
-    events = first_copies(feed).select("producer", "event_id", "entity_id")
-    numbered = entity_slices(feed).scan(
+def entity_sequence(feed: DataFrame, entity: str = "entity_id") -> DataFrame:
+    """Each event's position within its entity and the id before it, for consumers to check.
+
+    Ids order events only within a producer, so each producer's entities are numbered apart.
+    """
+    events = first_copies(feed).select("producer", "event_id", entity)
+    numbered = Slices(feed, [entity, "producer"], ["event_id"]).scan(
         events, seq=running_count(), prev_event_id=max_before("event_id")
     )
     return numbered.select(*events.columns, "seq", "prev_event_id")

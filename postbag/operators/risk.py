@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postbag.functions import json, utc
@@ -22,7 +22,7 @@ FEATURES = ["kind", "hour", "payload_form", "size_class", "size"]
 
 
 def with_features(events: DataFrame) -> DataFrame:
-    """Add the `FEATURES`: a few short values, from each row alone, that stand in for its payload."""
+    """Add the `FEATURES`: short values, from each row alone, that stand in for its payload."""
     payload = F.col("payload")
     log_size = F.floor(F.log2(F.coalesce(F.octet_length(payload), F.lit(0)) + 1))
     form = F.when(payload.isNull(), "none").when(json.is_object(payload), "object")

@@ -11,9 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postbag.functions.evaluation import once
 from postbag.session import shuffle_width
 from postbag.sources.scratch import materialize
 
@@ -46,20 +48,33 @@ class Scan:
     combine: Callable[[Column, Column], Column]
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the hot keys are cut.
+
+    `positions` is one array of all cuts, and `hot_keys` gives each key's part of it by `_first_cut`
+    and `_cut_count`. With an array per key, a join would copy that array into every row.
+    """
+
+    hot_keys: DataFrame
+    positions: Column
+    most_per_key: int
+
+
 class Slices:
     """Cuts for the hot keys of a table. Finding them counts and samples `keys` and `order`.
 
     The table need only resemble the rows that are processed later, so a raw input that is cheap
     to scan will do for its cleaned form. Rows that tie in `order` stay together, so it should
-    identify a row within its key.
+    identify a row within its key. A null key is not cut.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._like = like
         self._keys = list(keys)
         self._order = list(order)
-        self._like = like
         self.row_count = like.count()
-        self._cuts, self._most_cuts = self._find_cuts(like)
+        self._cuts = self._find_cuts()
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column for each scan, computed over each key's rows in order.
@@ -68,14 +83,14 @@ class Slices:
         table that was sampled. Pass only the columns that are needed. The result keeps a `_slice`
         column, for a further scan or join.
         """
-        if self._cuts is not None and rows is not self._like:
+        if self._cuts and rows is not self._like:
             rows = materialize(rows)
         rows = self._tag(rows)
         piece = [*self._keys, _SLICE]
         inside = rows.withColumns(
             {name: scan.inside(scan.value, piece, self._order) for name, scan in scans.items()}
         )
-        if self._cuts is None:
+        if not self._cuts:
             return inside
 
         carried = {f"_carried_{name}": scan for name, scan in scans.items()}
@@ -92,13 +107,13 @@ class Slices:
 
         `how` is "inner", "left", "left_semi" or "left_anti". The result keeps `_slice`.
         """
-        if self._cuts is None:
+        if not self._cuts:
             return self._tag(rows).join(per_key, self._keys, how)
-        last_slice = F.coalesce(F.array_size("_cuts"), F.lit(0))
+        every_slice = F.sequence(F.lit(0), F.coalesce("_cut_count", F.lit(0)))
         copies = (
-            per_key.join(self._cuts, self._keys, "left")
-            .withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
-            .drop("_cuts")
+            per_key.join(self._cuts.hot_keys, self._keys, "left")
+            .withColumn(_SLICE, F.explode(every_slice))
+            .drop("_first_cut", "_cut_count")
         )
         return self._tag(rows).join(copies, [*self._keys, _SLICE], how)
 
@@ -106,7 +121,7 @@ class Slices:
         """What each slice of a hot key takes over from the others: a few rows per task in all."""
         position = F.struct(*self._order)
         summaries = (
-            rows.join(self._cuts, self._keys, "left_semi")
+            rows.join(self._cuts.hot_keys, self._keys, "left_semi")
             .groupBy(*self._keys, _SLICE)
             .agg(*(s.summarise(s.value, position).alias(name) for name, s in scans.items()))
         )
@@ -114,49 +129,41 @@ class Slices:
             {name: scan.across(name, self._keys, [_SLICE]) for name, scan in scans.items()}
         )
 
-    def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
-        """Each hot key's cuts, and the most that any key has.
-
-        The sample's size and the number of cuts follow from the number of tasks, not of rows.
-        """
-        spark = like.sparkSession
+    def _find_cuts(self) -> _Cuts | None:
+        """The sample's size and the number of cuts follow from the number of tasks, not of rows."""
+        spark = self._like.sparkSession
         slice_rows = max(
             int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))),
             self.row_count // (_SLICES_PER_TASK * shuffle_width(spark)),
         )
         if self.row_count <= slice_rows:
-            return None, 0
+            return None
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
-        cuts = (
-            like.select(*self._keys, *self._order)
+        return _fixed_cuts(
+            self._like.select(*self._keys, *self._order)
             .sample(stride / slice_rows, seed=0)
             .withColumn("_rank", rank)
             .where(F.col("_rank") % stride == 0)
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_set(F.struct(*self._order))).alias("_cuts"))
         )
-        # Fixed here, so that every branch of the plan and every retried task cuts alike.
-        fixed = cuts.toArrow()
-        if not fixed.num_rows:
-            return None, 0
-        most = max(len(key_cuts) for key_cuts in fixed["_cuts"])
-        return F.broadcast(spark.createDataFrame(fixed, cuts.schema)), most
 
     def _tag(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice, by a binary search in its key's cuts."""
         if _SLICE in rows.columns:
             return rows
         rows = rows.withColumn(_SLICE, F.lit(0))
-        if self._cuts is None:
+        if not self._cuts:
             return rows
-        rows = rows.join(self._cuts, self._keys, "left")
-        position, passed = F.struct(*self._order), F.col(_SLICE)
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            step = 2**bit
-            reached = F.get("_cuts", passed + (step - 1)) <= position
-            rows = rows.withColumn(_SLICE, passed + F.when(reached, step).otherwise(0))
-        return rows.drop("_cuts")
+        rows = rows.join(self._cuts.hot_keys, self._keys, "left")
+        for bit in reversed(range(self._cuts.most_per_key.bit_length())):
+            further = F.col(_SLICE) + 2**bit
+            cut = F.get(self._cuts.positions, F.col("_first_cut") + further - 1)
+            reached = (further <= F.col("_cut_count")) & (cut <= F.struct(*self._order))
+            # Each step uses the last several times. Inlined, they would grow exponentially.
+            rows = rows.withColumn(_SLICE, once(F.when(reached, further).otherwise(F.col(_SLICE))))
+        return rows.drop("_first_cut", "_cut_count")
 
 
 def unsliced(rows: DataFrame) -> DataFrame:
@@ -252,6 +259,25 @@ def following(*columns: str) -> Scan:
     return _neighbour(F.struct(*columns), F.lead, F.min_by)
 
 
+def _fixed_cuts(per_key: DataFrame) -> _Cuts | None:
+    """Fetch the cuts once, so that every branch of the plan and every retried task cuts alike."""
+    spark, fetched = per_key.sparkSession, per_key.toArrow()
+    if not fetched.num_rows:
+        return None
+    lists = fetched["_cuts"].combine_chunks()
+    hot_keys = (
+        fetched.drop_columns("_cuts")
+        .append_column("_first_cut", lists.offsets[:-1])
+        .append_column("_cut_count", lists.value_lengths())
+    )
+    one_list = pa.ListArray.from_arrays([0, len(lists.values)], lists.values)
+    return _Cuts(
+        hot_keys=F.broadcast(spark.createDataFrame(hot_keys)),
+        positions=spark.createDataFrame(pa.table({"cuts": one_list})).scalar(),
+        most_per_key=max(lists.value_lengths().to_pylist()),
+    )
+
+
 def _running(value, aggregate, combine, inclusive=False, direction=F.asc) -> Scan:
     # Looking ahead sorts downward: Spark computes a frame that is open at its end anew per row.
     def up_to(last_row, column, keys, order):

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postbag.functions import json, utc
+from postbag.functions.evaluation import once
 from postbag.operators.picks import first_per_key
 
 _LINE_MEMBERS = ["lsn", "at", "op", "table", "id", "row"]
@@ -54,7 +55,7 @@ def fold_partial_updates(
     changes = (
         _typed(lines)
         .where((F.col("table_name") == table) & _is_change())
-        .withColumn("tokens", _once(F.when(op != "D", json.nested_fields(row, list(columns)))))
+        .withColumn("tokens", once(F.when(op != "D", json.nested_fields(row, list(columns)))))
         .withColumn("named", json.nested_names(row))
         .select("line_no", "lsn", "row_id", "op", *map(assignment, columns))
     )
@@ -74,7 +75,7 @@ def _typed(lines: DataFrame) -> DataFrame:
     """
     found = F.col("_members")
     row = F.when(json.type_of(found["row"]) == "object", found["row"])
-    return lines.withColumn("_members", _once(json.fields(F.col("line"), _LINE_MEMBERS))).select(
+    return lines.withColumn("_members", once(json.fields(F.col("line"), _LINE_MEMBERS))).select(
         *lines.columns,
         found.isNotNull().alias("is_object"),
         json.as_long(found["lsn"]).alias("lsn"),
@@ -89,8 +90,3 @@ def _typed(lines: DataFrame) -> DataFrame:
 def _is_change() -> Column:
     has_content = (F.col("op") == "D") | (F.col("op").isin("I", "U") & F.col("row").isNotNull())
     return F.col("lsn").isNotNull() & F.col("row_id").isNotNull() & has_content
-
-
-def _once(value: Column) -> Column:
-    """Put a costly value behind a generator, or Spark copies it into every filter that uses it."""
-    return F.explode(F.array(value))

@@ -12,6 +12,7 @@ ROLL_BACK_TO = _march(15)
 RESTORE_POINTS = (_march(5), _march(12), _march(19), _march(26))
 RECENT_FROM = _march(22)
 PURGE_BEFORE = _march(27)
-OUTAGE = (_march(10), _march(12))
+OUTAGE_START = _march(10)
+OUTAGE_END = _march(12)
 RUNS_LISTED = _march(28, 12)
 TRAINING_ENDS = _march(22)

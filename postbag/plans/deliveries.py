@@ -73,13 +73,14 @@ def delivered_prefilter(spark: SparkSession, folder: str, store: str | None = No
 def replay_events(
     spark: SparkSession,
     folder: str,
-    outage: tuple[datetime, datetime] = calendar.OUTAGE,
+    outage_start: datetime = calendar.OUTAGE_START,
+    outage_end: datetime = calendar.OUTAGE_END,
     store: str | None = None,
 ) -> DataFrame:
     """Store what a consumer lost in an outage, followed by the later events of those entities."""
     store = store or new_folder(spark)
     feed, ledger = _feed_and_ledger(spark, folder)
-    replay = upkeep.stage_replay(feed, ledger, *outage, f"{store}/replay")
+    replay = upkeep.stage_replay(feed, ledger, outage_start, outage_end, f"{store}/replay")
     return replay.select(*EVENT_COLUMNS, "was_lost", "replay_seq")
 
 

@@ -180,7 +180,7 @@ class _Splitter:
             return [where]
 
         cuts, frequent, passed = [], [], 0
-        for first, last, count in self._buckets(key, where, low, high, keyed):
+        for first, _, count in self._buckets(key, where, low, high, keyed):
             if count > self.rows_per_range and finer:
                 frequent.append(first)
                 continue

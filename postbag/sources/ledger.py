@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postbag.functions.integers import quotient
@@ -83,7 +82,11 @@ class Ledger:
 def block_writer(
     rows: DataFrame, id_column: str, block: int = ID_BLOCK, folders: Sequence[str] = ()
 ) -> DataFrameWriter:
-    """A writer that makes a folder per `id_block`, holding a few files sorted by id."""
+    """A writer that makes a folder per `id_block`, holding a few files sorted by id.
+
+    A task gets a sixteenth of a block's ids at a time. The rebalance splits that further if it is
+    still too large, and joins small pieces.
+    """
     placed = rows.withColumns(
         {
             "id_block": quotient(id_column, block),

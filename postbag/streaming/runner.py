@@ -5,7 +5,9 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NoReturn
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -99,10 +101,7 @@ def run_batches(
     def handle_or_hold(batch: DataFrame, batch_id: int) -> None:
         if run.stop.is_made(spark):
             holding.set()
-            # Returning would record the batch as done, and raising would count as a failure. A wait
-            # in the JVM is interrupted by `query.stop()`, which ends the query cleanly.
-            spark._jvm.Thread.sleep(_HOLD_MILLIS)
-            raise TimeoutError(f"nothing stopped the query; batch {batch_id} is left undone")
+            _wait_for_interruption(spark)
         handle(batch, batch_id)
         run.after_batch(batch_id)
 
@@ -117,3 +116,18 @@ def run_batches(
                 break
     finally:
         query.stop()
+
+
+def _wait_for_interruption(spark: SparkSession) -> NoReturn:
+    """Hold a batch until `query.stop()` interrupts it, which Spark takes for a clean end.
+
+    Returning would record the batch as done, and any other error would count as a failure.
+    """
+    try:
+        spark._jvm.Thread.sleep(_HOLD_MILLIS)
+    except Py4JJavaError as error:
+        # Spark recognises the interruption by a pattern that overflows its stack on a long trace.
+        interruption = error.java_exception
+        interruption.setStackTrace(interruption.getStackTrace()[:1])
+        raise
+    raise TimeoutError("nothing stopped the query; its batch is left for the next run")

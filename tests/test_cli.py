@@ -1,6 +1,7 @@
 """The command line."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,11 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr("postbag.cli.start_session", lambda settings: spark)
 
 
+def test_the_documentation_lists_every_plan():
+    listing = (Path(__file__).parents[1] / "docs/plans.md").read_text(encoding="utf-8")
+    assert [name for name in all_plans() if f"`{name}`" not in listing] == []
+
+
 def test_the_help_lists_every_plan(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

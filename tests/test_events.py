@@ -40,6 +40,11 @@ def test_a_tombstone_hides_its_entity_until_a_later_event(spark):
     assert values(events.latest_state(feed), "event_id") == [4]
 
 
+def test_the_latest_state_can_be_taken_from_a_log_with_other_columns(spark):
+    log = frame(spark, "k int, seq int, op string", [(1, 1, "I"), (1, 2, "D"), (2, 3, None)])
+    assert values(events.latest_state(log, ["k"], "seq", log.op == "D"), "seq") == [3]
+
+
 def test_copies_conflict_on_empty_against_null_headers_but_not_on_their_order(spark):
     feed = feed_of(
         spark,

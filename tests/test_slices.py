@@ -1,5 +1,7 @@
 """Sliced scans and joins must equal plain ones, while no piece holds much of the table."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -54,6 +56,16 @@ def test_a_hot_key_is_cut_into_small_pieces(rows):
     assert max(values(scanned.groupBy("key", "_slice").count(), "count")) < ROWS / 8
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_can_be_cut_for_thousands_of_tasks(spark):
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("key"), "id")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        finely = slices.Slices(rows, ["key"], ["id"])
+    scanned = finely.scan(rows, n=slices.running_count())
+    assert scanned.select("_slice").distinct().count() > 4000
+    assert bag(scanned, "id", "n") == Counter((n, n // 2 + 1) for n in range(20_000))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_cuts_from_another_table_give_the_same_result(rows):
     few = rows.where(~F.col("position").between(300, 2500))
