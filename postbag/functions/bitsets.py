@@ -1,7 +1,7 @@
 """Sets of integers as 64-bit masks.
 
-Grouping by `word` and combining each value's `bit` with `bit_or` holds a set exactly. Counters and
-offsets are dense, so each task reduces them to a small share of the rows before any shuffle.
+Grouping by `word` and combining each value's `bit` with `bit_or` holds a set exactly. Counters are
+dense, so each task reduces them to a small share of the rows before any shuffle.
 """
 
 from pyspark.sql import Column

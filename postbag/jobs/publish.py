@@ -35,6 +35,8 @@ def publish_outboxes(
     `delivered` lists events that were sent before this ledger was begun.
     """
     rows = outbox_events(outboxes)
+    if delivered is not None:
+        delivered = delivered.where(F.col("producer").isin(*outboxes))
     publication = publish_rows(rows, opt_in, ledger_path, quarantine_path, delivered)
     stored = envelope_ledger(rows.sparkSession, ledger_path).near(rows)
     return stored.where(F.col("publication") == publication).drop("publication")

@@ -16,27 +16,9 @@ def id_gaps(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     Rolled-back transactions leave harmless gaps. `delivered_ids` counts the ids in a gap that the
     ledger knows, which are therefore real events. Gaps are never spelled out, however wide.
     """
-    word, seen, known = F.col("word"), F.col("seen"), F.col("known")
-    event_id, last_seen = F.col("event_id"), F.col("last_seen")
-    mentions = feed.select(*EVENT_KEY, bitsets.bit(event_id).alias("seen")).union(
-        ledger.select(*EVENT_KEY, F.lit(0))
-    )
-    words = materialize(
-        mentions.groupBy(bitsets.word(event_id), "producer").agg(
-            F.bit_or(seen).alias("seen"), F.bit_or(bitsets.bit(event_id)).alias("known")
-        )
-    )
-    unbroken = (seen == -1) & (F.col("seen_before") + 1 == word * bitsets.WORD_BITS)
-    seen_below = bitsets.highest(word, bitsets.below(seen, event_id))
-    in_feed = bitsets.holds(seen, event_id)
-    # Only the words at a gap are turned back into ids.
+    event_id, in_feed, last_seen = F.col("event_id"), F.col("in_feed"), F.col("last_seen")
     return (
-        Slices(words, ["producer"], ["word"])
-        .scan(words, seen_before=max_before(bitsets.highest(word, seen)))
-        .where(~unbroken)
-        .withColumn("event_id", F.explode(bitsets.all_values(word)))
-        .where(bitsets.holds(known, event_id))
-        .withColumn("last_seen", F.coalesce(seen_below, "seen_before"))
+        _ids_around_gaps(feed, ledger)
         .where(last_seen.isNotNull() & (~in_feed | (event_id > last_seen + 1)))
         .groupBy("producer", (last_seen + 1).alias("gap_start"))
         .agg(
@@ -63,3 +45,34 @@ def high_water_misses(feed: DataFrame, ledger: DataFrame) -> DataFrame:
         .fillna({"delivered": False})
         .select("producer", "event_id", "feed_offset", "high_water", "delivered")
     )
+
+
+def _ids_around_gaps(feed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ids of either table near a gap, with `in_feed` and the feed's `last_seen` id below them.
+
+    Ids are shuffled and ordered as bit masks. Only masks that touch a gap are turned back into ids.
+    """
+    event_id, word, seen = F.col("event_id"), F.col("word"), F.col("seen")
+    mentions = feed.select(*EVENT_KEY, bitsets.bit(event_id).alias("seen")).union(
+        ledger.select(*EVENT_KEY, F.lit(0))
+    )
+    masks = materialize(
+        mentions.groupBy(bitsets.word(event_id), "producer").agg(
+            F.bit_or(seen).alias("seen"), F.bit_or(bitsets.bit(event_id)).alias("known")
+        )
+    )
+    full = F.bit_count(seen) == bitsets.WORD_BITS
+    adjoining = F.col("seen_before") + 1 == word * bitsets.WORD_BITS
+    seen_below = bitsets.highest(word, bitsets.below(seen, event_id))
+    return (
+        Slices(masks, ["producer"], ["word"])
+        .scan(masks, seen_before=max_before(bitsets.highest(word, seen)))
+        .where(~(full & adjoining))
+        .withColumn("event_id", F.explode(bitsets.all_values(word)))
+        .where(bitsets.holds(F.col("known"), event_id))
+        .select(
+            *EVENT_KEY,
+            bitsets.holds(seen, event_id).alias("in_feed"),
+            F.coalesce(seen_below, "seen_before").alias("last_seen"),
+        )
+    )

@@ -103,14 +103,14 @@ def conflicting_copies(feed: DataFrame) -> DataFrame:
     """The events whose copies disagree, so that removing repeats would lose information.
 
     A copy is a distinct `feed_offset`. Headers compare in any order. Payloads and headers are
-    compared by their SHA-256 digests, which keeps them out of the shuffles.
+    compared by 128 bits of their SHA-256 digests, which keeps them out of the shuffles.
     """
     content = {
         "entity_id": F.col("entity_id"),
         "event_type": F.col("event_type"),
         "occurred_at": F.col("occurred_at"),
-        "payload": F.unhex(F.sha2("payload", 256)),
-        "headers": F.unhex(F.sha2(F.to_json(F.sort_array(F.map_entries("headers"))), 256)),
+        "payload": _digest(F.col("payload")),
+        "headers": _digest(F.to_json(F.sort_array(F.map_entries("headers")))),
     }
     copies = feed.select(
         *EVENT_KEY, "feed_offset", *(value.alias(name) for name, value in content.items())
@@ -142,3 +142,7 @@ def conflicting_copies(feed: DataFrame) -> DataFrame:
             "last_offset",
         )
     )
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

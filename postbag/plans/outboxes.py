@@ -48,9 +48,10 @@ def purge_delivered(
 ) -> DataFrame:
     """Archive the outbox rows delivered before a cutoff, and tell where each row is now stored."""
     store = store or new_folder(spark)
-    ledger = load(spark, folder, "delivery_ledger")
+    outboxes = load_outboxes(spark, folder)
+    ledger = load(spark, folder, "delivery_ledger").where(F.col("producer").isin(*outboxes))
     kept, archived = {}, {}
-    for name, rows in load_outboxes(spark, folder).items():
+    for name, rows in outboxes.items():
         paths = f"{store}/outbox/{name}", f"{store}/archive/{name}"
         kept[name], archived[name] = publish.purge_delivered(name, rows, ledger, before, *paths)
 

@@ -59,7 +59,7 @@ class VersionedTable:
         Pass a writer to choose the layout. `check` sees the written rows before any reader does,
         and can raise to reject them.
         """
-        part = self._write(rows, 0, self._next_number(), "full")
+        part = self._write(rows, 0, _next_number(self._live_parts()), "full")
         written = self._load([part])
         if check:
             check(written)
@@ -85,9 +85,6 @@ class VersionedTable:
                 live.append(part)
         return live[::-1]
 
-    def _next_number(self) -> int:
-        return max((part.last for part in self._all_parts()), default=-1) + 1
-
     def _write(self, rows: DataFrame | DataFrameWriter, first: int, last: int, label: str) -> _Part:
         if isinstance(rows, DataFrame):
             self._schema, rows = rows.schema, rows.write
@@ -129,9 +126,12 @@ class MergedTable(VersionedTable):
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Add the updates of one micro-batch."""
-        number = self._next_number()
-        self._publish(self._write(self._fold(rows), number, number, f"batch{batch_id}"))
-        self._fold_recent(number)
+        earlier = self._live_parts()
+        number = _next_number(earlier)
+        added = self._write(self._fold(rows), number, number, f"batch{batch_id}")
+        self._publish(added)
+        recent = [part for part in earlier if part.first > number - _writes_to_fold(number)]
+        self._fold_parts([*recent, added])
 
     def ends_with(self, batch_id: int) -> bool:
         """Whether this micro-batch was the last to be merged."""
@@ -141,13 +141,19 @@ class MergedTable(VersionedTable):
         """Fold everything into one folder, which can be read without a shuffle."""
         self._fold_parts(self._live_parts())
 
-    def _fold_recent(self, number: int) -> None:
-        span = 1
-        while number and number % (span * _FAN_IN) == 0:
-            span *= _FAN_IN
-        self._fold_parts([part for part in self._live_parts() if part.first > number - span])
-
     def _fold_parts(self, parts: list[_Part]) -> None:
         if len(parts) > 1:
             folded = self._fold(self._load(parts))
             self._publish(self._write(folded, parts[0].first, parts[-1].last, parts[-1].label))
+
+
+def _next_number(live: list[_Part]) -> int:
+    return live[-1].last + 1 if live else 0
+
+
+def _writes_to_fold(number: int) -> int:
+    """The highest power of the fan-in that divides a write's number."""
+    span = 1
+    while number and number % (span * _FAN_IN) == 0:
+        span *= _FAN_IN
+    return span

@@ -67,6 +67,11 @@ def test_a_crash_or_a_lost_checkpoint_changes_nothing(spark, odd_folder, store,
         assert_equals_sql(result, expected_sql(plan.__name__), odd_folder)
 
 
+def test_a_checkpoint_cannot_be_resumed_into_a_new_store(spark, odd_folder, run):
+    with pytest.raises(ValueError, match="name the store"):
+        streams.replicate_stream(spark, odd_folder, run=run)
+
+
 def test_views_can_be_read_before_any_file_has_arrived(spark, source, store, run):
     for view in (views.LatestEvents, monitors.FeedHealth):
         own = Run(f"{run.checkpoint}/{view.__name__}")
