@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from postbag.operators.slices import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
+from postbag.operators.slices import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, Slices
 from postbag.session import overridden, start_session
 from tests import odd_tables
 
@@ -36,6 +37,21 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def evenly_sliced(as_if_large, monkeypatch):
+    """Fail as soon as a sliced window or join leaves a quarter of its table in one piece."""
+    tag = Slices._tag
+
+    def checked_tag(slices, rows):
+        tagged = tag(slices, rows)
+        if slices.row_count >= 100:
+            pieces = tagged.groupBy(*slices._keys, "_slice").count()
+            assert (pieces.agg(F.max("count")).first()[0] or 0) < slices.row_count / 4
+        return tagged
+
+    monkeypatch.setattr(Slices, "_tag", checked_tag)
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
     """The standard tables, with about ten thousand events."""

@@ -10,7 +10,7 @@ from postbag.operators.graphs import follow_parents, linked_groups
 from postbag.sources.scratch import Scratch
 from tests.support import bag, frame
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+pytestmark = pytest.mark.usefixtures("evenly_sliced")
 
 
 def walk(parents, node):
@@ -67,3 +67,8 @@ def test_members_are_grouped_by_shared_links_within_their_scope(spark):
     assert sorted((scope, sorted(members)) for (scope, _), members in found.items()) == sorted(
         (scope, sorted(group)) for scope, pairs in scopes.items() for group in merged_groups(pairs)
     )
+
+
+def test_one_link_that_all_members_share_stays_spread_out(spark):
+    star = spark.range(500).selectExpr("id AS member", "0 AS link")
+    assert list(bag(linked_groups(star), "group").values()) == [500]
