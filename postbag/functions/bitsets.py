@@ -12,7 +12,7 @@ WORD_BITS = 64
 
 def word(value: Column) -> Column:
     """The number of the mask that holds the value."""
-    return F.shiftright(value, 6).alias("word")
+    return F.shiftright(value, 6)
 
 
 def bit(value: Column) -> Column:

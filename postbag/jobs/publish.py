@@ -38,7 +38,7 @@ def publish_outboxes(
     if delivered is not None:
         delivered = delivered.where(F.col("producer").isin(*outboxes))
     publication = publish_rows(rows, opt_in, ledger_path, quarantine_path, delivered)
-    stored = envelope_ledger(rows.sparkSession, ledger_path).near(rows)
+    stored = envelope_ledger(rows.sparkSession, ledger_path).read()
     return stored.where(F.col("publication") == publication).drop("publication")
 
 

@@ -57,7 +57,7 @@ def _ids_around_gaps(feed: DataFrame, ledger: DataFrame) -> DataFrame:
         ledger.select(*EVENT_KEY, F.lit(0))
     )
     masks = materialize(
-        mentions.groupBy(bitsets.word(event_id), "producer").agg(
+        mentions.groupBy(bitsets.word(event_id).alias("word"), "producer").agg(
             F.bit_or(seen).alias("seen"), F.bit_or(bitsets.bit(event_id)).alias("known")
         )
     )

@@ -16,14 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postbag.functions.evaluation import once
-from postbag.session import shuffle_width
+from postbag.session import fits_broadcast, shuffle_width
 from postbag.sources.scratch import materialize
 
 MIN_SLICE_ROWS = "spark.postbag.minSliceRows"
-MAX_BROADCAST_BYTES = "spark.postbag.maxBroadcastBytes"
 
 _DEFAULT_MIN_SLICE_ROWS = 20_000
-_DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 _SLICE = "_slice"
@@ -197,9 +195,7 @@ def lookup(
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Like `sliced_join`, but measure the table first, and broadcast it if it is small."""
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
-    row_bytes = 8 * len(per_key.columns) + F.octet_length(F.struct("*").cast("string"))
-    if (per_key.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit):
+    if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
     return sliced_join(rows, per_key, keys, spread_by, how, like)
 

@@ -4,6 +4,11 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = "spark.postbag.maxBroadcastBytes"
+
+_DEFAULT_MAX_BROADCAST_BYTES = 16 * 2**20
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,6 +38,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows are small enough to send to every executor."""
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
+    row_bytes = 8 * len(rows.columns) + F.octet_length(F.struct("*").cast("string"))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postbag.functions import bitsets
 from postbag.functions.integers import quotient
+from postbag.session import fits_broadcast
 from postbag.sources import files
 from postbag.sources.tables import no_rows
 
@@ -16,6 +19,7 @@ ID_BLOCK = 1_000_000
 LSN_BLOCK = 100_000_000
 
 _FILES_PER_BLOCK = 16
+_FEW_BLOCKS = 8
 _MAX_NAMED_BLOCKS = 10_000
 
 
@@ -51,17 +55,19 @@ class Ledger:
         return self._load([self._path] if files.exists(self._spark, self._path) else [])
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the id ranges of these rows, which include every possible match."""
+        """The stored rows with ids close to these rows' ids, including every possible match."""
         if not files.exists(self._spark, self._path):
             return self._load([])
-        touched = rows.select(quotient(self._keys[0], self._block)).distinct()
-        blocks = touched.take(_MAX_NAMED_BLOCKS + 1)
-        if len(blocks) > _MAX_NAMED_BLOCKS:
-            return self.read()
-        # Asking for each folder by name spares a listing of all the others.
-        above = f"{self._path}/{'*/' * len(self._folders)}"
-        found = (files.matching(self._spark, f"{above}id_block={block}") for (block,) in blocks)
-        return self._load(list(chain.from_iterable(found)))
+        id_column = F.col(self._keys[0])
+        touched = rows.select(quotient(id_column, self._block)).distinct()
+        blocks = [block for (block,) in touched.take(_MAX_NAMED_BLOCKS + 1)]
+        stored = self._in_blocks(blocks) if len(blocks) <= _MAX_NAMED_BLOCKS else self.read()
+        # Each late row brings a whole block along. Thin these out before they reach a shuffle.
+        words = rows.select(bitsets.word(id_column).alias("_word")).distinct()
+        if len(blocks) > _FEW_BLOCKS and fits_broadcast(words):
+            close = bitsets.word(id_column) == F.col("_word")
+            return stored.join(F.broadcast(words), close, "left_semi")
+        return stored
 
     def append_new(self, rows: DataFrame, source: DataFrame | None = None) -> None:
         """Append the rows whose key is not stored yet. They must not repeat a key themselves.
@@ -73,6 +79,12 @@ class Ledger:
         new = rows.join(stored.select(*self._keys), self._keys, "left_anti")
         append(block_writer(new, self._keys[0], self._block, self._folders), self._path)
 
+    def _in_blocks(self, blocks: list[int]) -> DataFrame:
+        # Asking for each folder by name spares a listing of all the others.
+        above = f"{self._path}/{'*/' * len(self._folders)}"
+        found = (files.matching(self._spark, f"{above}id_block={block}") for block in blocks)
+        return self._load(list(chain.from_iterable(found)))
+
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self._spark, self._schema)

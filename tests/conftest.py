@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from postbag.operators.slices import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, Slices
-from postbag.session import overridden, start_session
+from postbag.operators.slices import MIN_SLICE_ROWS, Slices
+from postbag.session import MAX_BROADCAST_BYTES, overridden, start_session
 from tests import odd_tables
 
 

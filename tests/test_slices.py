@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postbag.operators import slices
 from postbag.operators.picks import first_per_key
-from postbag.session import overridden
+from postbag.session import MAX_BROADCAST_BYTES, overridden
 from tests.support import bag, values
 
 ROWS = 3000
@@ -86,7 +86,7 @@ def test_a_sliced_join_equals_a_plain_one(spark, rows, how):
 @pytest.mark.parametrize("width, broadcast", [(1, True), (5000, False)])
 def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(spark, rows, capsys, width, broadcast):
     per_key = spark.range(5).select(F.col("id").alias("key"), F.lit("x" * width).alias("extra"))
-    with overridden(spark, {slices.MAX_BROADCAST_BYTES: "1000"}):
+    with overridden(spark, {MAX_BROADCAST_BYTES: "1000"}):
         slices.lookup(rows, per_key, ["key"], "position").explain()
     assert ("SortMergeJoin" not in capsys.readouterr().out) == broadcast
 

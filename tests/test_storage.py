@@ -44,7 +44,17 @@ def test_a_batch_is_checked_against_only_its_own_id_ranges(spark, ledger):
     assert {local(file).parent.name for file in nearby.inputFiles()} == {"id_block=0", "id_block=4"}
 
 
-def test_a_batch_over_very_many_ranges_is_checked_against_the_whole_ledger(spark, ledger):
+def test_scattered_late_rows_bring_along_only_their_neighbours(spark, tmp_path):
+    ledger = Ledger(spark, f"{tmp_path}/ledger", "id bigint", ["id"], block=1000)
+    ledger.append_new(spark.range(-10_000, 10_000, 2))
+    late = spark.range(-9_500, 10_000, 1001)
+    assert ledger.near(late).count() == 20 * 32
+    ledger.append_new(late)
+    assert values(ledger.read(), "id") == sorted({*range(-10_000, 10_000, 2), *values(late, "id")})
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_batch_over_very_many_ranges_is_checked_against_the_whole_ledger(spark, ledger):
     ledger.append_new(frame(spark, NOTES, [(-50,), (150_000,)]))
     assert values(ledger.near(spark.range(200_000)), "id") == [-50, 150_000]
 
