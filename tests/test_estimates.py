@@ -90,6 +90,15 @@ def test_lag_quantiles_are_within_half_a_percent_in_rank(spark, folder):
             assert lags[lowest - 1] <= estimate <= lags[highest - 1]
 
 
+def test_every_hot_entity_is_reported_and_no_light_one(spark, folder):
+    loads = dict(exact(folder, "SELECT (producer, entity_id), count(*) FROM event_feed GROUP BY 1"))
+    total, reported = sum(loads.values()), feed.hot_entities(spark, folder).collect()
+    estimates = {(row.producer, row.entity_id): row.estimated_rows for row in reported}
+    assert {entity for entity, rows in loads.items() if rows >= total / 500} <= set(estimates)
+    for entity, estimate in estimates.items():
+        assert abs(estimate - loads[entity]) <= total / 1000 <= loads[entity]
+
+
 @pytest.mark.parametrize("partitions", [1, 40])
 def test_hot_entities_stand_out_among_far_more_than_the_sketch_holds(spark, partitions):
     total, n = 300_000, F.col("id")
