@@ -31,3 +31,19 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if the path is taken."""
     system, location = locate(spark, path)
     system.create(location, False).close()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def write(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if the path is taken."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +23,13 @@ class Scratch:
         self._system.mkdirs(self._own_folder)
         self._system.deleteOnExit(self._own_folder)
 
+    def new_path(self) -> str:
+        """An unused location inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back. This cuts their lineage and outlives any executor."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -50,6 +55,10 @@ def new_folder(spark: SparkSession) -> str:
     if not shared:
         if not runs_in_one_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="postbag-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/postbag-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="postbag-")
