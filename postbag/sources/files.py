@@ -47,3 +47,10 @@ def write(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if need be, and give its full address."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
