@@ -9,8 +9,8 @@ import codecs
 import json
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cached_property, lru_cache
-from itertools import accumulate, repeat
+from functools import cache, cached_property, lru_cache
+from itertools import accumulate, groupby, repeat
 from pathlib import Path
 
 import numpy as np
@@ -18,16 +18,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, pre_tokenizers
 
 from postbag.llm.tasks import BATCH_BYTES, map_texts, offsets_of, runs, ship_library
 
 # The standard split of byte-level BPE. No merge crosses from one of these words to the next.
-_WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
 # A word is settled once this many characters follow it: "'" may still become "'ll".
 _SPLIT_LOOKAHEAD = 2
 
+_ALPHANUMERIC = r"[\p{L}\p{N}]+"
+_ASSIGNED_PLANES = 4
+
 _WINDOW = 8192
 _REMEMBERED_WORDS = 2**19
 _LONGEST_REMEMBERED = 64
@@ -51,6 +53,7 @@ class Vocabulary:
         self._byte_ids = [tokens[bytes([byte])] for byte in range(256)]
         self._ranks = {(tokens[a], tokens[b]): rank for rank, (a, b) in enumerate(merges)}
         self._merged = [tokens[a + b] for a, b in merges]
+        self.word_pattern = _word_pattern()
         longest_first = sorted(specials, key=len, reverse=True)
         self.special_pattern = regex.compile(
             f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
@@ -177,16 +180,16 @@ class Encoder:
         vocabulary, ids = self._vocabulary, array("i")
         *closed, rest = vocabulary.special_pattern.split(self.pending + piece)
         for text, special in zip(closed[::2], closed[1::2]):
-            self._emit(_WORDS.findall(text), ids)
+            self._emit(vocabulary.word_pattern.findall(text), ids)
             ids.append(vocabulary.specials[special])
         if last:
-            self._emit(_WORDS.findall(rest), ids)
+            self._emit(vocabulary.word_pattern.findall(rest), ids)
             self.pending = ""
             return ids
 
         # The end may be the start of a special string, and the words before it may still grow.
         known = settled = max(len(rest) - self._held_back, 0)
-        words, open_word = _WORDS.findall(rest[:known]), ""
+        words, open_word = vocabulary.word_pattern.findall(rest[:known]), ""
         while words and known - settled < _SPLIT_LOOKAHEAD:
             open_word = words.pop()
             settled -= len(open_word)
@@ -288,6 +291,22 @@ def _windows(whole: Sequence) -> Iterator[tuple[Sequence, bool]]:
         yield whole[start : start + _WINDOW], start + _WINDOW >= len(whole)
 
 
+@cache
+def _word_pattern() -> regex.Pattern:
+    """The split, in the version of Unicode that the tokenizers library knows.
+
+    To that library a newer letter or number is punctuation, and its ids must be matched.
+    """
+    every = "".join(map(chr, range(_ASSIGNED_PLANES * 2**16)))
+    alphanumeric = "".join(regex.findall(_ALPHANUMERIC, every))
+    unknown = pre_tokenizers.Split(Regex(_ALPHANUMERIC), "removed").pre_tokenize_str(alphanumeric)
+    points = [0, *(ord(character) for run, _ in unknown for character in run)]
+    spans = (list(run) for _, run in groupby(enumerate(points), lambda pair: pair[1] - pair[0]))
+    newer = "".join(f"{chr(span[0][1])}-{chr(span[-1][1])}" for span in spans)
+    letter, number = rf"[a-zA-Z[\p{{L}}--[{newer}]]]", rf"[0-9[\p{{N}}--[{newer}]]]"
+    return regex.compile(_WORDS.format(letter=letter, number=number), regex.VERSION1)
+
+
 def _is_plain_byte_level(layout: dict) -> bool:
     model, split = layout["model"], layout["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
