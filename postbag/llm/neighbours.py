@@ -53,7 +53,7 @@ def build_index(
     def build(shard: pa.Table) -> pa.Table:
         distinct, nodes = np.unique(_matrix(shard["vector"]), axis=0, return_inverse=True)
         owners, ids = np.unique([nodes, shard["vec_id"].to_numpy()], axis=1)
-        graph = Graph.build(_on_sphere(distinct), degree, beam, relaxation)
+        graph = Graph.build(_scaled(distinct), degree, beam, relaxation)
         numbers = np.arange(len(distinct), dtype=np.int32)
         return pa.table(
             {
@@ -72,7 +72,7 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 20_000
+    index: DataFrame, queries: DataFrame, k: int, beam: int = 192, block_rows: int = 20_000
 ) -> DataFrame:
     """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -84,8 +84,8 @@ def search_index(
 
     def walk(nodes: pa.Table, vectors: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
         entries = np.flatnonzero(nodes["is_entry"])
-        graph = Graph(_on_sphere(vectors), _matrix(nodes["edges"]), entries)
-        return lambda asked: graph.search(_directions(asked), max(beam, 2 * (k + 1)))
+        graph = Graph(_scaled(vectors), _matrix(nodes["edges"]), entries)
+        return lambda asked: graph.search(_scaled(asked, axis=1), max(beam, 2 * (k + 1)))
 
     return _search(index, queries, k, block_rows, walk)
 
@@ -164,18 +164,9 @@ def _dealt(groups: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Give all vectors length 1 by one more coordinate, so that nearest means highest product."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1, keepdims=True)
-    padded = np.hstack([scaled, np.sqrt(squares.max() - squares)])
-    return (padded / np.sqrt(squares.max())).astype(np.float32)
-
-
-def _directions(queries: np.ndarray) -> np.ndarray:
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
-    return np.pad(scaled, [(0, 0), (0, 1)]).astype(np.float32)
+def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """The vectors in single precision, scaled together or each alone so that none overflows."""
+    return (vectors / np.abs(vectors).max(axis, keepdims=True)).astype(np.float32)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

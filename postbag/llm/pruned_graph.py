@@ -1,7 +1,8 @@
 """One shard's directed neighbour graph, built by robust pruning (Subramanya et al., 2019).
 
-All points have length 1, so one minus their dot product is half their squared distance. Many points
-are searched or pruned at once, as the rows of arrays in which -1 stands for no node.
+Searches look for the highest inner product. That is no distance, so pruning judges the diversity of
+edges by the distances between the points' directions. For points of equal length the two agree.
+Many points are searched or pruned at once, as the rows of arrays in which -1 stands for no node.
 """
 
 from dataclasses import dataclass
@@ -53,29 +54,30 @@ class Graph:
         every = np.arange(len(queries))
         state = np.full((len(queries), len(self.points) + 1), _NEW, np.int8)
         state[:, -1] = _EXPANDED
+        state[:, self.entries] = _SEEN
         nodes = np.full((len(queries), beam), -1, np.int32)
-        distances = np.full(nodes.shape, np.inf, np.float32)
-        rows, found, trail = every, np.tile(self.entries, (len(queries), 1)), []
+        products = np.full(nodes.shape, -np.inf, np.float32)
+        found, scores = np.tile(self.entries, (len(queries), 1)), queries @ self.points[self.entries].T
+        rows, trail = every, []
         while len(rows):
-            fresh = state[rows[:, None], found] == _NEW
-            askers, newcomers = rows[fresh.nonzero()[0]], found[fresh]
-            state[askers, newcomers] = _SEEN
-            gaps = np.full(found.shape, np.inf, np.float32)
-            gaps[fresh] = 1 - np.einsum("nd,nd->n", queries[askers], self.points[newcomers])
-
-            pool = np.hstack([nodes[rows], np.where(fresh, found, -1)])
-            gaps = np.hstack([distances[rows], gaps])
-            best = every[: len(rows), None], np.argpartition(gaps, beam - 1, axis=1)[:, :beam]
-            nodes[rows], distances[rows] = pool, gaps = pool[best], gaps[best]
-
-            gaps[state[rows[:, None], pool] == _EXPANDED] = np.inf
-            nearest = every[: len(rows)], gaps.argmin(axis=1)
-            is_open = np.isfinite(gaps[nearest])
-            rows, expanded = rows[is_open], pool[nearest][is_open]
+            found, scores = np.hstack([nodes[rows], found]), np.hstack([products[rows], scores])
+            best = every[: len(rows), None], np.argpartition(-scores, beam - 1, axis=1)[:, :beam]
+            nodes[rows], products[rows] = found, scores = found[best], scores[best]
+
+            scores[state[rows[:, None], found] == _EXPANDED] = -np.inf
+            nearest = every[: len(rows)], scores.argmax(axis=1)
+            is_open = np.isfinite(scores[nearest])
+            rows, expanded = rows[is_open], found[nearest][is_open]
             state[rows, expanded] = _EXPANDED
             trail.append(np.full(len(queries), -1, np.int32))
             trail[-1][rows] = expanded
+
             found = self.edges[expanded]
+            fresh = state[rows[:, None], found] == _NEW
+            askers, newcomers = rows[fresh.nonzero()[0]], found[fresh]
+            state[askers, newcomers] = _SEEN
+            found[~fresh], scores = -1, np.full(found.shape, -np.inf, np.float32)
+            scores[fresh] = np.einsum("nd,nd->n", queries[askers], self.points[newcomers])
         return nodes, np.stack(trail, axis=1)
 
 
@@ -98,11 +100,13 @@ def robust_prune(
 def _prune(
     points: np.ndarray, sources: np.ndarray, candidates: np.ndarray, degree: int, relaxation: float
 ) -> np.ndarray:
-    reach = 1 - np.einsum("scd,sd->sc", points[candidates], points[sources])
-    order = np.argsort(np.where(candidates < 0, np.inf, reach), axis=1)
-    order = order[:, : (candidates >= 0).sum(axis=1).max()]
-    candidates, reach = (np.take_along_axis(a, order, axis=1) for a in (candidates, reach))
-    vectors = points[candidates]
+    origins = _directions(points[sources])
+    products = np.einsum("scd,sd->sc", points[candidates], origins)
+    order = np.argsort(np.where(candidates < 0, np.inf, -products), axis=1)
+    candidates = np.take_along_axis(candidates, order[:, : (candidates >= 0).sum(axis=1).max()], 1)
+    # Between unit vectors, one minus the dot product is half the squared distance.
+    vectors = _directions(points[candidates])
+    reach = 1 - np.einsum("scd,sd->sc", vectors, origins)
     between = 1 - vectors @ vectors.transpose(0, 2, 1)
 
     chosen, room = np.zeros(candidates.shape, bool), np.full(len(sources), degree)
@@ -152,3 +156,8 @@ def _entries_reaching_all(edges: np.ndarray, entries: np.ndarray) -> np.ndarray:
 def _packed(nodes: np.ndarray) -> np.ndarray:
     """Each row with its nodes first."""
     return np.sort(nodes, axis=1)[:, ::-1]
+
+
+def _directions(points: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(np.einsum("...d,...d->...", points, points))
+    return points / np.where(lengths > 0, lengths, 1)[..., None]
