@@ -21,8 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postbag.llm.tasks import BATCH_BYTES, arrow_location, ship_library
 from postbag.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, Record, record_at
+from postbag.session import shuffle_width
 from postbag.sources.scratch import Scratch
 
+_TASKS_PER_CORE = 4
+
 _CANDIDATES = """
     file string, size bigint, start bigint,
     offsets array<bigint>, successors array<bigint>, exits array<bigint>
@@ -62,7 +65,7 @@ def read_warc(
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
     archives = scratch.keep(listing.where("length > 0").selectExpr("path as file", "length as size"))
     splits = archives.selectExpr("*", f"explode(sequence(0, size - 1, {split_bytes}L)) as start")
-    tasks = max(splits.count(), 1)
+    tasks = min(max(splits.count(), 1), _TASKS_PER_CORE * shuffle_width(spark))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
