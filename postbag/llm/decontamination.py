@@ -148,7 +148,7 @@ def _gram_frequencies(docs: DataFrame, parts: DataFrame, seed_words: int) -> Dat
 
 
 def _with_seeds(parts: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Add the places of each part's rarest grams as `seeds`, and how many of them a copy `keeps`."""
+    """Add each part's rarest grams with their places as `seeds`, and how many a copy `keeps`."""
     rarest_first = Window.partitionBy("part").orderBy(F.asc_nulls_first("times"), "place")
     seeds = (
         parts.select("part", "may_break", F.posexplode("grams").alias("place", "gram"))
@@ -159,7 +159,8 @@ def _with_seeds(parts: DataFrame, frequencies: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("gram", "place")).alias("seeds"))
     )
     keeps = F.greatest(F.size("seeds") - F.col("may_break"), F.lit(1)).alias("keeps")
-    return parts.join(F.broadcast(seeds), "part").select("item_id", "words", "needs", "seeds", keeps)
+    seeded = parts.join(F.broadcast(seeds), "part")
+    return seeded.select("item_id", "words", "needs", "seeds", keeps)
 
 
 class _SeedIndex:

@@ -40,8 +40,8 @@ def build_index(
 ) -> DataFrame:
     """Index every `vec_id` and `embedding`, in shards of about `shard_rows` at most.
 
-    A node has at most `degree` edges, and lists all ids of its shard that have its vector. Rows take
-    no part if the id or the vector is null, or the vector is zero or has a null or non-finite
+    A node has at most `degree` edges, and lists all ids of its shard that have its vector. Rows
+    take no part if the id or the vector is null, or the vector is zero or has a null or non-finite
     component. Vectors of different lengths get separate graphs. Repeated rows count once, other
     columns are not read, and no rows give an empty index.
     """
@@ -125,7 +125,8 @@ def _search(
         return pa.Table.from_batches(found, _ANSWERS)
 
     nodes = per_task(index.withColumn("length", F.size("vector")), "block", blocks)
-    asked = per_task(_usable(queries).distinct().withColumn("block", _dealt(blocks)), "shard", shards)
+    in_blocks = _usable(queries).distinct().withColumn("block", _dealt(blocks))
+    asked = per_task(in_blocks, "shard", shards)
     answers = nodes.cogroup(asked).applyInArrow(answer, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "score")

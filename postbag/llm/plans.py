@@ -65,7 +65,7 @@ FROM payloads
 
 
 def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
-    """Place each document in a shard of equally many rows, clustered by language, source and size."""
+    """Cut the documents into shards of equally many rows, by language, source and size."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     measured = load(spark, folder, "documents").select(
         "doc_id",
@@ -94,7 +94,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Archive the pages as WARC files in a new folder, and report each record as it is read back."""
+    """Archive the pages as WARC files in a new folder, and report each record as read back."""
     store = store or Scratch(spark).new_path()
     write_warc(load(spark, folder, "pages"), store)
     return read_warc(spark, store, payloads=False).select(
@@ -176,9 +176,10 @@ def byte_vocabulary(tokenizers: str | None = None) -> bpe.Vocabulary:
 
 def encoding_digests() -> list[Column]:
     """The number of `token_ids`, and checksums by which two encodings can be compared."""
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return [
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 

@@ -16,7 +16,7 @@ _NEW, _SEEN, _EXPANDED = 0, 1, 2
 
 @dataclass(frozen=True)
 class Graph:
-    """The `points`, the targets of each one's `edges`, and the `entries` at which searches start."""
+    """The `points`, the targets of each one's `edges`, and the `entries` where searches start."""
 
     points: np.ndarray
     edges: np.ndarray
@@ -57,7 +57,8 @@ class Graph:
         state[:, self.entries] = _SEEN
         nodes = np.full((len(queries), beam), -1, np.int32)
         products = np.full(nodes.shape, -np.inf, np.float32)
-        found, scores = np.tile(self.entries, (len(queries), 1)), queries @ self.points[self.entries].T
+        found = np.tile(self.entries, (len(queries), 1))
+        scores = queries @ self.points[self.entries].T
         rows, trail = every, []
         while len(rows):
             found, scores = np.hstack([nodes[rows], found]), np.hstack([products[rows], scores])

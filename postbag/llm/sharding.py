@@ -112,10 +112,12 @@ def _quantise(points: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
     row_count = max(totals["before"] // len(axes), 1)
     level = F.floor((F.col("before") % row_count + F.col("rows") / 2) / row_count * 2**bits)
     lowest = ranked.groupBy(level.alias("level")).agg(*(F.min(axis).alias(axis) for axis in axes))
-    steps = {a: F.when(F.col(a).isNotNull(), F.struct("level", F.col(a).alias("low"))) for a in axes}
-    cuts = materialize(
-        lowest.agg(*(F.sort_array(F.collect_list(step)).alias(a) for a, step in steps.items()))
-    )
+
+    def steps(axis: str) -> Column:
+        step = F.when(F.isnotnull(axis), F.struct("level", F.col(axis).alias("low")))
+        return F.sort_array(F.collect_list(step)).alias(axis)
+
+    cuts = materialize(lowest.agg(*map(steps, axes)))
     for axis in axes:
         with_steps = points.withColumn("steps", cuts.select(axis).scalar())
         points = with_steps.withColumn(axis, _level(F.col(axis), F.col("steps"), bits))

@@ -43,7 +43,7 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def arrow_location(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path by which a task reaches a location as Hadoop spells it, unescaped."""
+    """The file system and path by which a task reaches a location that Hadoop has spelled out."""
     scheme, authority, path = re.fullmatch(r"([^:/]+):(?://([^/]*))?(.*)", uri).groups("")
     return FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")
 

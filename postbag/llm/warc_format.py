@@ -17,6 +17,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"([!-9;-~]+):(.*)\r\n", re.DOTALL)
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _HTTP_LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]{1,18})\b", re.IGNORECASE | re.MULTILINE)
+_HTML_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _READ_BYTES = 2**14
 
 
@@ -46,19 +47,20 @@ def payload_digest(payload: bytes) -> str:
 
 def html_record(fields: Mapping[str, object], html: bytes, with_payload: bool) -> bytes:
     """A record of an HTTP response, or only of its head. Fields that are None are left out."""
-    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}"
-    block = head.encode() + _BLANK_LINE + (html if with_payload else b"")
+    block = _HTML_HEAD % len(html) + _BLANK_LINE + (html if with_payload else b"")
     described = {
         **fields,
         "WARC-Payload-Digest": f"sha1:{payload_digest(html)}",
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": len(block),
     }
-    lines = "\r\n".join(f"{name}: {value}" for name, value in described.items() if value is not None)
-    return b"".join([_VERSIONS[-1], lines.encode(), _BLANK_LINE, block, _BLANK_LINE])
+    lines = (f"{name}: {value}" for name, value in described.items() if value is not None)
+    return b"".join([_VERSIONS[-1], "\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def record_at(stream: BinaryIO, offset: int, size: int, gzipped: bool, block: bool) -> Record | None:
+def record_at(
+    stream: BinaryIO, offset: int, size: int, gzipped: bool, block: bool
+) -> Record | None:
     """The well-formed record at an offset of a file of `size` bytes, if there is one.
 
     Its block is left empty unless `block` is set.

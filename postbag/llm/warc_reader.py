@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from postbag.functions.integers import floor_to
 from postbag.llm.tasks import BATCH_BYTES, arrow_location, ship_library
 from postbag.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, Record, record_at
 from postbag.session import shuffle_width
@@ -63,7 +64,7 @@ def read_warc(
     ship_library(spark)
     scratch = Scratch(spark)
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
-    archives = scratch.keep(listing.where("length > 0").selectExpr("path as file", "length as size"))
+    archives = scratch.keep(listing.selectExpr("path as file", "length as size").where("size > 0"))
     splits = archives.selectExpr("*", f"explode(sequence(0, size - 1, {split_bytes}L)) as start")
     tasks = min(max(splits.count(), 1), _TASKS_PER_CORE * shuffle_width(spark))
 
@@ -80,7 +81,8 @@ def read_warc(
     entries = _reachable_entries(candidates, scratch)
     if strict:
         _require_whole_chains(archives, entries)
-    entered = entries.selectExpr("file", "offset as entry", f"offset - offset % {split_bytes}L start")
+    split_start = floor_to(F.col("offset"), split_bytes).alias("start")
+    entered = entries.select("file", split_start, F.col("offset").alias("entry"))
     verified = candidates.join(entered, ["file", "start"]).drop("start", "exits")
     return verified.repartition(tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
 
@@ -88,7 +90,8 @@ def read_warc(
 def _reachable_entries(candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """The `offset` at which the true chain enters each split that it touches, and its `exit`."""
     key = ["file", "offset"]
-    each = candidates.selectExpr("file", "size", "inline(arrays_zip(offsets, exits)) as (offset, exit)")
+    pairs = F.inline(F.arrays_zip("offsets", "exits")).alias("offset", "exit")
+    each = candidates.select("file", "size", pairs)
     targets = candidates.selectExpr("file", "explode(array_union(exits, array(0L))) as offset")
     onward = F.when(F.col("exit") < F.col("size"), F.col("exit"))
     entries = scratch.keep(
@@ -151,7 +154,7 @@ def _read_split(
 
 
 def _doublings(offsets: np.ndarray, successors: np.ndarray) -> Iterator[np.ndarray]:
-    """The candidate 1, 2, 4, ... steps after each one, until all have come to their chain's last."""
+    """The candidate 1, 2, 4, ... steps after each one, until all are at their chain's end."""
     following = np.searchsorted(offsets, successors)
     goes_on = offsets.take(following, mode="clip") == successors
     pointers = np.where(goes_on, following, np.arange(len(offsets)))

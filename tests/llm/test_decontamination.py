@@ -54,13 +54,16 @@ def test_alignment_equals_the_plain_recurrence():
         assert plain_score(item, passage[: end - 1]) < score
 
 
-@pytest.mark.parametrize("options", [{}, {"block_parts": 5}, {"min_similarity": 0.7, "seed_words": 3}])
+@pytest.mark.parametrize(
+    "options", [{}, {"block_parts": 5}, {"min_similarity": 0.7, "seed_words": 3}]
+)
 def test_seeds_lose_no_copy_that_full_alignment_finds(spark, options):
     rng = random.Random(2)
     items = [prose(n, length) for n, length in enumerate([4, 7, 12, 16, 20, 33, 48, 64, 64])]
     texts = [
-        f"{prose(n, rng.randrange(150))} {edited(rng.choice(items), n % 6 / 10, rng)} {prose(-n, 9)}"
+        f"{prose(n, rng.randrange(150))} {edited(rng.choice(items), rate, rng)} {prose(-n, 9)}"
         for n in range(100, 400)
+        for rate in [n % 6 / 10]
     ]
     expected = Counter(
         (number, item_id, score)
@@ -83,7 +86,8 @@ def test_the_span_is_the_copy_whatever_its_case_and_punctuation(spark):
     assert sorted(found) == [0, 1]
     for number, row in found.items():
         start = texts[number].index(copy)
-        assert (row["similarity"], row["span_start"], row["span_end"]) == (1, start, start + len(copy))
+        assert row["similarity"] == 1
+        assert (row["span_start"], row["span_end"]) == (start, start + len(copy))
 
 
 def test_an_excerpt_of_a_long_item_is_found_however_often_it_is_copied(spark):
@@ -120,9 +124,10 @@ def test_empty_tables(spark):
 
 def test_the_plan_finds_exactly_the_documents_that_quote_an_item(spark, sample_folder):
     def spaced(table):
-        return {n: f" {' '.join(words_of(t))} " for n, t in stored_texts(sample_folder, table).items()}
+        texts = stored_texts(sample_folder, table)
+        return [(number, f" {' '.join(words_of(text))} ") for number, text in texts.items()]
 
-    items = spaced("benchmark").items()
-    quotes = [(n, i) for n, text in spaced("documents").items() for i, item in items if item in text]
+    items = spaced("benchmark")
+    quotes = [(n, i) for n, text in spaced("documents") for i, item in items if item in text]
     assert quotes
     assert bag(plans.benchmark_leaks(spark, sample_folder), "doc_id", "item_id") == Counter(quotes)

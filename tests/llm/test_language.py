@@ -73,7 +73,8 @@ def test_the_filter_keeps_whole_rows_of_known_languages(spark, model):
 def test_an_empty_model_names_no_language_and_rejects_no_letters(spark):
     docs = documents(spark, ["words", "1"])
     nothing = language.learn_languages(docs)
-    assert bag(language.identify_languages(docs, nothing)) == Counter([(0, "und", 0), (1, "und", 0)])
+    guesses = language.identify_languages(docs, nothing)
+    assert bag(guesses) == Counter([(0, "und", 0), (1, "und", 0)])
     assert values(language.keep_known_languages(docs, nothing), "doc_id") == [0]
 
 

@@ -22,7 +22,7 @@ from tests.support import bag, frame
 
 
 def decisions(text, depth):
-    """Each bit of the text and its end, with the byte's earlier bits and the context, nearest first."""
+    """Each bit of a text and its end, after its byte's earlier bits and its context, reversed."""
     padded = b"\xff" * depth + (text or "").encode().lower() + b"\xff"
     for place in range(depth, len(padded)):
         bits = f"{padded[place]:08b}"

@@ -25,7 +25,8 @@ def assert_gapless(placed):
 def skewed_rows(count):
     rng = random.Random(1)
     sources = ["hot"] * 5 + [None, "", "a", "b", "é"]
-    return [(n, rng.choice(sources), rng.choice([None, 1, rng.randrange(999)])) for n in range(count)]
+    sizes = (rng.choice([None, 1, rng.randrange(999)]) for _ in range(count))
+    return [(number, rng.choice(sources), size) for number, size in enumerate(sizes)]
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 4), (3, 3), (4, 2)])
@@ -87,7 +88,7 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
 
 def test_the_plan_places_every_document_without_python(spark, sample_folder, capsys):
     placed = plans.shard_documents(spark, sample_folder)
-    sizes = [(number, len(text.encode()) + 1) for number, text in stored_texts(sample_folder).items()]
+    sizes = [(n, len(text.encode()) + 1) for n, text in stored_texts(sample_folder).items()]
     assert bag(placed, "doc_id", "size") == Counter(sizes)
     assert assert_gapless(placed) == dict.fromkeys(range(8), len(sizes) // 8)
     placed.explain()

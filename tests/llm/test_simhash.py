@@ -88,11 +88,12 @@ def test_components_of_long_chains_and_large_stars(spark):
 
 def test_one_document_of_each_group_stays(spark):
     first, other = prose(1, 50), prose(2, 50)
-    rows = [(5, first.upper()), (3, first), (3, first), (9, other), (None, other), (1, None), (2, "")]
+    staying = [(3, first), (9, other), (None, other), (1, None)]
+    rows = [(5, first.upper()), (3, first), *staying, (2, "")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter([(3, first), (9, other), (None, other), (1, None)])
+    assert bag(kept, "doc_id", "text") == Counter(staying)
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):

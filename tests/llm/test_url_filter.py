@@ -56,7 +56,9 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, request, large):
 
     subjects = [f"{chain('.-', 3)}net/{chain([*'/?=+(', ''], 4)}" for _ in range(300)]
     anchors, joints = ["", "", "|", "||"], [*"./*^=+(", ""]
-    patterns = [rng.choice(anchors) + chain(joints, 3) + rng.choice(anchors[:3]) for _ in range(150)]
+    patterns = [
+        rng.choice(anchors) + chain(joints, 3) + rng.choice(anchors[:3]) for _ in range(150)
+    ]
     rules = [(pattern, rng.choice(["allow", "block"])) for pattern in patterns]
 
     def winner(subject):

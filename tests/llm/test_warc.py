@@ -49,7 +49,8 @@ def test_a_broken_chain_is_an_error_unless_the_start_will_do(spark, tmp_path, so
     (tmp_path / "cut.warc").write_bytes(whole * sound + record(b"cut off")[:-6] + whole)
     with pytest.raises(ValueError, match=f"cut.warc .* offset {len(whole) * sound}$"):
         read_warc(spark, str(tmp_path), 50)
-    assert values(read_warc(spark, str(tmp_path), 50, strict=False), "payload") == [b"whole"] * sound
+    before_the_break = read_warc(spark, str(tmp_path), 50, strict=False)
+    assert values(before_the_break, "payload") == [b"whole"] * sound
 
 
 @pytest.mark.parametrize("compress", [False, True])
