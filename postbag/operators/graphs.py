@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postbag.operators.slices import Slices, sliced_join
-from postbag.sources.scratch import Scratch
+from postbag.operators.slices import Slices, sliced_join, unsliced
+from postbag.sources.scratch import Scratch, row_count
 
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
@@ -64,27 +64,53 @@ def linked_groups(memberships: DataFrame, scope: Sequence[str] = ()) -> DataFram
     """
     scratch = Scratch(memberships.sparkSession)
     memberships = scratch.keep(memberships.select(*scope, "member", "link").distinct())
-    hubs = memberships.groupBy(*scope, "link").agg(_favourite("member").alias("other"))
+    hubs = memberships.groupBy(*scope, "link").agg(_favourite("member", 0).alias("other"))
     edges = sliced_join(memberships, hubs, [*scope, "link"], spread_by="member")
 
-    # Each pass renames every member to its favourite neighbour, until no edge joins two names.
+    # Each pass renames every member to its favourite among its neighbours and theirs, until no edge
+    # joins two names.
     renamings = []
-    while not (edges := scratch.keep(_both_ways(edges, scope))).isEmpty():
-        choices = edges.withColumn("choice", F.explode(F.array("member", "other")))
-        renaming = choices.groupBy(*scope, "member").agg(_favourite("choice").alias("group"))
+    while row_count(edges := scratch.keep(_both_ways(edges, scope))):
+        graph, favourite = _Graph(edges, scope), _favourite("group", len(renamings) + 1)
+        named = edges.withColumn("group", F.explode(F.array("member", "other")))
+        nearby = named.groupBy(*scope, "member").agg(favourite.alias("group"))
+        offers = _mirrored(graph.with_names(edges, nearby), scope).select(*nearby.columns)
+        renaming = offers.groupBy(*scope, "member").agg(favourite.alias("group"))
         renamings.append(scratch.keep(renaming))
-        edges = _rename(edges, ["member", "other"], renamings[-1], scope)
+        edges = graph.renamed(renamings[-1])
 
     members = memberships.select(*scope, "member").distinct()
     if not renamings:
         return members.withColumn("group", F.col("member"))
     final = renamings.pop()
     for earlier in reversed(renamings):
-        final = _rename(earlier, ["group"], final, scope)
+        later = final.select(*scope, "member", "group").toDF(*scope, "group", "later")
+        joined = sliced_join(earlier, later, [*scope, "group"], spread_by="member", how="left")
+        final = joined.select(*scope, "member", F.coalesce("later", "group").alias("group"))
     renamed = members.join(final, [*scope, "member"], "left")
     return renamed.withColumn("group", F.coalesce("group", "member"))
 
 
+class _Graph:
+    """Stored edges that run both ways, so that one set of slices serves either end."""
+
+    def __init__(self, edges: DataFrame, scope: Sequence[str]):
+        self._edges = edges
+        self._scope = scope
+        self._slices = Slices(edges, [*scope, "member"], ["other"])
+
+    def with_names(self, edges: DataFrame, renaming: DataFrame) -> DataFrame:
+        """Add the `group` of each edge's `member`."""
+        return unsliced(self._slices.join(edges, renaming))
+
+    def renamed(self, renaming: DataFrame) -> DataFrame:
+        """The edges between the groups of their ends."""
+        # The old names stay until the end. They spread a hot member's rows, and new ones would not.
+        one_end = _mirrored(self.with_names(self._edges, renaming), self._scope)
+        both_ends = self.with_names(one_end.withColumnRenamed("group", "other_group"), renaming)
+        return both_ends.select(*self._scope, "group", "other_group").toDF(*self._edges.columns)
+
+
 def _extend(walks: DataFrame, targets: DataFrame, slices: Slices) -> DataFrame:
     onward = targets.toDF("via", "via_top", "via_depth", "via_next", "via_finished")
     missing = F.col("via_depth").isNull()
@@ -99,9 +125,9 @@ def _extend(walks: DataFrame, targets: DataFrame, slices: Slices) -> DataFrame:
     )
 
 
-def _favourite(member: str) -> Column:
+def _favourite(member: str, seed: int) -> Column:
     """The member with the lowest hash. By lowest id, an ordered chain would shrink one by one."""
-    return F.min_by(member, F.xxhash64(member))
+    return F.min_by(member, F.xxhash64(member, F.lit(seed)))
 
 
 def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -113,16 +139,5 @@ def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def _rename(
-    rows: DataFrame, columns: Sequence[str], renaming: DataFrame, scope: Sequence[str]
-) -> DataFrame:
-    """Replace the members named in the columns by their groups, where the renaming has them."""
-    # The old names stay until the end. They spread a hot member's rows, and the new ones would not.
-    joined = rows
-    for column in columns:
-        keys = [*scope, column]
-        [other] = (name for name in rows.columns if name not in keys)
-        new_names = renaming.select(*scope, "member", "group").toDF(*keys, f"new_{column}")
-        joined = sliced_join(joined, new_names, keys, spread_by=other, how="left", like=rows)
-    renamed = joined.withColumns({name: F.coalesce(f"new_{name}", name) for name in columns})
-    return renamed.select(*rows.columns)
+def _mirrored(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return edges.select(*scope, "other", "member", "group").toDF(*scope, "member", "other", "group")

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postbag.functions import bitsets
 from postbag.functions.evaluation import once
 from postbag.session import fits_broadcast, shuffle_width
-from postbag.sources.scratch import materialize
+from postbag.sources.scratch import materialize, row_count
 
 MIN_SLICE_ROWS = "spark.postbag.minSliceRows"
 
@@ -25,6 +26,8 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 _SLICE = "_slice"
+_PLACE = "_place"
+_SIEVE_WORDS = 2**20
 
 # Takes a value, the partition columns and the order columns.
 _WindowFunction = Callable[[Column | str, list[str], list[str]], Column]
@@ -64,14 +67,14 @@ class Slices:
 
     The table need only resemble the rows that are processed later, so a raw input that is cheap
     to scan will do for its cleaned form. Rows that tie in `order` stay together, so it should
-    identify a row within its key. A null key is not cut.
+    identify a row within its key. Scans do not cut a null key.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._like = like
         self._keys = list(keys)
         self._order = list(order)
-        self.row_count = like.count()
+        self.row_count = row_count(like)
         self._cuts = self._find_cuts()
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
@@ -115,6 +118,14 @@ class Slices:
         )
         return self._tag(rows).join(copies, [*self._keys, _SLICE], how)
 
+    def scatter_nulls(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows for a last `join`. Those with a null key match nothing, and go anywhere."""
+        if not self._cuts:
+            return rows
+        keyless = F.array_contains(F.array(*map(F.isnull, self._keys)), True)
+        anywhere = F.when(keyless, F.hash(*self._order)).otherwise(F.col(_SLICE))
+        return self._search_cuts(rows).withColumn(_SLICE, anywhere)
+
     def _carries(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """What each slice of a hot key takes over from the others: a few rows per task in all."""
         position = F.struct(*self._order)
@@ -148,13 +159,14 @@ class Slices:
         )
 
     def _tag(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice, by a binary search in its key's cuts."""
+        """Number each row's slice, unless that is done."""
         if _SLICE in rows.columns:
             return rows
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        if not self._cuts:
-            return rows
-        rows = rows.join(self._cuts.hot_keys, self._keys, "left")
+        return self._search_cuts(rows) if self._cuts else rows.withColumn(_SLICE, F.lit(0))
+
+    def _search_cuts(self, rows: DataFrame) -> DataFrame:
+        """Find each row's slice by a binary search in its key's cuts."""
+        rows = rows.withColumn(_SLICE, F.lit(0)).join(self._cuts.hot_keys, self._keys, "left")
         for bit in reversed(range(self._cuts.most_per_key.bit_length())):
             further = F.col(_SLICE) + 2**bit
             cut = F.get(self._cuts.positions, F.col("_first_cut") + further - 1)
@@ -173,24 +185,28 @@ def sliced_join(
     rows: DataFrame,
     per_key: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str | None,
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key, spreading hot keys by the column `spread_by`.
 
     That column should tell a key's rows apart. If the rows are costly to compute, pass a table
-    `like` them to find the hot keys in.
+    `like` them to find the hot keys in. Where whole rows repeat, pass no column to spread them by
+    their places in the scan. They must then come straight from files, so that a task that runs
+    again sees them in the same order.
     """
+    if spread_by is None:
+        return sliced_join(_placed(rows), per_key, keys, _PLACE, how).drop(_PLACE)
     slices = Slices(rows if like is None else like, keys, [spread_by])
-    return unsliced(slices.join(rows, per_key, how))
+    return unsliced(slices.join(slices.scatter_nulls(rows), per_key, how))
 
 
 def lookup(
     rows: DataFrame,
     per_key: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str | None,
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
@@ -200,6 +216,25 @@ def lookup(
     return sliced_join(rows, per_key, keys, spread_by, how, like)
 
 
+def with_listed_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The stored rows whose key is in a stored table of distinct keys. No others are shuffled.
+
+    Keys that are too many to broadcast are joined, after an 8 MB bitmap of their hashes has sifted
+    the rows.
+    """
+    keys = listed.columns
+    if fits_broadcast(listed):
+        return rows.join(F.broadcast(listed), keys, "left_semi").select(*rows.columns)
+    place = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_WORDS * bitsets.WORD_BITS))
+    sieve = listed.groupBy(bitsets.word(place).alias("_word")).agg(
+        F.bit_or(bitsets.bit(place)).alias("_mask")
+    )
+    passes = (bitsets.word(place) == F.col("_word")) & bitsets.holds(F.col("_mask"), place)
+    placed = _placed(rows)
+    sifted = placed.join(F.broadcast(sieve), passes, "left_semi")
+    return sliced_join(sifted, listed, keys, _PLACE, "left_semi", placed).select(*rows.columns)
+
+
 def running_count() -> Scan:
     """The row's position within its key, from 1."""
     return running_sum(F.lit(1))
@@ -210,6 +245,11 @@ def running_sum(value: Column | str) -> Scan:
     return _running(value, F.sum, _add, inclusive=True)
 
 
+def running_product(value: Column | str) -> Scan:
+    """The product up to and including this row."""
+    return _running(value, F.product, _multiply, inclusive=True)
+
+
 def running_max(value: Column | str) -> Scan:
     """The highest value up to and including this row."""
     return _running(value, F.max, F.greatest, inclusive=True)
@@ -255,6 +295,10 @@ def following(*columns: str) -> Scan:
     return _neighbour(F.struct(*columns), F.lead, F.min_by)
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_PLACE, F.monotonically_increasing_id())
+
+
 def _fixed_cuts(per_key: DataFrame) -> _Cuts | None:
     """Fetch the cuts once, so that every branch of the plan and every retried task cuts alike."""
     spark, fetched = per_key.sparkSession, per_key.toArrow()
@@ -303,3 +347,7 @@ def _neighbour(value, offset, edge) -> Scan:
 
 def _add(inside: Column, carried: Column) -> Column:
     return F.coalesce(inside + carried, inside, carried)
+
+
+def _multiply(inside: Column, carried: Column) -> Column:
+    return F.coalesce(inside * carried, inside, carried)

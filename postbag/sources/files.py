@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -54,3 +58,18 @@ def make_folder(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     system.mkdirs(location)
     return system.makeQualified(location).toString()
+
+
+def read(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def as_patterns(uris: Iterable[str]) -> list[str]:
+    """Files as Spark reports them, spelled so that a reader finds exactly these."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]

@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postbag.session import runs_in_one_process
 from postbag.sources import files
 
+_row_counts = WeakKeyDictionary()
+
 
 class Scratch:
     """A new folder for intermediate results.
@@ -31,7 +34,9 @@ class Scratch:
         """Write the rows and read them back. This cuts their lineage and outlives any executor."""
         path = self.new_path()
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        _row_counts[kept] = None
+        return kept
 
     def __enter__(self) -> "Scratch":
         return self
@@ -46,6 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
+def row_count(rows: DataFrame) -> int:
+    """The number of rows. Kept rows cannot change, and so are counted only once."""
+    if rows not in _row_counts:
+        return rows.count()
+    if _row_counts[rows] is None:
+        _row_counts[rows] = rows.count()
+    return _row_counts[rows]
+
+
 def new_folder(spark: SparkSession) -> str:
     """An unused location that every executor can reach.
 
