@@ -9,6 +9,7 @@ from postbag.functions import utc
 from postbag.functions.integers import quotient
 
 _WEEK_HOURS = 168
+_FULL_WEIGHT = 1_000_000
 
 
 def hourly_volume(feed: DataFrame) -> DataFrame:
@@ -18,60 +19,79 @@ def hourly_volume(feed: DataFrame) -> DataFrame:
     )
 
 
-def forecast_week(volumes: DataFrame, start: datetime, weeks: int = 5) -> DataFrame:
+def forecast_week(volumes: DataFrame, start: datetime, half_life_weeks: int = 8) -> DataFrame:
     """A `forecast` for each producer and each of the 168 hours from `start`, which is on the hour.
 
-    Only earlier volumes are used. The last `weeks` weeks are scaled to the level of the latest, and
-    give a smooth estimate: a shape over the day times a factor for the weekday. An hour's forecast
-    is the median of its own past values and of that estimate, counted one time fewer than there
-    are values. It so departs from the estimate only where every past week did: weekly peaks are
-    kept, while noise and single bursts are not.
+    All earlier volumes are used, and no others. Each week is scaled to the level of the latest. Its
+    weight halves every `half_life_weeks`, and is lower still if it was quieter than the latest. The
+    weeks give a smooth estimate: a shape over the day times a factor for the weekday. An hour's
+    forecast is the weighted median of its own past values and of that estimate, which weighs as
+    much as all of them but one. It so departs from the estimate only where every recent week did:
+    weekly peaks are kept, while noise and single bursts are not.
     """
     start_us = F.unix_micros(F.lit(start))
-    hour, producer = F.col("hour"), "producer"
     past = volumes.where(F.col("hour_start") < F.lit(start)).select(
-        producer,
+        "producer",
         quotient(F.unix_micros("hour_start") - start_us, utc.HOUR_US).alias("hour"),
         "volume",
     )
-    # From here on a producer has at most `weeks + 1` weeks of rows, however large the feed is.
-    first_hour = F.greatest(F.min(hour), F.lit(-weeks * _WEEK_HOURS))
-    grid = (
-        past.groupBy(producer)
-        .agg(F.explode(F.sequence(first_hour, F.lit(_WEEK_HOURS - 1))).alias("hour"))
-        .join(past, [producer, "hour"], "left")
-        .withColumns(
-            {
-                "volume": F.when(hour < 0, F.coalesce("volume", F.lit(0))),
-                "week": F.floor(hour / _WEEK_HOURS),
-                "weekday": F.pmod(F.floor(hour / 24), F.lit(7)),
-                "hour_of_day": F.pmod(hour, F.lit(24)),
-            }
-        )
-    )
 
     def within(*columns: str) -> WindowSpec:
-        return Window.partitionBy(producer, *columns)
+        return Window.partitionBy("producer", *columns)
+
+    def weekday_total(column: str) -> Column:
+        return F.sum(F.col(column) * F.col("weight")).over(within("weekday"))
 
     latest_level = F.avg(F.when(F.col("week") == -1, F.col("calm"))).over(within())
     growth = F.try_divide(latest_level, F.avg("calm").over(within("week")))
-    expected = F.when(F.col("scaled").isNotNull(), F.col("shape"))
-    weekday_factor = F.try_divide(
-        F.sum("calm").over(within("weekday")), F.sum(expected).over(within("weekday"))
+    trust = F.pow(2, (F.col("week") + 1) / half_life_weeks) / F.greatest(growth, F.lit(1))
+    scaled = {
+        "scaled": F.col("volume") * growth,
+        "calm": F.col("calm") * growth,
+        "weight": F.when(F.isnotnull(F.col("volume") * growth), F.floor(trust * _FULL_WEIGHT) + 1),
+    }
+    weekday_factor = F.try_divide(weekday_total("calm"), weekday_total("shape"))
+    smooth = F.coalesce(F.col("shape") * weekday_factor, "shape", F.lit(0.0))
+    same_hour = within("hour_of_week")
+    all_but_one = F.sum("weight").over(same_hour) - F.max("weight").over(same_hour)
+    # The row of an hour to come casts the smooth estimate's votes.
+    votes = F.when(F.col("week") == 0, F.greatest(all_but_one, F.lit(1))).otherwise(F.col("weight"))
+    hour_start = F.timestamp_micros(start_us + F.col("hour_of_week") * utc.HOUR_US)
+    return (
+        _hours_of_active_weeks(past)
+        .withColumn("calm", _without_bursts("volume", within("hour_of_day")))
+        .withColumns(scaled)
+        .withColumn("shape", _typical("scaled", "weight", within("hour_of_day")))
+        .withColumns({"vote": F.coalesce("scaled", smooth), "votes": F.zeroifnull(votes)})
+        .groupBy("producer", "hour_of_week")
+        .agg(F.round(F.percentile("vote", 0.5, F.col("votes")), 3).alias("forecast"))
+        .select("producer", hour_start.alias("hour_start"), "forecast")
     )
-    votes = F.concat("seen", F.array_repeat("smooth", F.abs(F.size("seen") - 1)))
+
+
+def _hours_of_active_weeks(past: DataFrame) -> DataFrame:
+    """From a producer's first hour on: its weeks that have rows, the latest, and the one to come.
+
+    That is at most 8,784 rows per producer and year, however large the feed is.
+    """
+    hour = F.col("hour")
+    weeks = F.array_union(F.collect_set(F.floor(hour / _WEEK_HOURS)), F.lit([-1, 0]))
+    first = F.col("week") * _WEEK_HOURS
+    hours = F.sequence(F.greatest(first, "since"), first + _WEEK_HOURS - 1)
     return (
-        grid.withColumn("calm", _without_bursts("volume", within("hour_of_day")))
-        .withColumns({"scaled": F.col("volume") * growth, "calm": F.col("calm") * growth})
-        .withColumn("shape", _typical("scaled", within("hour_of_day")))
-        .withColumn("smooth", F.coalesce(F.col("shape") * weekday_factor, "shape", F.lit(0.0)))
-        .withColumn("seen", F.collect_list("scaled").over(within("weekday", "hour_of_day")))
-        .select(
-            producer,
-            F.timestamp_micros(start_us + hour * utc.HOUR_US).alias("hour_start"),
-            F.round(_middle(votes), 3).alias("forecast"),
+        past.groupBy("producer")
+        .agg(F.min(hour).alias("since"), weeks.alias("weeks"))
+        .select("producer", "since", F.explode("weeks").alias("week"))
+        .withColumn("hour", F.explode(hours))
+        .join(past, ["producer", "hour"], "left")
+        .withColumns(
+            {
+                "volume": F.when(hour < 0, F.zeroifnull("volume")),
+                "weekday": F.pmod(F.floor(hour / 24), F.lit(7)),
+                "hour_of_day": F.pmod(hour, F.lit(24)),
+                "hour_of_week": F.pmod(hour, F.lit(_WEEK_HOURS)),
+            }
         )
-        .where(F.col("hour_start") >= F.lit(start))
     )
 
 
@@ -81,11 +101,7 @@ def _without_bursts(value: str, window: WindowSpec) -> Column:
     return F.when(F.col(value).isNotNull(), F.least(value, ceiling))
 
 
-def _typical(value: str, window: WindowSpec) -> Column:
-    """The mean of the quartiles, which a few bursts cannot move."""
-    quartiles = F.percentile(value, [0.25, 0.5, 0.75]).over(window)
+def _typical(value: str, weight: str, window: WindowSpec) -> Column:
+    """The mean of the weighted quartiles, which a few bursts cannot move."""
+    quartiles = F.percentile(value, [0.25, 0.5, 0.75], F.zeroifnull(weight)).over(window)
     return (quartiles[0] + quartiles[1] + quartiles[2]) / 3
-
-
-def _middle(values: Column) -> Column:
-    return F.sort_array(values)[quotient(F.size(values), 2).cast("int")]

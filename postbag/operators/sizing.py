@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from postbag.functions import utc
 from postbag.functions.integers import quotient
-from postbag.operators.slices import Slices, key_min, key_sum, running_sum
+from postbag.operators.slices import (
+    Slices,
+    key_min,
+    key_sum,
+    running_product,
+    running_sum,
+    sum_after,
+)
 from postbag.schemas import ENTITY_KEY, EVENT_KEY
 from postbag.sources.scratch import materialize
 
@@ -16,9 +23,10 @@ from postbag.sources.scratch import materialize
 def dedupe_windows(feed: DataFrame, windows_s: Sequence[int]) -> DataFrame:
     """What a consumer would get wrong by remembering event ids for only `window_s` seconds.
 
-    Per producer and window: `missed_repeats` arrive longer than that after their event's first
-    copy, and would be let through. `late_events` first arrive longer than that after they occurred,
-    so a watermark of that delay may drop them. A copy is a distinct `feed_offset`.
+    Per producer and window: `missed_repeats_at_most` arrive longer than that after their event's
+    first copy. A consumer that does not remember an id anew lets them all through, and one that
+    does a few less. `late_events` first arrive longer than that after they occurred, so a watermark
+    of that delay may drop them. A copy is a distinct `feed_offset`.
     """
     copies = feed.select(*EVENT_KEY, "feed_offset", "occurred_at", "received_at").distinct()
     is_first = F.col("feed_offset") == F.col("first.feed_offset")
@@ -31,7 +39,7 @@ def dedupe_windows(feed: DataFrame, windows_s: Sequence[int]) -> DataFrame:
             F.count_if(is_first).alias("event_count"),
             F.count_if(is_first & outside).alias("late_events"),
             F.count_if(~is_first).alias("repeats"),
-            F.count_if(~is_first & outside).alias("missed_repeats"),
+            F.count_if(~is_first & outside).alias("missed_repeats_at_most"),
         )
 
     return (
@@ -43,30 +51,29 @@ def dedupe_windows(feed: DataFrame, windows_s: Sequence[int]) -> DataFrame:
     )
 
 
-def grace_periods(runs: DataFrame, now: datetime, longest_s: int = 3600) -> DataFrame:
+def grace_periods(runs: DataFrame, now: datetime) -> DataFrame:
     """The share of a producer's relays that stop cleanly within `grace_s` seconds of the signal.
 
     A run that was killed, or is still draining, shows only that it needed longer. Leaving such runs
     out would flatter short grace periods, so `clean_share` is the Kaplan-Meier estimate. There is a
     row for each second in which, of the runs still `draining`, some ended `clean` or were
-    `cut_off`. Runs that outlast `longest_s` count as cut off then.
+    `cut_off`.
     """
     drain_us = utc.micros_between("signalled_at", F.coalesce("ended_at", F.lit(now)))
     seconds = quotient(drain_us + (utc.SECOND_US - 1), utc.SECOND_US)
-    ended_well = F.col("ended_at").isNotNull() & F.col("exit_code").eqNullSafe(0)
-    clean = ended_well & (seconds <= longest_s)
-    # From here on a producer has at most one row per second up to `longest_s`.
-    per_second = (
+    clean = F.col("ended_at").isNotNull() & F.col("exit_code").eqNullSafe(0)
+    per_second = materialize(
         runs.where(drain_us >= 0)
-        .groupBy("producer", F.least(seconds, F.lit(longest_s)).alias("grace_s"))
+        .groupBy("producer", seconds.alias("grace_s"))
         .agg(F.count_if(clean).alias("clean"), F.count_if(~clean).alias("cut_off"))
     )
-    producer = Window.partitionBy("producer")
-    draining = F.sum(F.col("clean") + F.col("cut_off")).over(producer.orderBy(F.desc("grace_s")))
-    unfinished = F.product(1 - F.col("clean") / F.col("draining")).over(producer.orderBy("grace_s"))
-    return per_second.withColumn("draining", draining).withColumn(
-        "clean_share", F.round(1 - unfinished, 9)
+    slices, ended = Slices(per_second, ["producer"], ["grace_s"]), F.col("clean") + F.col("cut_off")
+    at_risk = slices.scan(per_second, later=sum_after(ended)).withColumn(
+        "draining", ended + F.zeroifnull("later")
     )
+    survival = slices.scan(at_risk, left=running_product(1 - F.col("clean") / F.col("draining")))
+    clean_share = F.round(1 - F.col("left"), 9).alias("clean_share")
+    return survival.select(*per_second.columns, "draining", clean_share)
 
 
 def balanced_slots(events: DataFrame, slots: int) -> DataFrame:

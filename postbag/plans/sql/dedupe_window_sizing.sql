@@ -10,5 +10,5 @@ SELECT producer, window_s, count(*) FILTER (is_first) AS event_count,
            AS late_events,
        count(*) FILTER (NOT is_first) AS repeats,
        count(*) FILTER (NOT is_first AND received_at > first_at + to_seconds(window_s))
-           AS missed_repeats
+           AS missed_repeats_at_most
 FROM tried GROUP BY producer, window_s

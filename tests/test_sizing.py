@@ -15,15 +15,15 @@ def test_a_dedupe_window_is_measured_from_the_first_copy(spark):
 
 
 def test_a_killed_run_counts_against_a_grace_period_only_while_it_lived(spark):
-    ends = [(1, 0), (1.5, 137), (3, 0), (99, 0)]
+    ends = [(1, 0), (1.5, 137), (3, 0), (7200, 0)]
     rows = [
         {"signalled_at": march(1), "ended_at": march(1, seconds=second), "exit_code": code}
         for second, code in ends
     ]
     never_signalled = {"ended_at": march(1), "exit_code": 1}
     runs = frame(spark, schemas.RELAY_RUNS, [*rows, never_signalled])
-    found = bag(sizing.grace_periods(runs, march(2), 10), "grace_s", "draining", "clean_share")
-    assert found == Counter([(1, 4, 0.25), (2, 3, 0.25), (3, 2, 0.625), (10, 1, 0.625)])
+    found = bag(sizing.grace_periods(runs, march(2)), "grace_s", "draining", "clean_share")
+    assert found == Counter([(1, 4, 0.25), (2, 3, 0.25), (3, 2, 0.625), (7200, 1, 1.0)])
 
 
 def test_a_heavy_entity_gets_a_slot_to_itself(spark):
