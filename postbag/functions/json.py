@@ -5,6 +5,9 @@ reads into strings it forgets whether `7` was quoted and passes fractions throug
 text is marked first: every quote is followed by a space, and every fraction is put in quotes. Each
 member then comes back as a *token*, which starts with a space exactly if it was a string. The token
 of a JSON null is null. `type_of` and the `as_*` functions read tokens.
+
+Spark's parser has two limits that no option lifts. A text counts as malformed if a member name has
+50,000 characters or more, or if a value whose token is asked for is nested over 1,000 levels deep.
 """
 
 from collections.abc import Sequence
@@ -19,7 +22,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -60,7 +63,12 @@ def nested_fields(token: Column, names: Sequence[str]) -> Column:
 
 def nested_names(token: Column) -> Column:
     """The member names in the token of an object, which tell an absent member from a null one."""
-    return F.transform(F.json_object_keys(token), _unmark)
+    return F.transform(F.map_keys(F.from_json(token, "map<string, string>", _STRICT)), _unmark)
+
+
+def elements(token: Column) -> Column:
+    """The tokens of an array's elements; null for any other type."""
+    return F.when(token.startswith("["), F.from_json(token, "array<string>", _STRICT))
 
 
 def type_of(token: Column) -> Column:
@@ -133,13 +141,13 @@ def _renamed(tokens: Column, names: Sequence[str]) -> Column:
 
 
 def _last_of_each_name(entries: Column) -> Column:
-    names, count = entries["key"], F.size(entries)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, count), entry["key"])
+    def last_of_each_run(by_name: Column) -> Column:
+        return F.filter(by_name, lambda one, n: ~one.key.eqNullSafe(F.get(by_name, n + 1).key))
 
-    all_distinct = F.size(F.array_distinct(names)) == count
-    return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
+    placed = F.transform(entries, lambda one, n: F.struct(one.key.alias("key"), n.alias("place")))
+    places = F.sort_array(let(F.sort_array(placed), last_of_each_run).place)
+    all_distinct = F.size(F.array_distinct(entries["key"])) == F.size(entries)
+    return F.when(all_distinct, entries).otherwise(F.transform(places, lambda n: entries[n]))
 
 
 def _replace(text: Column, old: str, new: str) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from postbag.functions.compare import names_where
 from postbag.operators.picks import first_per_key
-from postbag.operators.slices import Slices, max_before, running_count
+from postbag.operators.slices import Slices, max_before, running_count, with_listed_keys
 from postbag.schemas import ENTITY_KEY, EVENT_KEY
+from postbag.sources.scratch import materialize
 
 
 def is_tombstone() -> Column:
@@ -102,19 +103,20 @@ def compact_event_log(events: DataFrame, recent_from: datetime) -> DataFrame:
 def conflicting_copies(feed: DataFrame) -> DataFrame:
     """The events whose copies disagree, so that removing repeats would lose information.
 
-    A copy is a distinct `feed_offset`. Headers compare in any order. Payloads and headers are
-    compared by 128 bits of their SHA-256 digests, which keeps them out of the shuffles.
+    A copy is a distinct `feed_offset`. Headers compare in any order. All else compares exactly. The
+    events with several copies are found first, so that only their content is shuffled.
     """
+    several = (F.min("feed_offset") < F.max("feed_offset")).alias("several")
+    resent = materialize(feed.groupBy(*EVENT_KEY).agg(several).where("several").select(*EVENT_KEY))
     content = {
         "entity_id": F.col("entity_id"),
         "event_type": F.col("event_type"),
         "occurred_at": F.col("occurred_at"),
-        "payload": _digest(F.col("payload")),
-        "headers": _digest(F.to_json(F.sort_array(F.map_entries("headers")))),
+        "payload": F.col("payload"),
+        "headers": F.sort_array(F.map_entries("headers")),
     }
-    copies = feed.select(
-        *EVENT_KEY, "feed_offset", *(value.alias(name) for name, value in content.items())
-    ).distinct()
+    compared = (value.alias(name) for name, value in content.items())
+    copies = with_listed_keys(feed, resent).select(*EVENT_KEY, "feed_offset", *compared).distinct()
     variants = copies.groupBy(*EVENT_KEY, *content).agg(
         F.count("*").alias("copies"),
         F.min("feed_offset").alias("first_offset"),
@@ -142,7 +144,3 @@ def conflicting_copies(feed: DataFrame) -> DataFrame:
             "last_offset",
         )
     )
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

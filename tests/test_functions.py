@@ -109,6 +109,19 @@ def test_long_json_is_read_to_its_end(spark):
     assert evaluate(spark, "string", [document, document[:-1]], last) == ["0.5", None]
 
 
+def test_deep_nesting_and_long_numbers_are_sound_json(spark):
+    deep, long = '{"a": ' + "[" * 1200 + "]" * 1200 + "}", '{"a": ' + "7" * 1200 + "}"
+    assert evaluate(spark, "string", [deep, long], json.is_object(given())) == [True, True]
+    assert evaluate(spark, "string", [long], json.fields(given(), ["a"])["a"]) == ["7" * 1200]
+
+
+def test_a_repeated_name_among_very_many_keeps_its_last_place(spark):
+    names = [*range(200_000), 5]
+    text = "{" + ",".join(f'"{name}": 0' for name in names) + "}"
+    [found] = evaluate(spark, "string", [text], json.members(given())["name"])
+    assert found == [str(name) for name in names[:5] + names[6:]]
+
+
 def test_instants_need_a_real_date_and_a_zone(spark):
     cases = {
         "2025-03-01T10:00:00Z": march(1, hours=10),
