@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postbag.functions.integers import floor_to
 from postbag.operators.graphs import linked_groups
 from postbag.operators.picks import first_per_key
-from postbag.operators.slices import lookup
-from postbag.sources.scratch import Scratch
+from postbag.operators.slices import lookup, sliced_join
+from postbag.sources.scratch import Scratch, row_count
 
 # What differs between occurrences of one fault: stack frames (indented lines), quoted values, and
 # words that hold a digit or are joined by . : / @, such as hosts, ids, paths and event types.
@@ -21,8 +22,14 @@ _FILLER_WORDS = (
     "while when after before during near"
 ).split()
 
-# Status codes that servers use for any fault at all, and that so say nothing about the cause.
-_CATCH_ALL_CODES = (400, 500)
+# Status codes that name one fault each: bad credentials, too large, wrong media type, rate limit.
+# Servers use the others, such as 400, 500 and 503, for faults of many kinds.
+_TELLING_CODES = (401, 413, 415, 429)
+
+_MIN_SIMILARITY = 0.55
+
+# A weighted word is one number: its hash, with its weight in hundredths as the last digits.
+_WEIGHT_RANGE = 2**12
 
 
 def wording(message: Column) -> Column:
@@ -36,43 +43,79 @@ def wording(message: Column) -> Column:
 def failure_causes(failures: DataFrame) -> DataFrame:
     """Each failure once, with the `cause` it belongs to and a `cause_id` for that name.
 
-    Messages are reduced to their wording. Wordings under the same status code are one cause if the
-    code is specific, such as 429, or else if they agree apart from word order and one word each.
-    A cause is named after its most frequent wording. Only distinct wordings are compared, and never
-    in pairs.
+    Messages are reduced to their wording, and equal wordings are one cause under any status code.
+    Two wordings are linked if the words that they share outweigh the others, rare words weighing
+    most, or if most failures of both have the same telling code, such as 429. A cause is named
+    after its most frequent wording and that wording's usual code.
+
+    Wordings are not compared in all pairs, but each only with the most frequent one that shares a
+    word with it, for each of its words, or all of its words but one.
     """
     scratch = Scratch(failures.sparkSession)
-    # A status code is a number and a wording has no digits, so their joined text is unambiguous.
     phrased = first_per_key(failures, ["failure_id"], ["failure_id"]).withColumn(
         "wording", wording(F.col("message"))
     )
-    phrased = scratch.keep(phrased.withColumn("member", F.concat_ws(" ", "status_code", "wording")))
-    wordings = scratch.keep(phrased.groupBy("member", "status_code", "wording").count())
-    groups = linked_groups(wordings.select("member", F.explode(_links()).alias("link")))
+    # Without words, the code is all there is. A wording has no digits, so the two cannot be equal.
+    member = F.coalesce(F.nullif("wording", F.lit("")), F.concat_ws("", "status_code"))
+    phrased = scratch.keep(phrased.withColumn("member", member))
+    usual = F.max(F.struct("count", "status_code")).alias("usual")
+    wordings = scratch.keep(
+        phrased.groupBy("member", "wording", "status_code")
+        .count()
+        .groupBy("member", "wording")
+        .agg(F.sum("count").alias("count"), usual)
+    )
+    groups = linked_groups(_similar_wordings(wordings, scratch).union(_same_telling_code(wordings)))
     grouped = scratch.keep(wordings.join(groups, "member"))
 
-    name = F.coalesce(F.nullif(F.trim("member"), F.lit("")), F.lit("(no message)"))
+    label = F.trim(F.concat_ws(" ", "usual.status_code", "wording"))
+    name = F.coalesce(F.nullif(label, F.lit("")), F.lit("(no message)"))
     names = first_per_key(grouped, ["group"], [F.desc("count"), "member"]).select(
         "group", F.xxhash64(name).alias("cause_id"), name.alias("cause")
     )
-    causes = lookup(grouped, names, ["group"], spread_by="member")
+    causes = sliced_join(grouped, names, ["group"], spread_by="member")
     labelled = lookup(
         phrased, causes.select("member", "cause_id", "cause"), ["member"], spread_by="failure_id"
     )
     return labelled.select(*failures.columns, "cause_id", "cause")
 
 
-def _links() -> Column:
-    """Hashes that the wordings of one cause share."""
-    code = F.col("status_code")
-    hashes = F.transform(F.split("wording", " "), lambda word: F.xxhash64(code, word))
-    # A set of words is the XOR of their hashes, so one more XOR takes a word out again.
-    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, h: total.bitwiseXOR(h))
-    one_word_less = F.zip_with(
-        hashes, F.array_repeat(whole, F.size(hashes)), lambda h, total: total.bitwiseXOR(h)
-    )
-    return (
-        F.when(~code.isin(*_CATCH_ALL_CODES), F.array(F.xxhash64(code)))
-        .when(F.size(hashes) > 2, F.array_append(one_word_less, whole))
-        .otherwise(F.array(whole))
+def _same_telling_code(wordings: DataFrame) -> DataFrame:
+    """Each `member` with a `link` to itself, and one to its usual code if that is telling."""
+    code = F.col("usual.status_code")
+    telling = code.isin(*_TELLING_CODES) & (2 * F.col("usual.count") > F.col("count"))
+    links = F.array_compact(F.array("member", F.when(telling, code.cast("string"))))
+    return wordings.select("member", F.explode(links).alias("link"))
+
+
+def _similar_wordings(wordings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `member` with a `link` to the leading wordings whose weighted words it mostly shares."""
+    hashes = F.transform(F.split("member", " "), lambda word: F.xxhash64(word))
+    words = scratch.keep(wordings.select("member", "count", F.explode(hashes).alias("word")))
+    rarity = F.ceil(100 * F.log1p(row_count(wordings) / F.count("*")))
+    weights = words.groupBy("word").agg(rarity.alias("weight"))
+    weighted = floor_to(F.col("word"), _WEIGHT_RANGE) + F.col("weight")
+    profiles = scratch.keep(
+        sliced_join(words, weights, ["word"], spread_by="member")
+        .groupBy("member", "count")
+        .agg(F.collect_list(weighted).alias("words"), F.bit_xor(weighted).alias("whole"))
     )
+
+    # A set of words is the XOR of their hashes, so one more XOR takes a word out again.
+    all_but_one = F.transform("words", lambda word: word.bitwiseXOR(F.col("whole")))
+    shared = F.explode(F.concat("words", all_but_one, F.array("whole"))).alias("shared")
+    blocks = profiles.select("member", "count", shared)
+    leaders = blocks.groupBy("shared").agg(F.max(F.struct("count", "member")).member.alias("link"))
+    pairs = sliced_join(blocks, leaders, ["shared"], spread_by="member").select("member", "link")
+    pairs = scratch.keep(pairs.where(F.col("member") != F.col("link")).distinct())
+
+    theirs = profiles.select(F.col("member").alias("link"), F.col("words").alias("theirs"))
+    compared = sliced_join(pairs, theirs, ["link"], spread_by="member").join(profiles, "member")
+    common, either = F.array_intersect("words", "theirs"), F.array_union("words", "theirs")
+    similar = _total_weight(common) >= _MIN_SIMILARITY * _total_weight(either)
+    return compared.where(similar).select("member", "link")
+
+
+def _total_weight(words: Column) -> Column:
+    nothing, weights = F.lit(0).cast("bigint"), F.lit(_WEIGHT_RANGE)
+    return F.aggregate(words, nothing, lambda total, word: total + F.pmod(word, weights))

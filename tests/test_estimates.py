@@ -189,6 +189,18 @@ def test_the_forecast_keeps_weekly_peaks_and_ignores_bursts_and_the_future(spark
     assert [hour.forecast for hour in week] == pytest.approx(expected, rel=0.2)
 
 
+def test_old_weeks_count_in_the_forecast_but_a_stray_row_hardly(spark):
+    def predicted(hours):
+        rows = [("a", march(22, hours=hour), 50 + hour * hour % 37) for hour in hours]
+        volumes = frame(spark, "producer string, hour_start timestamp, volume bigint", rows)
+        week = forecast.forecast_week(volumes, march(22)).orderBy("hour_start").collect()
+        return [hour.forecast for hour in week]
+
+    five_weeks = predicted(range(-5 * 168, 0))
+    assert predicted(range(-6 * 168, 0)) != five_weeks
+    assert predicted([-400_000, *range(-5 * 168, 0)]) == pytest.approx(five_weeks, rel=0.01)
+
+
 def test_failures_are_grouped_by_cause_despite_hosts_numbers_and_wording(spark):
     # The messages and hosts are made up for the test.
     by_cause = [
@@ -205,6 +217,30 @@ def test_failures_are_grouped_by_cause_despite_hosts_numbers_and_wording(spark):
         [(500, "schema 17 is unknown")],
         [(None, None), (None, "")],
     ]
+    assert_grouped_as(spark, by_cause)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_status_code_is_only_evidence_and_one_word_can_matter(spark):
+    by_cause = [
+        [(503, "TLS certificate expired")],
+        [(503, "disk full"), (500, "disk full"), (None, "disk full"), (429, "disk full")],
+        [(None, "connection reset by peer")],
+        [(None, "connection refused by peer")],
+        [(429, "throttled"), (429, None)],
+        [(503, None)],
+    ]
+    assert_grouped_as(spark, by_cause)
+
+
+def test_the_sample_failures_have_one_cause_per_fault(spark, sample_folder):
+    labelled = deliveries.failure_causes(spark, sample_folder)
+    assert len(bag(labelled.where("status_code = 429"), "cause")) == 1
+    assert len(bag(labelled.where("message ilike '%dropped%'"), "cause")) == 1
+    assert len(bag(labelled, "cause")) == len(bag(labelled, "cause", "status_code")) >= 7
+
+
+def assert_grouped_as(spark, by_cause):
     rows = [
         {"failure_id": 10 * cause + n, "event_id": cause, "status_code": code, "message": message}
         for cause, failures in enumerate(by_cause)
