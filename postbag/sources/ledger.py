@@ -2,8 +2,8 @@
 
 import secrets
 from collections.abc import Sequence
-from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,13 +14,17 @@ from postbag.session import fits_broadcast
 from postbag.sources import files
 from postbag.sources.tables import no_rows
 
-# Ids per folder: for counters that rise by one, and for log positions, which count bytes.
+# The fewest ids per folder: for counters that rise by one, and for log positions in bytes.
 ID_BLOCK = 1_000_000
 LSN_BLOCK = 100_000_000
 
 _FILES_PER_BLOCK = 16
 _FEW_BLOCKS = 8
-_MAX_NAMED_BLOCKS = 10_000
+
+# Folders are widened until the first rows fill no more than a few, or many rows share each.
+_WIDENING = 32
+_FOLDERS_IN_ANY_CASE = 64
+_MIN_ROWS_PER_FOLDER = 1000
 
 
 class Ledger:
@@ -31,6 +35,9 @@ class Ledger:
     stored is the only record of progress, so repeating or completing an append is always safe.
     A ledger has one writer at a time.
 
+    A folder spans `block` ids, or a multiple if the first rows show the ids to be sparse. That
+    width is stored with the ledger, and holds from then on.
+
     `folders` names columns to partition by above the id ranges. They are not read back.
     """
 
@@ -47,43 +54,109 @@ class Ledger:
         self._path = path
         self._schema = schema
         self._keys = list(keys)
-        self._block = block
+        self._narrowest = block
         self._folders = list(folders)
 
+    def exists(self) -> bool:
+        """Whether anything may have been appended."""
+        return self._block() is not None
+
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._load([self._path] if files.exists(self._spark, self._path) else [])
+        return self._load([self._path] if self.exists() else [])
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows with ids close to these rows' ids, including every possible match."""
-        if not files.exists(self._spark, self._path):
-            return self._load([])
-        id_column = F.col(self._keys[0])
-        touched = rows.select(quotient(id_column, self._block)).distinct()
-        blocks = [block for (block,) in touched.take(_MAX_NAMED_BLOCKS + 1)]
-        stored = self._in_blocks(blocks) if len(blocks) <= _MAX_NAMED_BLOCKS else self.read()
+        paths, id_column = self._touched(rows), F.col(self._keys[0])
+        stored = self._load(paths)
         # Each late row brings a whole block along. Thin these out before they reach a shuffle.
         words = rows.select(bitsets.word(id_column).alias("_word")).distinct()
-        if len(blocks) > _FEW_BLOCKS and fits_broadcast(words):
+        if len(paths) > _FEW_BLOCKS and fits_broadcast(words):
             close = bitsets.word(id_column) == F.col("_word")
             return stored.join(F.broadcast(words), close, "left_semi")
         return stored
 
-    def append_new(self, rows: DataFrame, source: DataFrame | None = None) -> None:
+    def whole_blocks(self, rows: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their `id_block`: of the folders these rows fall in, or of all."""
+        stored = self.read() if rows is None else self._load(self._touched(rows))
+        return stored.withColumn("id_block", quotient(self._keys[0], self._block() or 1))
+
+    def append_new(
+        self, rows: DataFrame, source: DataFrame | None = None, position: str | None = None
+    ) -> None:
         """Append the rows whose key is not stored yet. They must not repeat a key themselves.
 
         The id ranges to check are found in `source`, the raw input of the rows, if that is given.
-        This spares computing the rows twice.
+        This spares computing the rows twice. If the rows are meant to arrive in the order of a
+        `position`, any that comes after a stored copy with a higher one is listed in `overtaken`.
         """
-        stored = self.near(rows if source is None else source)
-        new = rows.join(stored.select(*self._keys), self._keys, "left_anti")
-        append(block_writer(new, self._keys[0], self._block, self._folders), self._path)
-
-    def _in_blocks(self, blocks: list[int]) -> DataFrame:
-        # Asking for each folder by name spares a listing of all the others.
-        above = f"{self._path}/{'*/' * len(self._folders)}"
-        found = (files.matching(self._spark, f"{above}id_block={block}") for block in blocks)
-        return self._load(list(chain.from_iterable(found)))
+        source = rows if source is None else source
+        if block := self._block():
+            stored = self.near(source)
+            if position:
+                self._note_overtaken(source, stored, position)
+            rows = rows.join(stored.select(*self._keys), self._keys, "left_anti")
+        elif block := self._fitting_block(source):
+            files.touch(self._spark, f"{self._path}/_ids_per_block/{block}")
+        else:
+            return
+        append(block_writer(rows, self._keys[0], block, self._folders), self._path)
+
+    def overtaken(self) -> DataFrame:
+        """The keys stored at a `stored_position` though a copy at a lower `position` came later."""
+        schema = self._load([]).select(*self._keys).schema
+        schema = StructType([*schema, *StructType.fromDDL("position long, stored_position long")])
+        if not files.exists(self._spark, self._overtaken_path):
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(self._overtaken_path).distinct()
+
+    @property
+    def _overtaken_path(self) -> str:
+        return f"{self._path}/_overtaken/rows"
+
+    def _note_overtaken(self, rows: DataFrame, stored: DataFrame, position: str) -> None:
+        # Where rows come in order, the files' statistics alone show that nothing is ahead of them.
+        lowest = rows.agg(F.min(position)).first()[0]
+        ahead = stored.where(F.col(position) > lowest)
+        if not ahead.isEmpty():
+            arrived = rows.groupBy(*self._keys).agg(F.min(position).alias("position"))
+            ahead = ahead.select(*self._keys, F.col(position).alias("stored_position"))
+            found = arrived.join(ahead, self._keys).where("position < stored_position")
+            append(found.write, self._overtaken_path)
+
+    def _block(self) -> int | None:
+        for marker in files.matching(self._spark, f"{self._path}/_ids_per_block/[0-9]*"):
+            return int(marker.rpartition("/")[2])
+        # A ledger from before widths were stored has the narrowest.
+        return self._narrowest if self._folders_named("*") else None
+
+    def _fitting_block(self, rows: DataFrame) -> int | None:
+        """The narrowest width that does not scatter the rows over many folders; None if no rows."""
+        id_column = self._keys[0]
+        widths = [width for n in range(13) if (width := self._narrowest * _WIDENING**n) < 2**63]
+        touched = (F.approx_count_distinct(quotient(id_column, width), 0.2) for width in widths)
+        total, *folders = rows.agg(F.count(id_column), *touched).first()
+        allowed = max(_FOLDERS_IN_ANY_CASE, total // _MIN_ROWS_PER_FOLDER)
+        fitting = (width for width, count in zip(widths, folders) if count <= allowed)
+        return next(fitting, widths[-1]) if total else None
+
+    def _touched(self, rows: DataFrame) -> list[str]:
+        """The existing folders that the rows' ids fall in."""
+        if not (block := self._block()):
+            return []
+        touched = rows.select(quotient(self._keys[0], block).alias("id_block")).distinct()
+        if len(few := touched.take(_FOLDERS_IN_ANY_CASE + 1)) <= _FOLDERS_IN_ANY_CASE:
+            # Asking for each folder by name spares a listing of all the others.
+            return [path for (number,) in few for path in self._folders_named(number)]
+        listed = self._spark.createDataFrame(
+            pa.table({"path": pa.array(self._folders_named("*"), pa.string())})
+        )
+        is_touched = F.substring_index("path", "=", -1).try_cast("long") == F.col("id_block")
+        return [row.path for row in listed.join(touched, is_touched, "left_semi").collect()]
+
+    def _folders_named(self, id_block: int | str) -> list[str]:
+        above = "*/" * len(self._folders)
+        return files.matching(self._spark, f"{self._path}/{above}id_block={id_block}")
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:

@@ -1,8 +1,8 @@
 """Parquet tables that change in whole steps.
 
 Every write goes to a new folder and counts only once a marker file names it. Readers therefore
-never see half a write, and a stopped writer leaves the table as it was. Nothing is renamed,
-overwritten or deleted, so this holds on object stores too. A table has one writer at a time.
+never see half a write, and a stopped writer leaves the table as it was. Nothing is renamed or
+overwritten, so this holds on object stores too. A table has one writer at a time.
 """
 
 import uuid
@@ -31,7 +31,7 @@ class _Part(NamedTuple):
 
 
 class VersionedTable:
-    """A table that is replaced as a whole.
+    """A table that is replaced as a whole. Its versions are numbered from 0.
 
     The schema is needed only to read a partitioned version that has no rows.
     """
@@ -40,14 +40,20 @@ class VersionedTable:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._made: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._live_parts())
 
-    def read(self) -> DataFrame:
-        """The current version. The DataFrame stays valid after later writes."""
-        return self._load(self._live_parts())
+    def versions(self) -> list[int]:
+        """The numbers of the versions that can be read, oldest first."""
+        oldest = self._oldest_kept()
+        return sorted({part.last for part in self._all_parts() if part.last >= oldest})
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current version, or an earlier one. It stays valid until that version is retired."""
+        return self._load(self._live_parts(version))
 
     def replace(
         self,
@@ -66,34 +72,71 @@ class VersionedTable:
         self._publish(part)
         return written
 
-    def superseded(self) -> list[str]:
-        """The markers and folders of earlier versions, for a retention job to remove in order."""
-        live = self._live_parts()
-        names = [part.name for part in self._all_parts() if part not in live]
-        return [f"{self._path}/{place}{name}" for place in ("_commits/", "") for name in names]
+    def retire(self, keep: int) -> list[str]:
+        """Make all but the newest `keep` versions unreadable, and free the storage they alone use.
+
+        This object removes only what it has written itself. It returns the `leftovers` of other
+        writers, for whoever owns the folder to remove. After a stop, a second call completes it.
+        """
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
+        kept = self.versions()[-keep:]
+        if kept and kept[0] > self._oldest_kept():
+            self._detach(kept[0])
+            self._touch(f"_retired_below_{kept[0]:08d}")
+        for path in self.leftovers():
+            if path in self._made:
+                system, location = files.locate(self._spark, path)
+                system.delete(location, True)
+                self._made.remove(path)
+        return self.leftovers()
+
+    def leftovers(self) -> list[str]:
+        """The markers, and then the folders, that no readable version needs."""
+        parts = self._all_parts()
+        needed = {part.name for version in self.versions() for part in _covering(parts, version)}
+        needed.add(f"_retired_below_{self._oldest_kept():08d}")
+        return [
+            f"{self._path}/{place}{name}"
+            for place, pattern in (("_commits/", "[0-9_]*"), ("", "[0-9]*-[0-9]*-*-*"))
+            for name in self._names(place + pattern)
+            if name not in needed
+        ]
+
+    def _detach(self, version: int) -> None:
+        """Make a version independent of the earlier ones, as a whole version already is."""
+
+    def _oldest_kept(self) -> int:
+        markers = self._names("_commits/_retired_below_*")
+        return max((int(name.rpartition("_")[2]) for name in markers), default=0)
+
+    def _names(self, pattern: str) -> list[str]:
+        found = files.matching(self._spark, f"{self._path}/{pattern}")
+        return [path.rpartition("/")[2] for path in found]
 
     def _all_parts(self) -> list[_Part]:
-        markers = files.matching(self._spark, f"{self._path}/_commits/[0-9]*")
-        fields = (marker.rpartition("/")[2].split("-") for marker in markers)
+        fields = (name.split("-") for name in self._names("_commits/[0-9]*"))
         return [_Part(int(first), int(last), *rest) for first, last, *rest in fields]
 
-    def _live_parts(self) -> list[_Part]:
-        """The fewest parts that cover every write once, oldest first."""
-        live: list[_Part] = []
-        for part in sorted(self._all_parts(), key=lambda part: (-part.last, part.first)):
-            if not live or part.last < live[-1].first:
-                live.append(part)
-        return live[::-1]
+    def _live_parts(self, version: int | None = None) -> list[_Part]:
+        if version is not None and version not in self.versions():
+            raise FileNotFoundError(f"version {version} of {self._path} is retired or unwritten")
+        return _covering(self._all_parts(), version)
 
     def _write(self, rows: DataFrame | DataFrameWriter, first: int, last: int, label: str) -> _Part:
         if isinstance(rows, DataFrame):
             self._schema, rows = rows.schema, rows.write
         part = _Part(first, last, uuid.uuid4().hex[:12], label)
+        self._made.add(f"{self._path}/{part.name}")
         rows.parquet(f"{self._path}/{part.name}")
         return part
 
     def _publish(self, part: _Part) -> None:
-        files.touch(self._spark, f"{self._path}/_commits/{part.name}")
+        self._touch(part.name)
+
+    def _touch(self, marker: str) -> None:
+        files.touch(self._spark, f"{self._path}/_commits/{marker}")
+        self._made.add(f"{self._path}/_commits/{marker}")
 
     def _load(self, parts: list[_Part]) -> DataFrame:
         if not parts:
@@ -115,9 +158,9 @@ class MergedTable(VersionedTable):
         super().__init__(spark, path)
         self._fold = fold
 
-    def read(self) -> DataFrame:
-        """The current version, one row per key."""
-        parts = self._live_parts()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current version or an earlier one, one row per key."""
+        parts = self._live_parts(version)
         return self._fold(self._load(parts)) if len(parts) > 1 else self._load(parts)
 
     def unfolded(self) -> DataFrame:
@@ -141,12 +184,24 @@ class MergedTable(VersionedTable):
         """Fold everything into one folder, which can be read without a shuffle."""
         self._fold_parts(self._live_parts())
 
+    def _detach(self, version: int) -> None:
+        self._fold_parts(self._live_parts(version))
+
     def _fold_parts(self, parts: list[_Part]) -> None:
         if len(parts) > 1:
             folded = self._fold(self._load(parts))
             self._publish(self._write(folded, parts[0].first, parts[-1].last, parts[-1].label))
 
 
+def _covering(parts: list[_Part], version: int | None) -> list[_Part]:
+    """The fewest parts that cover every write up to a version once, oldest first."""
+    live: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (-part.last, part.first, part.token)):
+        if part.last < live[-1].first if live else version in (None, part.last):
+            live.append(part)
+    return live[::-1]
+
+
 def _next_number(live: list[_Part]) -> int:
     return live[-1].last + 1 if live else 0
 

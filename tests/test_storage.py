@@ -54,9 +54,17 @@ def test_scattered_late_rows_bring_along_only_their_neighbours(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_large_batch_over_very_many_ranges_is_checked_against_the_whole_ledger(spark, ledger):
+def test_a_large_batch_over_very_many_ranges_still_reads_only_those(spark, ledger):
     ledger.append_new(frame(spark, NOTES, [(-50,), (150_000,)]))
-    assert values(ledger.near(spark.range(200_000)), "id") == [-50, 150_000]
+    assert values(ledger.near(spark.range(200_000)), "id") == [150_000]
+
+
+def test_sparse_ids_share_folders_of_a_width_that_is_stored(spark, tmp_path):
+    for ids in (spark.range(0), spark.range(0, 2 * 10**9, 4 * 10**6), spark.range(0, 10**8, 10**6)):
+        Ledger(spark, str(tmp_path), "id bigint", ["id"]).append_new(ids)
+    stored = bag(Ledger(spark, str(tmp_path), "id bigint", ["id"]).read())
+    assert len(stored) == stored.total() == 575
+    assert len(list(tmp_path.glob("id_block=*"))) <= 64
 
 
 def test_the_finished_tasks_of_a_crashed_append_are_not_published(spark, ledger, tmp_path):
@@ -85,14 +93,35 @@ def test_merged_batches_add_up_and_leave_few_folders_to_read(spark, tmp_path):
         assert table.ends_with(batch_id)
     assert len({local(file).parent for file in table.read().inputFiles()}) == 5
 
-    table.compact()
-    for path in map(local, table.superseded()):
-        if path.is_dir():
-            shutil.rmtree(path)
-        else:
-            path.unlink()
+    assert table.retire(keep=1) == []
     assert values(table.read(), "id") == [sum(range(19))]
-    assert table.ends_with(18) and not table.superseded()
+    assert table.ends_with(18) and len(list(tmp_path.glob("[0-9]*"))) == 1
+
+
+def test_retired_versions_fail_and_kept_ones_stay_whole_despite_a_stop(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.agg(F.sum("id").alias("id")))
+    for batch_id in range(10):
+        table.merge(spark.range(1, 2), batch_id)
+    for step in ("_touch", "leftovers"):
+        with crash(VersionedTable, step):
+            table.retire(keep=3)
+        assert [values(table.read(n), "id") for n in (7, 8, 9)] == [[8], [9], [10]]
+    assert table.retire(keep=3) == []
+    table.merge(spark.range(1, 2), 10)
+    assert [values(table.read(n), "id") for n in table.versions()] == [[8], [9], [10], [11]]
+    with pytest.raises(FileNotFoundError, match="retired"):
+        table.read(0)
+
+
+def test_what_another_writer_stored_is_retired_but_left_for_its_owner(spark, tmp_path):
+    first = VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(spark.range(2))
+    marker, folder = map(local, table.retire(keep=1))
+    assert table.versions() == [1] and first.count() == 1
+    marker.unlink()
+    shutil.rmtree(folder)
+    assert table.read().count() == 2 and not table.leftovers()
 
 
 def test_scratch_space_is_removed_after_its_block(spark):
