@@ -4,14 +4,20 @@ The SQL here is standard, with double-quoted column names as Spark creates them.
 used as given, so they may carry a schema or their own quotes.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from postbag.functions.integers import floor_to
 from postbag.session import runs_in_one_process
 from postbag.sources.scratch import Scratch
 
@@ -19,9 +25,15 @@ DATABASE_URL = "spark.postbag.database.url"
 
 # The default number of tasks that talk to a database at once.
 CONNECTIONS = 8
+# The most rows that one transaction adds to a table in use.
+CHUNK_ROWS = 2**16
 
 _BUCKETS_PER_RANGE = 32
 _STAGING_ATTEMPTS = 3
+_CHUNK = "postbag_chunk"
+# The SQL states for an unknown table: ODBC's and MySQL's, PostgreSQL's, Db2's and Derby's two.
+_NO_SUCH_TABLE = ("42S02", "42P01", "42704", "42X05", "42Y07")
+_OWN_NAME = re.compile(r'(?:"[^"]*")+$|[^."]+$')
 
 
 @dataclass(frozen=True)
@@ -41,6 +53,24 @@ class Database:
         """Spark's plain JDBC write, in which every task commits on its own."""
         rows.write.jdbc(self.url, table, mode, {"batchsize": "10000", **self.properties})
 
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table exists. Any error other than an unknown name is passed on."""
+        with self.transaction(spark) as statement:
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                    return False
+                raise
+        return True
+
+    def count(self, spark: SparkSession, table: str, where: str = "1 = 1") -> int:
+        """The number of rows, as the database counts them."""
+        with self.transaction(spark) as statement:
+            answer = statement.executeQuery(f"SELECT COUNT(*) FROM {table} WHERE {where}")
+            answer.next()
+            return answer.getLong(1)
+
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator:
         """A JDBC statement whose work is committed if the block ends without an error."""
@@ -94,32 +124,38 @@ def read_table(
     def ask(query: str) -> list[Row]:
         return database.read(spark, f"({query}) answer").collect()
 
-    [(total,)] = ask(f"SELECT COUNT(*) AS n FROM {table} WHERE {where}")
+    total = database.count(spark, table, where)
     splitter = _Splitter(ask, table, rows_per_range=max(-(-total // ranges), 1))
     return database.read(spark, table, splitter.split([quoted(key) for key in keys], f"({where})"))
 
 
 def write_table(
-    rows: DataFrame, database: Database, table: str, mode: str, writers: int = CONNECTIONS
+    rows: DataFrame,
+    database: Database,
+    table: str,
+    mode: str,
+    writers: int = CONNECTIONS,
+    index: Sequence[str] = (),
+    chunk_rows: int = CHUNK_ROWS,
 ) -> None:
     """Write rows to a table, which is created if absent. `mode` is "append" or "overwrite".
 
     Tasks commit one by one, and a task whose executor is lost just after its commit runs again. So
-    the rows first go to a staging table, and move on in one transaction only if their number is
-    right. The table gets all of them once or stays as it was, and keeps its indexes and grants.
+    the rows first go to a staging table, and count only if their number there is right.
+
+    To overwrite or create a table, the staging table gets an index on the `index` columns and is
+    renamed. That happens wholly or not at all, and other indexes and grants are not carried over.
+    An append moves the rows on in parallel transactions of at most `chunk_rows` each. If it fails,
+    some chunks may have been added, but none twice or in part.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
-    spark = rows.sparkSession
-    database.write(rows.limit(0), table, "ignore")
-    with Scratch(spark) as scratch:
-        rows = scratch.keep(rows)
-        expected = rows.count()
-        for _ in range(_STAGING_ATTEMPTS):
-            with _staged(rows.repartition(writers), database) as staging:
-                if _move(spark, database, staging, table, rows.columns, mode, expected):
-                    return
-    raise RuntimeError(f"tasks kept repeating their rows; {table} is unchanged")
+    with Scratch(rows.sparkSession) as scratch:
+        if mode == "overwrite" or not database.has(rows.sparkSession, table):
+            _swap_in(scratch.keep(rows), database, table, writers, index)
+        else:
+            chunk = floor_to(F.monotonically_increasing_id(), chunk_rows)
+            _append_chunks(scratch.keep(rows.withColumn(_CHUNK, chunk)), database, table, writers)
 
 
 def quoted(column: str) -> str:
@@ -127,36 +163,66 @@ def quoted(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'
 
 
+def _swap_in(
+    rows: DataFrame, database: Database, table: str, writers: int, index: Sequence[str]
+) -> None:
+    spark, expected = rows.sparkSession, rows.count()
+    is_derby = database.url.startswith("jdbc:derby")
+    rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+    for _ in range(_STAGING_ATTEMPTS):
+        with _staged(rows.repartition(writers), database, table, index) as staging:
+            if database.count(spark, staging) == expected:
+                replaces = database.has(spark, table)
+                with database.transaction(spark) as statement:
+                    if replaces:
+                        statement.execute(f"DROP TABLE {table}")
+                    statement.execute(rename.format(staging, _OWN_NAME.search(table)[0]))
+                return
+    raise RuntimeError(f"tasks kept repeating their rows; {table} is unchanged")
+
+
+def _append_chunks(rows: DataFrame, database: Database, table: str, writers: int) -> None:
+    spark, names = rows.sparkSession, ", ".join(map(quoted, rows.drop(_CHUNK).columns))
+    waiting, attempts = dict(rows.groupBy(_CHUNK).count().collect()), 0
+
+    def move(staging: str, chunk: int) -> None:
+        chosen = f"SELECT {names} FROM {staging} WHERE {quoted(_CHUNK)} = {chunk}"
+        with database.transaction(spark) as statement:
+            moved = statement.executeLargeUpdate(f"INSERT INTO {table} ({names}) {chosen}")
+            if moved != waiting[chunk]:
+                statement.getConnection().rollback()
+                return
+        del waiting[chunk]
+
+    while waiting:
+        if attempts == _STAGING_ATTEMPTS:
+            missing = sum(waiting.values())
+            raise RuntimeError(f"tasks kept repeating their rows; {table} lacks {missing} of them")
+        remaining = rows.where(F.col(_CHUNK).isin(*waiting)) if attempts else rows
+        with _staged(remaining.repartition(writers), database, table, [_CHUNK]) as staging:
+            with ThreadPoolExecutor(writers) as pool:
+                list(pool.map(partial(move, staging), list(waiting)))
+        attempts += 1
+
+
 @contextmanager
-def _staged(rows: DataFrame, database: Database) -> Iterator[str]:
-    staging = f"postbag_staging_{uuid.uuid4().hex}"
-    database.write(rows.limit(0), staging, "error")
+def _staged(
+    rows: DataFrame, database: Database, beside: str, index: Sequence[str]
+) -> Iterator[str]:
+    """A new table in the schema of another. It is dropped at the end, unless it was renamed."""
+    spark, token = rows.sparkSession, uuid.uuid4().hex
+    staging = _OWN_NAME.sub(f"postbag_staging_{token}", beside)
     try:
         database.write(rows, staging, "append")
+        if index:
+            columns = ", ".join(map(quoted, index))
+            with database.transaction(spark) as statement:
+                statement.execute(f"CREATE INDEX postbag_index_{token} ON {staging} ({columns})")
         yield staging
     finally:
-        with database.transaction(rows.sparkSession) as statement:
-            statement.execute(f"DROP TABLE {staging}")
-
-
-def _move(
-    spark: SparkSession,
-    database: Database,
-    staging: str,
-    table: str,
-    columns: Sequence[str],
-    mode: str,
-    expected: int,
-) -> bool:
-    names = ", ".join(map(quoted, columns))
-    with database.transaction(spark) as statement:
-        if mode == "overwrite":
-            statement.execute(f"DELETE FROM {table}")
-        insert = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
-        if statement.executeLargeUpdate(insert) != expected:
-            statement.getConnection().rollback()
-            return False
-    return True
+        if database.has(spark, staging):
+            with database.transaction(spark) as statement:
+                statement.execute(f"DROP TABLE {staging}")
 
 
 @dataclass(frozen=True)

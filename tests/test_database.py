@@ -4,6 +4,7 @@ import uuid
 from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from postbag import schemas
@@ -81,9 +82,25 @@ def test_overwriting_replaces_the_rows_and_appending_keeps_repeats(spark, databa
 
 
 def test_a_task_that_runs_twice_adds_no_row_twice(spark, database, table):
-    with repeating_tasks(writes=1):
-        write_table(spark.range(3), database, table, "append")
-    assert values(database.read(spark, table), "id") == [0, 1, 2]
+    for rows in (spark.range(3), spark.range(3, 9)):
+        with repeating_tasks(writes=1):
+            write_table(rows, database, table, "append")
+    assert values(database.read(spark, table), "id") == list(range(9))
+
+
+def test_an_append_moves_its_rows_in_bounded_transactions(spark, database, table):
+    write_table(spark.range(0), database, table, "append")
+    with database.transaction(spark) as statement:
+        statement.execute(f'ALTER TABLE {table} ADD CHECK ("id" <> 25)')
+    with pytest.raises(Py4JJavaError, match="constraint"):
+        write_table(spark.range(40, numPartitions=1), database, table, "append", chunk_rows=10)
+    assert values(database.read(spark, table), "id") == [*range(20), *range(30, 40)]
+
+
+def test_a_table_in_a_schema_is_overwritten_in_place(spark, database, table):
+    for size in (3, 2):
+        write_table(spark.range(size), database, f'other."{table}.x"', "overwrite")
+    assert database.count(spark, f'other."{table}.x"') == 2
 
 
 def test_a_failed_overwrite_leaves_the_table_as_it_was(spark, database, table):
