@@ -11,11 +11,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postbag.session import overridden
+from postbag.session import overridden, shuffle_width
 from postbag.sources import files
 
 _POLL_SECONDS = 0.2
 _HOLD_MILLIS = 60_000
+_FILES_PER_TASK = 16
+
+# A query takes its settings from the session as it starts, so queries start one at a time.
+_starting = threading.Lock()
 
 # State that never expires belongs on disk. The session's own choices take precedence.
 _STATE_STORE = {
@@ -64,7 +68,8 @@ class Run:
 
     By default it takes what is there at the start, and ends by itself. With an `interval` such as
     "10 seconds" it keeps looking for new files until `stop` is requested. `files_per_batch` bounds
-    each batch, per source. `after_batch` is called with the number of each finished batch.
+    each batch, per source; by default it is 16 for each task of a shuffle. `after_batch` is called
+    with the number of each finished batch.
     """
 
     checkpoint: str
@@ -80,9 +85,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType | str, run: R
         # The file source takes only folders and patterns.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if run.files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", run.files_per_batch)
+    most_files = run.files_per_batch or _FILES_PER_TASK * shuffle_width(spark)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", most_files)
     # By default, Spark skips files that are a week older than the newest it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
@@ -108,7 +112,7 @@ def run_batches(
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_or_hold).trigger(**trigger)
     state_store = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
-    with overridden(spark, state_store):
+    with _starting, overridden(spark, state_store):
         query = writer.start(checkpointLocation=run.checkpoint)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
