@@ -121,24 +121,26 @@ def catch_up_export(export: DataFrame, log: DataFrame, key: str) -> DataFrame:
     """A consistent table from an export that was read, chunk by chunk, while writes went on.
 
     Each export row reflects the log up to its `read_lsn`, and gives way to any later change. `log`
-    must start after the export's lowest `read_lsn`. `origin` and `as_of_lsn` tell where each row
-    came from. Export rows without a key are left out.
+    must start after the export's lowest `read_lsn`. `from_log` and `last_lsn` tell where each row
+    came from. Rows that end up `deleted` stay, so that no late change can revive them. Export rows
+    without a key are left out.
     """
     columns = logged_columns(log)
     exported = export.where(F.col(key).isNotNull()).select(
         key,
         *columns,
-        F.lit("export").alias("origin"),
-        F.col("read_lsn").alias("as_of_lsn"),
+        F.col("read_lsn").alias("last_lsn"),
+        F.lit(False).alias("deleted"),
+        F.lit(False).alias("from_log"),
         "row_no",
     )
     logged = row_changes(log).select(
         key,
         *image("after", columns),
-        F.lit("log").alias("origin"),
-        F.col("lsn").alias("as_of_lsn"),
-        "op",
+        F.col("lsn").alias("last_lsn"),
+        (F.col("op") == "D").alias("deleted"),
+        F.lit(True).alias("from_log"),
     )
     candidates = exported.unionByName(logged, allowMissingColumns=True)
-    newest = first_per_key(candidates, [key], [F.desc("as_of_lsn"), F.desc_nulls_last("row_no")])
-    return newest.where(~F.col("op").eqNullSafe("D")).drop("row_no", "op")
+    newest = first_per_key(candidates, [key], [F.desc("last_lsn"), F.desc_nulls_last("row_no")])
+    return newest.drop("row_no")

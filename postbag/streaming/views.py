@@ -30,39 +30,58 @@ def change_stream(base: DataFrame, key: str, source: str, run: Run) -> DataFrame
 
 
 class Replica:
-    """A copy of a table that follows the table's change log."""
+    """A copy of a table that follows the table's change log.
+
+    A stored row has the `last_lsn` that it reflects, and tells whether it is `deleted` and whether
+    it came `from_log`. A row copied from the table at some lsn wins over the change at that lsn.
+    """
+
+    _BOOKKEEPING = ["last_lsn", "deleted", "from_log"]
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         self._key = key
-        self.table = MergedTable(
-            spark, path, lambda rows: first_per_key(rows, [key], [F.desc_nulls_last("last_lsn")])
-        )
+        newest = [F.desc_nulls_last("last_lsn"), "from_log"]
+        self.table = MergedTable(spark, path, lambda rows: first_per_key(rows, [key], newest))
 
-    def read(self) -> DataFrame:
-        """The rows that exist, each with the `last_lsn` applied to it."""
-        return self.table.read().where(~F.col("deleted")).drop("deleted")
-
-    def follow(
-        self, base: DataFrame, source: str, run: Run, after_lsn: int | None = None
-    ) -> DataFrame:
-        """Merge the change files of a folder, starting from `base` if the replica is new.
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows that exist, now or in an earlier version, each with its `last_lsn`."""
+        return self.table.read(version).where(~F.col("deleted")).drop("deleted", "from_log")
 
-        If the base already holds the changes up to some position, pass that as `after_lsn`.
-        """
+    def start(self, base: DataFrame) -> None:
+        """Store a table that is older than all changes as version 0, if the replica is new."""
         if not self.table.exists():
-            unchanged = {"last_lsn": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
-            self.table.replace(base.withColumns(unchanged))
-        updates = change_stream(base, self._key, source, run).select(
+            unchanged = [F.lit(None).cast("bigint"), F.lit(False), F.lit(False)]
+            self.table.replace(base.withColumns(dict(zip(self._BOOKKEEPING, unchanged))))
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Make the next version by merging some changes, which may have been merged before."""
+        updates = row_changes(changes).select(
             self._key,
-            *image("after", value_columns(base, self._key)),
+            *image("after", value_columns(self._columns(), self._key)),
             F.col("lsn").alias("last_lsn"),
             (F.col("op") == "D").alias("deleted"),
+            F.lit(True).alias("from_log"),
         )
+        self.table.merge(updates, batch_id)
+
+    def follow(
+        self, base: DataFrame | None, source: str, run: Run, after_lsn: int | None = None
+    ) -> DataFrame:
+        """Merge the change files of a folder, starting from `base` if the replica is new.
+
+        If every row already reflects all changes up to some position, pass that as `after_lsn`.
+        """
+        if base is not None:
+            self.start(base)
+        changes = change_stream(self._columns(), self._key, source, run)
         if after_lsn is not None:
-            updates = updates.where(F.col("last_lsn") > after_lsn)
-        run_batches(updates, self.table.merge, run)
+            changes = changes.where(F.col("lsn") > after_lsn)
+        run_batches(changes, self.merge, run)
         return self.read()
 
+    def _columns(self) -> DataFrame:
+        return self.table.unfolded().drop(*self._BOOKKEEPING)
+
 
 class LatestEvents:
     """Each entity's event with the highest id; among copies, the one that arrived first."""
