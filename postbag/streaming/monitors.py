@@ -5,6 +5,7 @@ and never expires. It is kept in RocksDB, spread over the executors. The stored
 that state: a run with a new checkpoint starts them afresh and rebuilds them from the source.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 
 from postbag import schemas
 from postbag.functions import utc
+from postbag.functions.integers import floor_to
 from postbag.operators.changes import row_changes
 from postbag.operators.picks import first_per_key
 from postbag.schemas import EVENT_KEY
+from postbag.sources import files
+from postbag.sources.ledger import append
 from postbag.sources.scratch import Scratch
 from postbag.sources.tables import no_rows
 from postbag.sources.versions import MergedTable, VersionedTable
@@ -131,15 +135,21 @@ class DeliveryAlerts:
 
     It is 'late' if the delivery came after `due_at`, and 'overdue' if there is none although
     deliveries have been seen beyond that time. An alert is withdrawn if later rows disprove it.
-    Apart from the batch, only the undelivered events that are not yet due are looked at again.
+
+    An event that is not yet due is noted in a folder for the hour when it will be, and so is any
+    later news of it. A batch reads only the folders that its deliveries move the clock through.
+    """
+
+    _NOTE = """
+        event_id bigint, producer string, due_at timestamp, delivered_at timestamp, batch_id bigint
     """
 
     def __init__(self, spark: SparkSession, path: str, deadline_us: int = 15 * utc.MINUTE_US):
         self._spark = spark
         self._deadline_us = deadline_us
-        self._waiting = VersionedTable(spark, f"{path}/waiting")
+        self._path = path
         self._clock = VersionedTable(spark, f"{path}/clock")
-        newest = [F.desc("batch_id")]
+        newest = [F.desc("batch_id"), F.desc_nulls_last("alert")]
         self.table = MergedTable(
             spark, f"{path}/alerts", lambda rows: first_per_key(rows, EVENT_KEY, newest)
         )
@@ -161,6 +171,7 @@ class DeliveryAlerts:
                 utc.plus_micros(F.min("received_at"), self._deadline_us).alias("due_at"),
                 F.min("delivered_at").alias("delivered_at"),
                 F.unix_micros(F.max("delivered_at")).alias("now_us"),
+                (F.min("received_at") < F.max("received_at")).alias("due_may_have_moved"),
             )
         )
         run_batches(events, self._judge, run, mode="update")
@@ -169,31 +180,49 @@ class DeliveryAlerts:
         return self.read()
 
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
+        # Notes belong to the stream's state, so a new checkpoint starts a new generation of them.
+        before_us, generation = self._clock.read().first() if batch_id else (None, uuid.uuid4().hex)
+        waiting = f"{self._path}/waiting/{generation}"
         due_us, undelivered = F.unix_micros("due_at"), F.col("delivered_at").isNull()
         with Scratch(self._spark) as scratch:
-            batch = scratch.keep(batch)
-            events, before_us = batch.drop("now_us").dropna(subset="due_at"), F.lit(None)
-            if batch_id:
-                untouched = self._waiting.read().join(batch, EVENT_KEY, "left_anti")
-                events, before_us = events.unionByName(untouched), _only_value(self._clock.read())
-            clock = batch.agg(F.greatest(F.max("now_us"), before_us).alias("now_us"))
-            now_us = _only_value(self._clock.replace(clock))
-
+            batch = scratch.keep(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            clock = batch.agg(F.greatest(F.max("now_us"), F.lit(before_us)).alias("now_us"))
+            now_us = clock.first().now_us
+            is_due = F.coalesce(due_us < F.lit(now_us), F.lit(False))
             late = F.col("delivered_at") > F.col("due_at")
-            alert = F.when(late, "late").when(undelivered & (due_us < now_us), "overdue")
-            judged = events.withColumns({"alert": alert, "batch_id": F.lit(batch_id).cast("long")})
-            # A row without an alert withdraws one. Only an event that was due before can have any.
-            judged = judged.where(alert.isNotNull() | (due_us < before_us))
+            alert = F.when(late, "late").when(undelivered & is_due, "overdue")
+
+            events, noted = batch.dropna(subset="due_at"), self._notes(waiting, before_us, now_us)
+            newest = first_per_key(noted, EVENT_KEY, [F.desc("batch_id")])
+            expired = newest.where(undelivered).join(events, EVENT_KEY, "left_anti")
+            # A row without an alert withdraws one, or outranks a note under an outdated due time.
+            outranks = (due_us < F.lit(before_us)) | F.col("due_may_have_moved")
+            news = events.where(alert.isNotNull() | outranks).select(*noted.columns)
+            judged = news.unionByName(expired).withColumn("alert", alert)
             if batch_id:
                 self.table.merge(judged, batch_id)
             else:
                 self.table.replace(judged)
-            # Last, so that a batch that is run again still finds the events it made overdue.
-            self._waiting.replace(events.where(undelivered & alert.isNull()))
-
 
-def _only_value(table: DataFrame) -> Column:
-    return F.lit(table.first()[0])
+            hour = floor_to(due_us, utc.HOUR_US).alias("hour_us")
+            notes = events.where(~is_due).select(*noted.columns, hour).hint("rebalance", "hour_us")
+            append(notes.write.partitionBy("hour_us"), waiting)
+            # Last, so that a batch that is run again still finds the events it made overdue.
+            self._clock.replace(clock.withColumn("generation", F.lit(generation)))
+
+    def _notes(self, waiting: str, before_us: int | None, now_us: int | None) -> DataFrame:
+        """The notes on events that have come due between two readings of the clock."""
+        start_us = -(2**63) if before_us is None else before_us
+        folders = [
+            folder
+            for folder in files.matching(self._spark, f"{waiting}/hour_us=*")
+            if now_us != before_us
+            and start_us - utc.HOUR_US < int(folder.rpartition("=")[2]) < now_us
+        ]
+        if not folders:
+            return no_rows(self._spark, self._NOTE)
+        notes = self._spark.read.schema(self._NOTE).parquet(*folders)
+        return notes.where(F.unix_micros("due_at").between(start_us, now_us - 1))
 
 
 def _with_batch_time(stream: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postbag.operators.picks import first_per_key
-from postbag.operators.slices import Slices, unsliced
+from postbag.operators.slices import Slices, unsliced, with_listed_keys
 from postbag.sources.ledger import Ledger
 from postbag.sources.scratch import Scratch
 from postbag.sources.tables import no_rows
@@ -20,12 +20,13 @@ class TransactionGate:
 
     Held changes are rows of a table, not a list in one task's state, so a bulk transaction of any
     size is spread over the cluster. Nothing times out, and a repeated row completes nothing.
+    Changes that have been released drop out of that table whenever its batches are folded.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark
         self._schema = schema
-        self._held = Ledger(spark, f"{path}/held", schema, _CHANGE_KEY)
+        self._held = MergedTable(spark, f"{path}/held", self._unreleased)
         self._released = Ledger(spark, f"{path}/released", schema, _CHANGE_KEY)
         fullest = [F.desc("received")]
         self._status = MergedTable(
@@ -42,7 +43,15 @@ class TransactionGate:
 
     def held(self) -> DataFrame:
         """The changes that still wait for the rest of their transaction."""
-        return self._held.read().join(self.released(), _CHANGE_KEY, "left_anti")
+        return self._unreleased(self._stored_held())
+
+    def tidy(self) -> list[str]:
+        """Rewrite the held changes without the released ones, and retire all earlier versions.
+
+        Call it between batches. Returns the leftovers, as `VersionedTable.retire` does.
+        """
+        self._held.replace(self.held())
+        return [*self._held.retire(keep=1), *self._status.retire(keep=1)]
 
     def follow(self, source: str, run: Run) -> DataFrame:
         """Take in the change files of a folder, and return the status."""
@@ -53,18 +62,28 @@ class TransactionGate:
         return self.status()
 
     def _admit(self, batch: DataFrame, batch_id: int) -> None:
-        held = self._held.near(batch)
         with Scratch(self._spark) as scratch:
-            status = scratch.keep(_tally(batch, held.unionByName(self._released.near(batch))))
+            held, released = self._stored_held(), self._released.near(batch)
+            if self._held.exists() or self._released.exists():
+                touched = scratch.keep(batch.select("tx_id").distinct())
+                held, released = (with_listed_keys(rows, touched) for rows in (held, released))
+            status = scratch.keep(_tally(batch, held.unionByName(released)))
             waiting = batch.unionByName(held)
             changes = Slices(waiting, ["tx_id"], ["lsn"]).join(
                 first_per_key(waiting, _CHANGE_KEY, ["lsn"]), status.select("tx_id", "released")
             )
             changes = scratch.keep(unsliced(changes))
-            self._held.append_new(changes.where(~F.col("released")).drop("released"))
+            self._held.merge(changes.where(~F.col("released")).drop("released"), batch_id)
             self._released.append_new(changes.where("released").drop("released"))
             self._status.merge(status, batch_id)
 
+    def _stored_held(self) -> DataFrame:
+        return self._held.unfolded() if self._held.exists() else no_rows(self._spark, self._schema)
+
+    def _unreleased(self, changes: DataFrame) -> DataFrame:
+        once = first_per_key(changes, _CHANGE_KEY, ["lsn"])
+        return once.join(self._released.near(changes), _CHANGE_KEY, "left_anti")
+
 
 def _tally(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """The status of the transactions that the batch has a change of."""
