@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from postbag import schemas
 from postbag.operators import quality, wal
+from postbag.operators.events import first_copies
+from postbag.operators.invoices import parse_invoices
 from postbag.operators.picks import first_per_key
+from postbag.schemas import EVENT_KEY
 from postbag.session import cached
 from postbag.sources.ledger import LSN_BLOCK, Ledger
 from postbag.sources.scratch import Scratch, materialize
@@ -61,6 +64,34 @@ def sort_out_events(
         return VersionedTable(spark, clean_path).replace(sound), quarantine
 
 
+def store_invoices(feed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Add a feed's invoices to the typed tables `invoices` and `lines` under a path; return both.
+
+    An unsound one goes whole to `quarantine`, with its `reason`. Nothing is stored twice, and an
+    invoice is stored only after its lines.
+    """
+    spark, is_invoice = feed.sparkSession, F.col("event_type").startswith("invoice.")
+    # A copy of another type may be an event's first, but its content need not be shuffled.
+    content = {name: F.when(is_invoice, F.col(name)) for name in ("payload", "headers")}
+    events = first_copies(feed.withColumns(content)).where(is_invoice)
+
+    def store(name: str, rows: DataFrame, *further_keys: str) -> DataFrame:
+        ledger = Ledger(spark, f"{path}/{name}", rows.schema, [*EVENT_KEY, *further_keys])
+        ledger.append_new(rows)
+        return ledger.read()
+
+    with Scratch(spark) as scratch:
+        parsed = scratch.keep(parse_invoices(events))
+        store("quarantine", parsed.where(F.isnotnull("reason")).select(*events.columns, "reason"))
+        sound = parsed.where(F.isnull("reason"))
+        numbered = sound.select(*EVENT_KEY, F.posexplode("lines").alias("place", "line")).select(
+            *EVENT_KEY, (F.col("place") + 1).alias("line_no"), "line.*"
+        )
+        lines = store("lines", numbered, "line_no")
+        heads = sound.select(*EVENT_KEY, "entity_id", "event_type", "occurred_at", "amount_cents")
+        return store("invoices", heads), lines
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     """Each line's verdict, with its members only if it is sound and its text only if it is bad."""
     verdict = F.col("verdict")
@@ -81,7 +112,7 @@ def _store(parsed: DataFrame, changes_path: str, quarantine_path: str) -> None:
     sound = parsed.where(verdict == "sound").drop("verdict", "line")
     changes = first_per_key(sound, ["lsn"], ["line_no"])
     wal_change_ledger(spark, changes_path).append_new(
-        changes.withColumn("table", _folder_name(F.col("table_name"))), source=sound
+        changes.withColumn("table", _folder_name(F.col("table_name"))), sound, position="line_no"
     )
 
 

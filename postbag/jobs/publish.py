@@ -1,19 +1,22 @@
-"""Publishing outbox rows to a ledger, and clearing out those that have been delivered."""
+"""Publishing outbox rows and row changes to ledgers, and clearing out what has been delivered."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postbag import schemas
+from postbag.operators.changes import visible_changes
 from postbag.operators.delivery import pending_events
 from postbag.operators.outbox import build_envelope, outbox_events, rejection_reason
 from postbag.operators.picks import first_per_key
+from postbag.operators.slices import Slices, key_sum, unsliced
 from postbag.schemas import EVENT_KEY
 from postbag.session import cached
-from postbag.sources.ledger import Ledger
+from postbag.sources.ledger import LSN_BLOCK, Ledger
+from postbag.sources.scratch import Scratch
 from postbag.sources.versions import VersionedTable
 
 
@@ -65,6 +68,26 @@ def publish_rows(
     return publication
 
 
+def publish_table(
+    base: DataFrame, log: DataFrame, key: str, visible: Column, columns: Sequence[str], path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Publish some rows and columns of a table as a starting `copy` and `changes`; return both.
+
+    `visible` is a condition on the table's columns, published or not. A change's `tx_size` counts
+    the published changes of its transaction so far. A rerun adds only changes that are new.
+    """
+    spark, starting = base.sparkSession, base.where(visible).select(key, *columns)
+    copy = VersionedTable(spark, f"{path}/copy")
+    if not copy.exists():
+        copy.replace(starting)
+    with Scratch(spark) as scratch:
+        seen = scratch.keep(visible_changes(log, key, visible, columns))
+        sized = unsliced(Slices(seen, ["tx_id"], ["lsn"]).scan(seen, tx_size=key_sum(F.lit(1))))
+        changes = Ledger(spark, f"{path}/changes", sized.schema, ["lsn"], LSN_BLOCK)
+        changes.append_new(sized, source=seen)
+    return copy.read(), changes.read()
+
+
 def purge_delivered(
     producer: str,
     outbox: DataFrame,
@@ -76,7 +99,8 @@ def purge_delivered(
     """Move a producer's long-delivered rows to its archive. Returns the new outbox and the archive.
 
     The archive is written first and takes each row once, so a stop between the two writes loses
-    nothing and the next run completes the move. Undelivered rows stay, however old they are.
+    nothing and the next run completes the move. Undelivered rows stay, however old they are. A row
+    that an earlier run archived does not come back, whatever the cutoff is now.
     """
     spark = outbox.sparkSession
     first_deliveries = (
@@ -87,6 +111,7 @@ def purge_delivered(
     expired = F.coalesce(F.col("first_delivered_at") < F.lit(delivered_before), F.lit(False))
     with cached(outbox.join(first_deliveries, "id", "left")) as rows:
         archive = Ledger(spark, archive_path, rows.schema, ["id"])
+        archived = archive.near(outbox).select("id")
         archive.append_new(rows.where(expired))
-        staying = rows.where(~expired).select(*outbox.columns)
+        staying = rows.where(~expired).join(archived, "id", "left_anti").select(*outbox.columns)
         return VersionedTable(spark, outbox_path).replace(staying), archive.read()

@@ -163,6 +163,24 @@ def compact_changes(log: DataFrame, key: str) -> DataFrame:
     )
 
 
+def visible_changes(log: DataFrame, key: str, visible: Column, columns: Sequence[str]) -> DataFrame:
+    """The changes as someone sees them who knows only the `visible` rows and some `columns`.
+
+    An update that brings a row into view is an insert, and one that takes it out a delete. Gives
+    each such change once, with the key, `lsn`, `op`, `tx_id` and the new values.
+    """
+    rows, logged = row_changes(log), logged_columns(log)
+    for side, op_without in (("before", "I"), ("after", "D")):
+        as_row = rows.withColumns({name: F.col(f"{side}_{name}") for name in logged})
+        seen = (F.col("op") != op_without) & visible.eqNullSafe(True)
+        rows = as_row.withColumn(f"_seen_{side}", seen)
+    before, after = F.col("_seen_before"), F.col("_seen_after")
+    op = F.when(~before, "I").when(~after, "D").otherwise("U")
+    published = rows.where(before | after).withColumn("op", op).where(changes_anything(columns))
+    values = (F.when(after, F.col(name)).alias(name) for name in columns)
+    return first_per_key(published.select(key, "lsn", "op", "tx_id", *values), ["lsn"], ["lsn"])
+
+
 def column_changes(log: DataFrame, key: str) -> DataFrame:
     """An audit trail: one row per change and column that it altered, with both values as text."""
     columns = logged_columns(log)

@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postbag.jobs import replicas
+from postbag.jobs import erasure, publish, replicas
 from postbag.operators import changes, history, snapshots, transactions
 from postbag.operators.events import first_copies
 from postbag.plans import calendar
 from postbag.sources.scratch import new_folder
 from postbag.sources.tables import load
 from postbag.sources.versions import VersionedTable
+from postbag.streaming.views import Replica
 
 KEY = "account_id"
 PRODUCER = "billing"
 ENTITY = "account"
+PERSONAL_COLUMNS = ["holder", "notes"]
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +76,14 @@ def table_as_of(
 
 
 def undo_changes(
-    spark: SparkSession, folder: str, since: datetime = calendar.ROLL_BACK_TO
+    spark: SparkSession,
+    folder: str,
+    since: datetime = calendar.ROLL_BACK_TO,
+    snapshot_taken: datetime = calendar.NEW_SNAPSHOT_TAKEN,
 ) -> DataFrame:
     """The new snapshot, rolled back by the before values of the change log."""
     table, log = load(spark, folder, "accounts_new"), load(spark, folder, "account_changes")
-    return changes.undo_changes(table, log, KEY, since, calendar.NEW_SNAPSHOT_TAKEN)
+    return changes.undo_changes(table, log, KEY, since, snapshot_taken)
 
 
 def compact_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,13 +106,18 @@ def change_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return history.change_chain_breaks(*_base_and_log(spark, folder), KEY)
 
 
-def replica_drift(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def replica_drift(
+    spark: SparkSession,
+    folder: str,
+    snapshot_taken: datetime = calendar.NEW_SNAPSHOT_TAKEN,
+    store: str | None = None,
+) -> DataFrame:
     """Where a replica built from the log differs from the new snapshot. Stores the repairs."""
     store = store or new_folder(spark)
     base, log = _base_and_log(spark, folder)
     return replicas.reconcile_replica(
         base,
-        log.where(F.col("committed_at") < F.lit(calendar.NEW_SNAPSHOT_TAKEN)),
+        log.where(F.col("committed_at") < F.lit(snapshot_taken)),
         load(spark, folder, "accounts_new"),
         KEY,
         f"{store}/repairs",
@@ -143,6 +154,69 @@ def parent_first_order(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.parent_first_order(load(spark, folder, "accounts_new"), KEY, "parent_id")
 
 
+def publish_filtered_changes(
+    spark: SparkSession, folder: str, store: str | None = None
+) -> DataFrame:
+    """Publish the balance and parent of the active accounts as a starting copy and a change log."""
+    store, active = store or new_folder(spark), F.col("status") == "active"
+    base, log = _base_and_log(spark, folder)
+    columns = ["balance_cents", "parent_id"]
+    copy, published = publish.publish_table(base, log, KEY, active, columns, store)
+    both = published.unionByName(copy.withColumn("op", F.lit("R")), allowMissingColumns=True)
+    return both.select(KEY, "lsn", "op", "tx_id", "tx_size", *columns)
+
+
+def erase_deleted_accounts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store six tables without the personal content of deleted accounts, and report what went."""
+    store = store or new_folder(spark)
+    erased_before = VersionedTable(spark, f"{store}/report").exists()
+
+    def current(name: str) -> DataFrame:
+        if erased_before:
+            return VersionedTable(spark, f"{store}/{name}").read()
+        return load(spark, folder, name)
+
+    is_own = F.col("producer") == PRODUCER
+    own_entity, own_event = (F.when(is_own, F.col(name)) for name in ("entity_id", "event_id"))
+    logged = [f"{side}_{name}" for side in ("before", "after") for name in PERSONAL_COLUMNS]
+    layouts = {
+        "accounts_old": (KEY, F.col(KEY), PERSONAL_COLUMNS),
+        "accounts_new": (KEY, F.col(KEY), PERSONAL_COLUMNS),
+        "account_export": ("row_no", F.col(KEY), PERSONAL_COLUMNS),
+        "account_changes": ("lsn", F.col(KEY), logged),
+        "event_feed": ("feed_offset", own_entity, ["payload", "headers"], own_event),
+        "billing_outbox": ("id", F.col("aggregate_id"), ["payload", "context"], F.col("id")),
+    }
+    tables = {name: erasure.Holding(current(name), *layout) for name, layout in layouts.items()}
+    gone = erasure.deleted_accounts(tables["account_changes"].rows, KEY)
+    return erasure.erase_accounts(gone, tables, store)
+
+
+def retire_versions(
+    spark: SparkSession,
+    folder: str,
+    cutoffs: Sequence[datetime] = calendar.VERSION_CUTOFFS,
+    keep: int = 2,
+    store: str | None = None,
+) -> DataFrame:
+    """Make a replica version per cutoff, retire the oldest, go on, and return all that remain."""
+    replica = Replica(spark, store or new_folder(spark), KEY)
+    base, log = _base_and_log(spark, folder)
+    period = 1 + sum((F.col("committed_at") >= F.lit(cutoff)).cast("int") for cutoff in cutoffs)
+    last = len(cutoffs) + 1
+
+    replica.start(base)
+    for version in range(replica.table.versions()[-1] + 1, last):
+        replica.merge(log.where(period == version), version)
+    if last not in replica.table.versions():
+        replica.table.retire(keep)
+        # A source may send old changes again at any time. Those of the first period come here.
+        replica.merge(log.where(period.isin(1, last)), last)
+    versions = replica.table.versions()
+    numbered = (replica.read(n).select(F.lit(n).alias("version_no"), "*") for n in versions)
+    return reduce(DataFrame.union, numbered)
+
+
 def _snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, folder, "accounts_old"), load(spark, folder, "accounts_new")
 

@@ -10,7 +10,7 @@ from postbag.jobs import ingest, upkeep
 from postbag.operators import counters, events, forecast, lineage, quality, sizing, sketches
 from postbag.operators.events import first_copies, header_count
 from postbag.plans import calendar
-from postbag.schemas import EVENT_COLUMNS, LATEST_COLUMNS
+from postbag.schemas import EVENT_COLUMNS, EVENT_KEY, LATEST_COLUMNS
 from postbag.sources.scratch import materialize, new_folder
 from postbag.sources.tables import load
 from postbag.sources.versions import VersionedTable
@@ -69,6 +69,15 @@ def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return quality.payload_schema_drift(first_copies(load(spark, folder, "event_feed")))
 
 
+def unpack_invoices(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store the invoice events as typed invoices and lines, and return the two joined."""
+    feed = load(spark, folder, "event_feed")
+    invoices, lines = ingest.store_invoices(feed, store or new_folder(spark))
+    described = ["entity_id", "event_type", "occurred_at", "amount_cents", "sku", "qty"]
+    joined = invoices.join(lines, EVENT_KEY, "left").fillna({"line_no": 0})
+    return joined.select("producer", "event_id", "line_no", *described)
+
+
 def id_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The holes in each producer's ids, and how many delivered events each one hides."""
     feed = load(spark, folder, "event_feed")
@@ -113,7 +122,7 @@ def hot_entities(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_window_sizing(
     spark: SparkSession, folder: str, windows_s: Sequence[int] = (60, 600, 3600, 86_400, 604_800)
 ) -> DataFrame:
-    """The repeats let through and the late events dropped by remembering ids only so long."""
+    """The most repeats let through, and late events dropped, by remembering ids only so long."""
     return sizing.dedupe_windows(load(spark, folder, "event_feed"), windows_s)
 
 
@@ -123,12 +132,15 @@ def balance_relay_slots(spark: SparkSession, folder: str, slots: int = 16) -> Da
 
 
 def volume_forecast(
-    spark: SparkSession, folder: str, start: datetime = calendar.TRAINING_ENDS
+    spark: SparkSession,
+    folder: str,
+    start: datetime = calendar.TRAINING_ENDS,
+    half_life_weeks: int = 8,
 ) -> DataFrame:
     """Each producer's forecast hourly volume for a week, beside the actual one."""
     volumes = materialize(forecast.hourly_volume(load(spark, folder, "event_feed")))
     return (
-        forecast.forecast_week(volumes, start)
+        forecast.forecast_week(volumes, start, half_life_weeks)
         .join(volumes.withColumnRenamed("volume", "actual"), ["producer", "hour_start"], "left")
         .fillna({"actual": 0})
     )

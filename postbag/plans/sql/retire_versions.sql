@@ -1,0 +1,16 @@
+WITH versions(version_no, cutoff) AS (
+    VALUES (2, TIMESTAMPTZ '2025-03-15 00:00:00+00'), (3, TIMESTAMPTZ '2025-03-22 00:00:00+00'),
+           (4, NULL)
+), states AS (
+    SELECT version_no, account_id, holder, status, balance_cents, parent_id, notes,
+           NULL::BIGINT AS last_lsn, false AS deleted
+    FROM accounts_old, versions
+    UNION ALL
+    SELECT version_no, account_id, after_holder, after_status, after_balance_cents,
+           after_parent_id, after_notes, lsn, op = 'D'
+    FROM account_changes JOIN versions ON coalesce(committed_at < cutoff, true)
+    WHERE op IN ('I', 'U', 'D')
+)
+SELECT * EXCLUDE (deleted) FROM states
+QUALIFY NOT deleted
+    AND row_number() OVER (PARTITION BY version_no, account_id ORDER BY last_lsn DESC) = 1

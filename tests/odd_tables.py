@@ -20,6 +20,7 @@ TYPES = ["account.created", "account.updated", "account.deleted"] * 3
 TYPES += ["parcel.scanned", "account.deleted ", "Account.Deleted", ".deleted", "", "  ", "\t"]
 TEXTS = [None, "", "null", "open", "Open", "open ", "two\nlines", 'say " hi"', "\N{PACKAGE}"]
 TEXTS += ["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"]
+TEAMS = [None, "ops", "Ops", "../a b"]
 HEADER_VALUES = [None, "", "0000", "0000", "t1", "t2", "T1"]
 DOCUMENTS = [
     None,
@@ -62,6 +63,11 @@ def generate(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         draw.shuffle(rows)
+    for listing in tables["header_opt_in"]:
+        listing["team"] = draw.choice(TEAMS)
+    for row in tables["accounts_old"] + tables["account_changes"]:
+        statuses = ["before_status", "after_status"] if "op" in row else ["status"]
+        row |= draw.some_of(dict.fromkeys(statuses, "active"), 0.25)
     return tables
 
 

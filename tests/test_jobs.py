@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postbag import schemas
-from postbag.jobs import ingest, publish, replicas, upkeep
+from postbag.jobs import erasure, ingest, publish, replicas, upkeep
 from postbag.operators import changes, delivery
 from postbag.operators.events import first_copies
 from postbag.plans import accounts, calendar, deliveries, expected_sql, feed, outboxes
@@ -72,6 +72,11 @@ def test_a_purge_that_stops_between_its_writes_is_completed_by_the_next(spark, o
     assert bag(archive) + bag(stored(spark, store, "outbox/shipping")) == bag(original)
 
 
+def test_a_purge_with_an_earlier_cutoff_brings_no_archived_row_back(spark, odd_folder, store):
+    first = bag(outboxes.purge_delivered(spark, odd_folder, store=store))
+    assert bag(outboxes.purge_delivered(spark, odd_folder, before=march(6), store=store)) == first
+
+
 def test_ingesting_stores_changes_per_table_and_nothing_twice(spark, store, tmp_path):
     # The cut-off line is made up for the test.
     cut_off = (3, "seg-0", "{")
@@ -126,7 +131,7 @@ def test_a_bootstrap_records_its_position_and_the_rows_without_a_key(spark, stor
     log = frame(spark, schemas.ACCOUNT_CHANGES, log)
     replica = replicas.bootstrap_replica(export, log, KEY, *paths)
     assert bag(replica, KEY, "origin") == Counter([(1, "export"), (3, "log")])
-    assert bag(stored(spark, store, "position")) == Counter([(10, 30)])
+    assert bag(stored(spark, store, "position")) == Counter([(10,)])
     assert values(stored(spark, store, "quarantine"), "row_no") == [1]
 
 
@@ -188,3 +193,61 @@ def test_a_dead_letter_that_the_feed_lacks_is_staged_without_content(spark, stor
     events, ledger = frame(spark, schemas.EVENT_FEED, []), frame(spark, schemas.DELIVERY_LEDGER, [])
     staged = upkeep.stage_redrive(events, failures, ledger, store)
     assert bag(staged, "event_id", "entity_id", "cause") == Counter([(1, None, "(no message)")])
+
+
+def test_dead_letters_are_staged_by_their_true_cause(spark, store):
+    # The messages are made up for the test. An event's tens are its true cause.
+    last_failures = {
+        10: (503, "disk full on /data/1"),
+        11: (500, "Disk full"),
+        20: (503, "TLS certificate expired"),
+        30: (429, "slow down"),
+        31: (429, "quota 7 used up"),
+    }
+    attempts = [
+        (10 * event_id + n, "a", event_id, march(1, hours=n), None, *failure)
+        for event_id, last in last_failures.items()
+        for n, failure in enumerate([(None, "no answer")] * 4 + [last])
+    ]
+    failures = frame(spark, schemas.SEND_FAILURES, attempts)
+    events, ledger = frame(spark, schemas.EVENT_FEED, []), frame(spark, schemas.DELIVERY_LEDGER, [])
+    staged = upkeep.stage_redrive(events, failures, ledger, store)
+    pairs = bag(staged, F.expr("event_id div 10"), "cause_id")
+    assert sorted(pairs.values()) == [1, 2, 2] and len({cause for _, cause in pairs}) == 3
+
+
+def test_an_erasure_survives_a_stop_and_changes_nothing_else(spark, odd_folder, store):
+    with crash(VersionedTable, "replace", call=4):
+        accounts.erase_deleted_accounts(spark, odd_folder, store)
+    report = accounts.erase_deleted_accounts(spark, odd_folder, store)
+    assert_equals_sql(report, expected_sql("erase_deleted_accounts"), odd_folder)
+    assert accounts.erase_deleted_accounts(spark, odd_folder, store).isEmpty()
+
+    before, after = load(spark, odd_folder, "event_feed"), stored(spark, store, "event_feed")
+    erased = F.col("feed_offset").isin(values(report.where("table_name = 'event_feed'"), "row_key"))
+    assert whole(after.where(~erased)) == whole(before.where(~erased))
+    assert bag(after.drop("payload", "headers")) == bag(before.drop("payload", "headers"))
+    blank = bag(after.where(erased), "payload", F.to_json("headers"))
+    assert set(blank) == {(None, "{}"), (None, None)}
+
+
+def test_a_table_that_still_holds_erased_content_is_not_put_to_use(spark, odd_folder, store):
+    with mock.patch.object(erasure, "_erased", lambda _, column: F.col(column)):
+        with pytest.raises(ValueError, match="not erased"):
+            accounts.erase_deleted_accounts(spark, odd_folder, store)
+    assert not VersionedTable(spark, f"{store}/account_changes").exists()
+
+
+def test_published_changes_lead_from_the_published_copy_to_the_visible_rows(spark, store):
+    def moved(lsn, account_id, before, after, balance):
+        statuses = {"before_status": before, "after_status": after}
+        return change(lsn, "U", account_id, tx_id=1, after_balance_cents=balance, **statuses)
+
+    base = frame(spark, schemas.ACCOUNTS, [(1, "x", "on"), (2, "x", None), (3, "x", "on")])
+    log = [moved(1, 1, "on", "off", 5), moved(2, 2, None, "on", 6), moved(3, 3, "on", "on", None)]
+    arguments = frame(spark, schemas.ACCOUNT_CHANGES, log * 2), KEY, F.col("status") == "on"
+    for _ in range(2):
+        copy, published = publish.publish_table(base, *arguments, ["balance_cents"], store)
+    assert bag(published) == Counter([(1, 1, "D", 1, None, 2), (2, 2, "I", 1, 6, 2)])
+    as_log = published.withColumnRenamed("balance_cents", "after_balance_cents")
+    assert bag(changes.apply_changes(copy, as_log, KEY)) == Counter([(2, 6), (3, None)])

@@ -11,10 +11,11 @@ import pytest
 
 from postbag import schemas
 from postbag.plans import expected_sql, streams
+from postbag.session import overridden
 from postbag.sources.database import configured_database
 from postbag.sources.ledger import Ledger
 from postbag.sources.tables import table_path
-from postbag.streaming import relay
+from postbag.streaming import fan_out, ordering, relay
 from postbag.streaming.runner import Run, StopRequest, read_stream, run_batches
 from tests import odd_tables
 from tests.support import add_file, assert_equals_sql, bag, crash, event, frame, march, values
@@ -46,6 +47,12 @@ def run(tmp_path):
     return Run(f"{tmp_path}/checkpoint", files_per_batch=1)
 
 
+@pytest.fixture
+def small_ordered_files(spark):
+    with overridden(spark, {ordering.ROWS_PER_FILE: "150"}):
+        yield
+
+
 def without_its_checkpoint(run):
     return Run(f"{run.checkpoint}-new", files_per_batch=3)
 
@@ -88,6 +95,8 @@ def test_a_drain_takes_bounded_batches_of_only_what_was_there(spark, source, led
     reports = [totals(relay.drain(spark, source, ledger, run)) for _ in range(3)]
     figures = [(r["rows_read"], r["events_delivered"], r["ledger_rows"]) for r in reports]
     assert figures == [(8, 5, 5), (2, 1, 6), (0, 0, 6)]
+    remaining = [(r["rows_remaining"], r["events_remaining"]) for r in reports]
+    assert remaining == [(2, 1), (0, 0), (0, 0)]
     files = relay.progress(spark, run).select("batch_id", "file").distinct()
     assert values(files, "batch_id") == [0, 0, 0, 1, 2]
     assert not spark.streams.active
@@ -104,6 +113,63 @@ def test_a_stopped_drain_reports_what_remains_and_resumes(spark, source, ledger,
     )
 
 
+def test_a_report_is_exact_after_a_crash_and_opens_no_other_folder(spark, source, ledger, run):
+    with crash(Ledger, "append_new", call=4, after=True):
+        relay.drain(spark, source, ledger, run)
+    stopped = replace(run, stop=StopRequest())
+    stopped.stop.make()
+    for later, remaining, folders in ((stopped, 1, {"id_block=0"}), (run, 0, set())):
+        report = relay.drain(spark, source, ledger, later)
+        assert (totals(report)["ledger_rows"], totals(report)["rows_remaining"]) == (5, remaining)
+        assert {f.split("/")[-2] for f in report.inputFiles() if "/ledger/" in f} == folders
+    anew = totals(relay.drain(spark, source, ledger, without_its_checkpoint(run)))
+    assert (anew["ledger_rows"], anew["events_delivered"]) == (5, 0)
+
+
+def test_a_copy_that_comes_after_a_later_one_is_reported(spark, source, ledger, run):
+    add_file(source, schemas.EVENT_FEED, [event(0, 2), event(9, 1)])
+    assert values(relay.relay(spark, source, ledger, run), "feed_offset") == FIRST_OFFSETS
+    assert bag(relay.relay_ledger(spark, ledger).overtaken()) == Counter([(2, "a", 0, 2)])
+
+
+@pytest.mark.usefixtures("small_ordered_files")
+@pytest.mark.parametrize(
+    ("plan", "files_per_batch"),
+    [
+        (streams.relay_stream, 1),
+        (streams.relay_stream, 2),
+        (streams.relay_to_database, 2),
+        (streams.stream_ingest_wal_lines, 1),
+        (streams.stream_fan_out, 2),
+    ],
+)
+def test_a_shuffled_table_is_relayed_in_order(spark, odd_folder, tmp_path, plan, files_per_batch):
+    batches, in_database = [], plan is streams.relay_to_database
+    run = Run(f"{tmp_path}/checkpoint", files_per_batch, after_batch=batches.append)
+    store = f"test_{uuid.uuid4().hex}" if in_database else f"{tmp_path}/store"
+    result = plan(spark, odd_folder, store, run)
+    assert max(batches) >= 1
+    assert_equals_sql(result, expected_sql(plan.__name__), odd_folder)
+
+
+def test_a_broken_inbox_holds_up_no_other_and_catches_up(spark, source, run, tmp_path):
+    listings = [("a", None, "first"), ("a", "thing.changed", "second"), ("b", None, "second")]
+    subscriptions, run = frame(spark, schemas.HEADER_OPT_IN, listings), Run(run.checkpoint)
+    obstacle = tmp_path / fan_out.folder_name("first")
+    obstacle.touch()
+    with pytest.raises(ExceptionGroup, match="first"):
+        fan_out.fan_out(source, subscriptions, str(tmp_path), run)
+    second = fan_out.inbox(spark, str(tmp_path), "second").read()
+    assert values(second, "feed_offset") == FIRST_OFFSETS
+
+    obstacle.unlink()
+    for later in (run, without_its_checkpoint(run)):
+        inboxes = fan_out.fan_out(source, subscriptions, str(tmp_path), later)
+        assert bag(inboxes, "team") == Counter({("first",): 4, ("second",): 5})
+    headers = {row.team: row.headers for row in inboxes.where("feed_offset = 1").collect()}
+    assert headers == {"first": None, "second": {"x": "1"}}
+
+
 def test_a_signal_lets_the_batch_in_flight_finish_and_is_no_failure(spark, source, run):
     finished, queries = [], []
 
@@ -149,6 +215,8 @@ def test_a_database_gets_each_missing_event_once_despite_a_crash(spark, source,
     inserted = [("a", 1, 1), ("a", 4, 1), ("a", 2_500_000, 1), ("b", 1, 1)]
     held = bag(database.read(spark, table), "producer", "event_id", "entity_id")
     assert held == Counter([("a", 2, None), ("b ", 1, None), *inserted])
+    indexes = "SYS.SYSCONGLOMERATES JOIN SYS.SYSTABLES USING (TABLEID)"
+    assert database.count(spark, indexes, f"ISINDEX AND TABLENAME = '{table.upper()}'") == 1
 
 
 def test_widely_scattered_ids_are_all_found_in_the_database(spark):
@@ -159,6 +227,7 @@ def test_widely_scattered_ids_are_all_found_in_the_database(spark):
     assert database.read(spark, table).count() == 600
 
 
+@pytest.mark.usefixtures("small_ordered_files")
 def test_raw_log_lines_are_stored_once_despite_a_crash(spark, run, tmp_path):
     lines = sorted(odd_tables.generate(seed=2)["wal_lines"], key=lambda line: line["line_no"])
     folder, store = odd_tables.write({}, tmp_path, files=1), f"{tmp_path}/store"

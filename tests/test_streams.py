@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postbag import schemas
+from postbag.jobs import replicas
 from postbag.plans import expected_sql, streams
 from postbag.sources.ledger import Ledger
 from postbag.sources.versions import MergedTable
 from postbag.streaming import monitors, views
+from postbag.streaming.joined import ParentView
 from postbag.streaming.runner import Run
 from postbag.streaming.transactions import TransactionGate
 from tests.support import (
@@ -29,6 +31,8 @@ IN_ANY_ORDER = [
     streams.stream_publish_outboxes,
     streams.stream_changes_to_events,
     streams.replicate_stream,
+    streams.replicate_from_export,
+    streams.stream_joined_view,
     streams.stream_latest_state,
     streams.stream_row_history,
     streams.stream_transactions,
@@ -96,6 +100,37 @@ def test_a_replica_goes_on_after_the_position_that_its_base_holds(spark, source,
     assert bag(replica, "account_id", "holder") == Counter([(1, "new"), (3, None)])
 
 
+def test_no_change_is_lost_or_misapplied_between_export_and_stream(spark, source, store, run):
+    exported = [(1, 1, 10), (2, 2, 50, "exported"), (3, 3, 10)]
+    at_hand = [change(30, "D", 3)]
+    late = [change(20, "D", 1), change(25, "U", 3), change(40, "U", 2), change(50, "D", 2)]
+    late += [change(10, "I", 4), change(11, "I", 5)]
+    add_file(source, schemas.ACCOUNT_CHANGES, late)
+    export = frame(spark, schemas.ACCOUNT_EXPORT, exported)
+    early, whole = (frame(spark, schemas.ACCOUNT_CHANGES, log) for log in (at_hand, at_hand + late))
+
+    streamed = replicas.replicate_from_export(export, early, source, "account_id", store, run)
+    at_once = replicas.bootstrap_replica(export, whole, "account_id", *(store + n for n in "123"))
+    assert bag(streamed) == bag(at_once.drop("origin"))
+    assert bag(streamed, "account_id", "holder") == Counter([(2, "exported"), (5, None)])
+
+
+def test_a_parents_change_reaches_its_present_children_only(spark, source, store, run):
+    orphans = [(1, "", 9), (2, "", 9)]
+    base = frame(spark, "account_id bigint, holder string, parent_id bigint", orphans)
+    view = ParentView(spark, store, "account_id", "parent_id", ["holder"])
+
+    def parents_after(*changes):
+        add_file(source, schemas.ACCOUNT_CHANGES, changes)
+        children = view.follow(base, source, run).where("account_id < 9").orderBy("account_id")
+        return [(row.parent_found, row.parent_holder) for row in children.collect()]
+
+    assert parents_after(change(5, "I", 9, after_holder="a")) == [(True, "a"), (True, "a")]
+    own_parent = change(6, "U", 2, after_holder="own", after_parent_id=2)
+    assert parents_after(own_parent, change(4, "D", 9)) == [(True, "a"), (True, "own")]
+    assert parents_after(change(7, "D", 9, after_holder="b")) == [(False, None), (True, "own")]
+
+
 def test_a_late_change_splits_a_period_and_renumbers_the_later_ones(spark, source, store, run):
     base = frame(spark, schemas.ACCOUNTS, [(1,)])
     history = views.History(spark, store, "account_id")
@@ -114,10 +149,11 @@ def test_a_transaction_is_held_across_runs_until_its_last_change(spark, source,
     assert (values(gate.held(), "lsn"), values(gate.released(), "lsn")) == ([1], [3])
 
     add_file(source, schemas.ACCOUNT_CHANGES, [second])
-    with crash(Ledger, "append_new", call=2, after=True):
+    with crash(Ledger, "append_new", after=True):
         gate.follow(source, run)
     assert values(gate.follow(source, run), "released") == [True, True]
     assert (values(gate.held(), "lsn"), values(gate.released(), "lsn")) == ([], [1, 2, 3])
+    assert gate.tidy() == [] and spark.read.parquet(f"{store}/held/0*").isEmpty()
 
 
 def test_alerts_follow_the_deliveries_and_are_withdrawn_when_disproved(spark, source, store, run):
@@ -133,3 +169,20 @@ def test_alerts_follow_the_deliveries_and_are_withdrawn_when_disproved(spark, so
         after_delivering(99, minute=16)
     assert after_delivering(1, minute=16) == {1: "late", 2: "overdue"}
     assert after_delivering(2, minute=15) == {1: "late"}
+
+
+def test_waiting_events_are_noted_once_and_old_notes_raise_nothing(spark, source, store, run):
+    alerts, deliveries = monitors.DeliveryAlerts(spark, store), f"{source}-deliveries"
+    add_file(deliveries, schemas.DELIVERY_LEDGER, [])
+    for first in (0, 10, 20):
+        rows = [event(n, n, received_at=march(1, hours=5)) for n in range(first, first + 10)]
+        add_file(source, schemas.EVENT_FEED, rows)
+    alerts.follow(source, deliveries, run)
+    assert spark.read.parquet(f"{store}/waiting", recursiveFileLookup=True).count() == 30
+
+    add_file(source, schemas.EVENT_FEED, [event(98, 0), event(99, 1)])
+    add_file(deliveries, schemas.DELIVERY_LEDGER, [("a", 0, march(1)), ("a", 2, march(1))])
+    add_file(deliveries, schemas.DELIVERY_LEDGER, [("a", 99, march(1, hours=2))])
+    add_file(deliveries, schemas.DELIVERY_LEDGER, [("a", 99, march(2))])
+    overdue = [(1, march(1, minutes=15)), *((n, march(1, hours=5.25)) for n in range(3, 30))]
+    assert bag(alerts.follow(source, deliveries, run), "event_id", "due_at") == Counter(overdue)
