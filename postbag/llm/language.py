@@ -26,6 +26,9 @@ _GRAM_LETTERS = 3
 _LETTER_BITS = 21
 _MAX_MODEL_VALUES = 2**23
 
+# The length of a profile of 25 different trigrams. Fewer have a low cosine in any language.
+_TELLING_LENGTH = 5
+
 # Profiles are made for a tile of texts and trigrams at a time, as one matrix product.
 _TILE_TEXTS = 256
 _TILE_BYTES = 2**21
@@ -99,14 +102,16 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, unchanged, that have letters and score at least `min_score` for some language.
 
-    By default that rejects only texts that resemble no language more than chance would. An empty
-    model rejects only the texts without letters. Each row is judged alone, repeated or not.
+    By default that rejects only texts that resemble no language more than chance would. A text of a
+    few words is not rejected for its score, and an empty model rejects only texts without letters.
+    Each row is judged alone, repeated or not.
     """
     if min_score is None:
         min_score = model.chance_score if model.languages else 0.0
     guess = _guess(docs.sparkSession, model).alias("guess")
     guessed = spread(docs).select(F.struct("*").alias("row"), guess)
-    accepted = F.col("guess.has_letters") & (F.col("guess.score") >= min_score)
+    length = F.col("guess.length")
+    accepted = (length > 0) & ((F.col("guess.score") >= min_score) | (length < _TELLING_LENGTH))
     return guessed.where(accepted).select("row.*")
 
 
@@ -126,7 +131,7 @@ def letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
 def _guess(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double, has_letters boolean")
+    @F.arrow_udf("lang_pred string, score double, length double")
     def guess(texts: pa.Array) -> pa.Array:
         sizes = np.maximum(pc.binary_length(texts).to_numpy(), _TILE_BYTES // _TILE_TEXTS)
         tiles = runs(sizes, _TILE_BYTES)
@@ -140,14 +145,14 @@ def _guess(spark: SparkSession, model: LanguageModel) -> Column:
 def _nearest(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
     bundles = profiles(texts, model.prototypes.shape[1])
     cosines = np.einsum("td,ld->tl", _unit(bundles), model.prototypes)
-    has_letters = bundles.any(axis=1)
+    lengths = np.sqrt(np.square(bundles).mean(axis=1))
     names = [
-        model.languages[row.argmax()] if lettered and model.languages else UNDETERMINED
-        for row, lettered in zip(cosines, has_letters)
+        model.languages[row.argmax()] if length and model.languages else UNDETERMINED
+        for row, length in zip(cosines, lengths)
     ]
     scores = np.minimum(cosines.max(axis=1, initial=0.0), 1.0)
     return pa.StructArray.from_arrays(
-        [pa.array(names), scores, has_letters], ["lang_pred", "score", "has_letters"]
+        [pa.array(names), scores, lengths], ["lang_pred", "score", "length"]
     )
 
 

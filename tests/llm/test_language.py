@@ -62,8 +62,8 @@ def test_exactly_the_texts_without_letters_are_undetermined(spark, model):
 
 
 def test_the_filter_keeps_whole_rows_of_known_languages(spark, model):
-    good = [(1, prose(7, 30)), (1, prose(7, 30)), (None, prose(8, 30, "de"), "wrong")]
-    bad = [(2, None), (3, "12 34"), (4, "漢字とかなの文章")]
+    good = [(1, prose(7, 30)), (1, prose(7, 30)), (None, prose(8, 30, "de"), "wrong"), (0, "Ly.")]
+    bad = [(2, None), (3, "12 34"), (4, "漢字とかなだけで書いた、どの言語にも似ていない長めの文章です")]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, good + bad))
     kept = language.keep_known_languages(docs, model)
     assert kept.columns == docs.columns and bag(kept) == bag(docs.where("doc_id < 2 is not false"))
