@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from postbag.llm.components import STARS, connected_components, stars
 from postbag.llm.selection import drop_documents, drop_repeated_rows
 from postbag.llm.tasks import map_buckets, map_texts
-from postbag.operators.slices import lookup
+from postbag.operators.slices import lookup, sliced_join
 from postbag.sources.scratch import Scratch, materialize
 
 _SEED = 42
@@ -78,9 +78,9 @@ def near_duplicate_groups(
             )
         )
         names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-        named = lookup(rooted, names, ["root"], spread_by="fingerprint")
+        named = sliced_join(rooted, names, ["root"], spread_by="fingerprint")
         components = materialize(named.select("fingerprint", "component_id"))
-    grouped = lookup(prints, components, ["fingerprint"], spread_by="doc_id")
+    grouped = sliced_join(prints, components, ["fingerprint"], spread_by="doc_id")
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
