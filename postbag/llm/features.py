@@ -19,7 +19,7 @@ from postbag.sources.scratch import materialize
 
 BROADCAST_FEATURES = 2**19
 
-_ROWS_BEFORE_MERGING = 2**20
+_ROWS_BEFORE_MERGING = 2**19
 
 # Gives the list of each text's features. A feature must have a bounded size.
 Extractor = Callable[[pa.Array], pa.LargeListArray]
@@ -136,8 +136,12 @@ def _partial_type(model: Weights) -> str:
 def _sum_known(features: pa.LargeListArray, frequent: pa.Table) -> pa.StructArray:
     """Sum the weights of each text's frequent features, and list its others as `rare`."""
     flat, lengths = features.flatten(), features.value_lengths().to_numpy()
-    known = frequent["feature"].cast(flat.type)
-    places = pc.index_in(flat, value_set=known).fill_null(-1).to_numpy()
+    coded = flat.dictionary_encode()
+    # Only the batch's distinct features, far fewer than the frequent ones, are hashed into a table.
+    codes = pc.index_in(frequent["feature"].cast(flat.type), value_set=coded.dictionary)
+    place_of_code = np.full(len(coded.dictionary), -1, np.int32)
+    place_of_code[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
+    places = place_of_code.take(coded.indices.to_numpy())
     offsets, missing = offsets_of(lengths), np.flatnonzero(places < 0)
     fields = {
         "features": lengths,
