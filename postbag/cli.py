@@ -48,8 +48,15 @@ def load_table(
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and write its result to `--output` or show its first rows."""
-    options = vars(_parser().parse_args(argv))
+    """Run one of the plans, or of the commands above."""
+    run_command("postbag", [*all_plans().values(), drain, export_table, load_table], argv)
+
+
+def run_command(
+    program: str, commands: Sequence[Callable[..., DataFrame]], argv: Sequence[str] | None
+) -> None:
+    """Run the command that the arguments name. Its result goes to `--output`, or is shown."""
+    options = vars(_parser(program, commands).parse_args(argv))
     command, output = options.pop("command"), options.pop("output")
     spark = start_session(dict(setting.split("=", 1) for setting in options.pop("conf")))
     signals = nullcontext()
@@ -65,12 +72,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="postbag")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in [*all_plans().values(), drain, export_table, load_table]:
+def _parser(program: str, commands: Sequence[Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program)
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in commands:
         purpose = inspect.getdoc(command)
-        own = commands.add_parser(command.__name__, help=purpose, description=purpose)
+        own = choices.add_parser(command.__name__, help=purpose, description=purpose)
         _add_arguments(own, command)
     return parser
 

@@ -9,7 +9,6 @@ from postbag.operators.events import first_copies
 from postbag.operators.invoices import parse_invoices
 from postbag.operators.picks import first_per_key
 from postbag.schemas import EVENT_KEY
-from postbag.session import cached
 from postbag.sources.ledger import LSN_BLOCK, Ledger
 from postbag.sources.scratch import Scratch, materialize
 from postbag.sources.versions import VersionedTable
@@ -58,7 +57,8 @@ def sort_out_events(
     Returns both tables. Every event is in exactly one.
     """
     spark, valid = events.sparkSession, F.col("is_valid")
-    with cached(quality.validate_events(events, opt_in)) as checked:
+    with Scratch(spark) as scratch:
+        checked = scratch.keep(quality.validate_events(events, opt_in))
         quarantine = VersionedTable(spark, quarantine_path).replace(checked.where(~valid))
         sound = checked.where(valid).select(*events.columns)
         return VersionedTable(spark, clean_path).replace(sound), quarantine

@@ -14,7 +14,6 @@ from postbag.operators.outbox import build_envelope, outbox_events, rejection_re
 from postbag.operators.picks import first_per_key
 from postbag.operators.slices import Slices, key_sum, unsliced
 from postbag.schemas import EVENT_KEY
-from postbag.session import cached
 from postbag.sources.ledger import LSN_BLOCK, Ledger
 from postbag.sources.scratch import Scratch
 from postbag.sources.versions import VersionedTable
@@ -109,7 +108,8 @@ def purge_delivered(
         .agg(F.min("delivered_at").alias("first_delivered_at"))
     )
     expired = F.coalesce(F.col("first_delivered_at") < F.lit(delivered_before), F.lit(False))
-    with cached(outbox.join(first_deliveries, "id", "left")) as rows:
+    with Scratch(spark) as scratch:
+        rows = scratch.keep(outbox.join(first_deliveries, "id", "left"))
         archive = Ledger(spark, archive_path, rows.schema, ["id"])
         archived = archive.near(outbox).select("id")
         archive.append_new(rows.where(expired))

@@ -9,8 +9,8 @@ from postbag import schemas
 from postbag.operators import causes, delivery, events, headers
 from postbag.operators.picks import first_per_key
 from postbag.schemas import EVENT_KEY
-from postbag.session import cached
 from postbag.sources.ledger import block_writer
+from postbag.sources.scratch import Scratch
 from postbag.sources.versions import VersionedTable
 
 COMPACT_LEDGER = f"{schemas.DELIVERY_LEDGER}, source_rows bigint, id_block bigint"
@@ -67,7 +67,8 @@ def queue_retries(
     Each run replaces both, so an event is never listed twice and leaves once it is delivered.
     """
     spark, retry = failures.sparkSession, F.col("decision") == "retry"
-    with cached(delivery.retry_decisions(failures, ledger)) as decisions:
+    with Scratch(spark) as scratch:
+        decisions = scratch.keep(delivery.retry_decisions(failures, ledger))
         dead_letters = VersionedTable(spark, dead_letters_path).replace(decisions.where(~retry))
         return VersionedTable(spark, retries_path).replace(decisions.where(retry)), dead_letters
 

@@ -38,6 +38,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as "128m" as a number of bytes."""
+    sizes = spark._jvm.org.apache.spark.network.util.JavaUtils
+    return sizes.byteStringAsBytes(spark.conf.get(name))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are small enough to send to every executor."""
     limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES))
@@ -59,13 +65,3 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

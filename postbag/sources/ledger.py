@@ -132,13 +132,15 @@ class Ledger:
 
     def _fitting_block(self, rows: DataFrame) -> int | None:
         """The narrowest width that does not scatter the rows over many folders; None if no rows."""
-        id_column = self._keys[0]
-        widths = [width for n in range(13) if (width := self._narrowest * _WIDENING**n) < 2**63]
-        touched = (F.approx_count_distinct(quotient(id_column, width), 0.2) for width in widths)
-        total, *folders = rows.agg(F.count(id_column), *touched).first()
-        allowed = max(_FOLDERS_IN_ANY_CASE, total // _MIN_ROWS_PER_FOLDER)
-        fitting = (width for width, count in zip(widths, folders) if count <= allowed)
-        return next(fitting, widths[-1]) if total else None
+        width = self._narrowest
+        while True:
+            per_folder = rows.groupBy(quotient(self._keys[0], width)).count()
+            folders, total = per_folder.agg(F.count("*"), F.sum("count")).first()
+            if not folders:
+                return None
+            if folders <= max(_FOLDERS_IN_ANY_CASE, total // _MIN_ROWS_PER_FOLDER):
+                return width
+            width *= _WIDENING
 
     def _touched(self, rows: DataFrame) -> list[str]:
         """The existing folders that the rows' ids fall in."""

@@ -16,6 +16,9 @@ from postbag.sources import files
 
 _FAN_IN = 8
 
+# The folders and markers that this application has written. It removes no others.
+_made_here: set[str] = set()
+
 
 class _Part(NamedTuple):
     """A folder that holds the effect of the table's writes number `first` to `last`."""
@@ -40,7 +43,6 @@ class VersionedTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._made: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -75,8 +77,8 @@ class VersionedTable:
     def retire(self, keep: int) -> list[str]:
         """Make all but the newest `keep` versions unreadable, and free the storage they alone use.
 
-        This object removes only what it has written itself. It returns the `leftovers` of other
-        writers, for whoever owns the folder to remove. After a stop, a second call completes it.
+        Only what this application has written itself is removed. The `leftovers` of earlier ones
+        are returned, for whoever owns the folder. After a stop, a second call completes the work.
         """
         if keep < 1:
             raise ValueError("at least the current version must be kept")
@@ -85,12 +87,17 @@ class VersionedTable:
             self._detach(kept[0])
             self._touch(f"_retired_below_{kept[0]:08d}")
         for path in self.leftovers():
-            if path in self._made:
+            if path in _made_here:
                 system, location = files.locate(self._spark, path)
                 system.delete(location, True)
-                self._made.remove(path)
+                _made_here.remove(path)
         return self.leftovers()
 
+    def retire_now_and_then(self, batch_id: int, keep: int = 1) -> None:
+        """Retire after every 64th micro-batch, so that a long stream's markers do not pile up."""
+        if (batch_id + 1) % _FAN_IN**2 == 0:
+            self.retire(keep)
+
     def leftovers(self) -> list[str]:
         """The markers, and then the folders, that no readable version needs."""
         parts = self._all_parts()
@@ -127,7 +134,7 @@ class VersionedTable:
         if isinstance(rows, DataFrame):
             self._schema, rows = rows.schema, rows.write
         part = _Part(first, last, uuid.uuid4().hex[:12], label)
-        self._made.add(f"{self._path}/{part.name}")
+        _made_here.add(f"{self._path}/{part.name}")
         rows.parquet(f"{self._path}/{part.name}")
         return part
 
@@ -136,7 +143,7 @@ class VersionedTable:
 
     def _touch(self, marker: str) -> None:
         files.touch(self._spark, f"{self._path}/_commits/{marker}")
-        self._made.add(f"{self._path}/_commits/{marker}")
+        _made_here.add(f"{self._path}/_commits/{marker}")
 
     def _load(self, parts: list[_Part]) -> DataFrame:
         if not parts:

@@ -209,6 +209,7 @@ class DeliveryAlerts:
             append(notes.write.partitionBy("hour_us"), waiting)
             # Last, so that a batch that is run again still finds the events it made overdue.
             self._clock.replace(clock.withColumn("generation", F.lit(generation)))
+        self._clock.retire_now_and_then(batch_id)
 
     def _notes(self, waiting: str, before_us: int | None, now_us: int | None) -> DataFrame:
         """The notes on events that have come due between two readings of the clock."""

@@ -113,8 +113,9 @@ def test_retired_versions_fail_and_kept_ones_stay_whole_despite_a_stop(spark, tm
         table.read(0)
 
 
-def test_what_another_writer_stored_is_retired_but_left_for_its_owner(spark, tmp_path):
-    first = VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
+def test_what_an_earlier_application_stored_is_retired_but_left_for_its_owner(spark, tmp_path):
+    with mock.patch("postbag.sources.versions._made_here", set()):
+        first = VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
     table = VersionedTable(spark, str(tmp_path))
     table.replace(spark.range(2))
     marker, folder = map(local, table.retire(keep=1))
