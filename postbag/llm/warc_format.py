@@ -65,7 +65,11 @@ def record_at(
 
     Its block is left empty unless `block` is set.
     """
-    stream.seek(offset)
+    # A plain record follows a blank line. So headers cannot overlap, and no line is parsed twice.
+    lead = _BLANK_LINE if offset and not gzipped else b""
+    stream.seek(max(offset - len(lead), 0))
+    if stream.read(len(lead)) != lead:
+        return None
     return _gzipped_record(stream, block) if gzipped else _plain_record(stream, size, block)
 
 

@@ -22,10 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from postbag.functions.integers import floor_to
 from postbag.llm.tasks import BATCH_BYTES, arrow_location, ship_library
 from postbag.llm.warc_format import GZIP_MAGIC, PLAIN_MAGIC, Record, record_at
-from postbag.session import shuffle_width
+from postbag.session import byte_setting, shuffle_width
 from postbag.sources.scratch import Scratch
 
 _TASKS_PER_CORE = 4
+_BUFFER_BYTES = 2**19
 
 _CANDIDATES = """
     file string, size bigint, start bigint,
@@ -48,7 +49,7 @@ _RECORDS = pa.schema(
 def read_warc(
     spark: SparkSession,
     path: str,
-    split_bytes: int = 64 * 2**20,
+    split_bytes: int | None = None,
     payloads: bool = True,
     strict: bool = True,
 ) -> DataFrame:
@@ -59,8 +60,10 @@ def read_warc(
     two are those that it states, and the payload is null, as it is everywhere without `payloads`.
 
     A file whose chain breaks before its end is an error that names the offset. If not `strict`, its
-    records up to there are returned. Empty files and folders give no rows.
+    records up to there are returned. Empty files and folders give no rows. Splits are as large as
+    Spark's own, unless `split_bytes` is given.
     """
+    split_bytes = split_bytes or byte_setting(spark, "spark.sql.files.maxPartitionBytes")
     ship_library(spark)
     scratch = Scratch(spark)
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.{warc,warc.gz}")
@@ -189,4 +192,4 @@ def _occurrences(stream: BinaryIO, magic: bytes, start: int, length: int) -> Ite
 
 def _open(file: str) -> BinaryIO:
     system, path = arrow_location(file)
-    return io.BufferedReader(system.open_input_file(path), BATCH_BYTES)
+    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
