@@ -149,6 +149,7 @@ def _gram_frequencies(docs: DataFrame, parts: DataFrame, seed_words: int) -> Dat
 
 def _with_seeds(parts: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Add each part's rarest grams with their places as `seeds`, and how many a copy `keeps`."""
+    # Both broadcast tables have at most one entry per word of the block.
     rarest_first = Window.partitionBy("part").orderBy(F.asc_nulls_first("times"), "place")
     seeds = (
         parts.select("part", "may_break", F.posexplode("grams").alias("place", "gram"))

@@ -2,6 +2,7 @@
 
 import io
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from urllib.parse import quote, unquote
@@ -36,7 +37,7 @@ def ship_library(spark: SparkSession) -> None:
     with ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(root.rglob("*.py")):
             archive.write(source, source.relative_to(root.parent))
-    path = f"{Scratch(spark).new_path()}.zip"
+    path = f"{Scratch(spark).new_path()}/postbag-{uuid.uuid4().hex}.zip"
     files.write(spark, path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)
