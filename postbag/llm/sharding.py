@@ -153,6 +153,7 @@ def _sums_before(
     for name, value in values.items():
         own = (per_range[n][name] if n in per_range else 0 for n in range(width))
         *offsets, totals[name] = accumulate(own, initial=0)
+        # As text, thousands of offsets are one literal, which the optimizer parses once.
         carried = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("range")]
         columns[name] = carried + F.sum(value).over(so_far) - value
     return ranged.repartitionById(width, "range").withColumns(columns), totals

@@ -45,21 +45,23 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_texts(docs, compute, "fingerprint bigint")
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    shingle_words: int = 3,
-    max_distance: int = 3,
-    pivots: int = 32,
-    cell_rows: int = 1024,
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, **options: int) -> DataFrame:
     """Give each row's `doc_id`, `fingerprint` and `component_id`, the lowest id that it reaches.
 
+    The `options` are those of `group_fingerprints`. Null and empty texts share a fingerprint, and
+    so a component. Repeated rows give a row each. A row with a null id links like any other, but
+    names no component. Other columns are not read, and no rows give none.
+    """
+    return group_fingerprints(materialize(fingerprints(docs, shingle_words)), **options)
+
+
+def group_fingerprints(
+    prints: DataFrame, max_distance: int = 3, pivots: int = 32, cell_rows: int = 1024
+) -> DataFrame:
+    """Add the `component_id` to each row of a stored table of `doc_id` and `fingerprint`.
+
     Fingerprints are linked if at most `max_distance` bits differ. `pivots` and `cell_rows` change
     only the work, not the result. Equal fingerprints are searched once, however many rows have one.
-
-    Null and empty texts share a fingerprint, and so a component. Repeated rows give a row each. A
-    row with a null id links like any other, but names no component. Other columns are not read, and
-    no rows give none.
     """
     if not 0 <= max_distance < 64 or cell_rows < 2**max_distance or pivots < 1:
         raise ValueError("need a pivot, a distance below 64, and cells of 2**distance rows or more")
@@ -67,8 +69,7 @@ def near_duplicate_groups(
     def link(members: pa.Table) -> pa.Table:
         return _link_cells(members, max_distance, pivot_fingerprints(pivots))
 
-    prints = materialize(fingerprints(docs, shingle_words))
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(prints.sparkSession) as scratch:
         distinct = scratch.keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
         cells = _cells(distinct.select("fingerprint"), max_distance, cell_rows, scratch)
         roots = connected_components(map_buckets(cells, ["cell"], link, STARS, _ROWS_PER_TASK))

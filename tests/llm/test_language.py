@@ -53,6 +53,12 @@ def test_new_texts_get_their_language_and_cosine(spark, model):
     assert found[0]["score"] == pytest.approx(cosine)
 
 
+def test_a_very_long_text_is_judged_by_all_of_it(spark, model):
+    text = f"{prose(1, 50_000, 'de')} {prose(2, 450_000, 'es')}"
+    found = language.identify_languages(documents(spark, [text]), model)
+    assert values(found, "lang_pred") == ["es"]
+
+
 def test_exactly_the_texts_without_letters_are_undetermined(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
     for number, row in by_id(language.identify_languages(docs, model)).items():

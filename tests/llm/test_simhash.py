@@ -63,6 +63,12 @@ def test_groups_equal_those_from_all_pairs(spark, as_if_large, distance, cell_ro
     assert found == Counter((n, prints[n], lowest[n]) for n in prints)
 
 
+def test_every_word_of_a_very_long_text_counts(spark):
+    text = prose(1, 150_000)
+    [(_, signed)] = simhash.fingerprints(documents(spark, [text])).collect()
+    assert signed % 2**64 == plain_fingerprint(text)
+
+
 def test_pivots_discard_nearly_all_far_pairs_and_no_close_one():
     rng = random.Random(5)
     prints = [rng.getrandbits(64) for _ in range(300)]

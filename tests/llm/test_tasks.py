@@ -30,6 +30,12 @@ def test_tasks_get_whole_texts_in_bounded_batches_and_the_shipped_library(spark)
     assert all(values(seen, "shipped"))
 
 
+def test_bytes_that_are_not_utf8_reach_tasks_as_replacement_characters(spark):
+    # The broken text is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, cast(x'61ff62' AS string) AS text")
+    assert values(map_texts(docs, lambda texts: [texts], "seen string"), "seen") == ["a\ufffdb"]
+
+
 def test_a_location_keeps_its_special_characters():
     assert arrow_location("file:/a b/c%20d#e?f")[1] == "/a b/c%20d#e?f"
 

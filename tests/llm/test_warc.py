@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postbag.llm import plans
 from postbag.llm.warc_reader import read_warc
 from postbag.llm.warc_writer import write_warc
+from postbag.sources.scratch import Scratch
 from tests.llm.corpora import ODD_TEXTS, over_pages, with_clashing_columns
 from tests.support import arrow, bag, frame, values
 
@@ -55,7 +56,7 @@ def test_a_broken_chain_is_an_error_unless_the_start_will_do(spark, tmp_path, so
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_pages_come_back_as_they_were_written(spark, as_if_large, tmp_path, compress):
-    texts = [*ODD_TEXTS[1:], record(b"quoted").decode(), "\r\n\r\n"]
+    texts = [*ODD_TEXTS[1:], record(b"quoted").decode(), "\r\n\r\n", "a:WARC/1.1\r\n" * 999]
     rows = [(n, f"http://example.org/{n}", text) for n, text in enumerate(texts)]
     pages, folder = with_clashing_columns(frame(spark, PAGES, rows)), tmp_path / "new folder"
     manifest = write_warc(pages, str(folder), compress=compress, file_bytes=1000)
@@ -98,6 +99,18 @@ def test_files_of_lost_attempts_are_not_read_and_no_folder_is_reused(spark, tmp_
         write_warc(pages, str(folder))
 
 
+def test_tasks_that_run_twice_add_no_record_twice(spark, tmp_path, monkeypatch):
+    keep = Scratch.keep
+
+    def keep_the_second_attempt(scratch, rows):
+        keep(scratch, rows)
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", keep_the_second_attempt)
+    write_warc(frame(spark, PAGES, [(1, None, "a"), (2, None, "b")]), str(tmp_path / "out"))
+    assert values(read_warc(spark, str(tmp_path / "out")), "payload") == [b"a", b"b"]
+
+
 def test_the_plan_equals_its_sql(spark, sample_folder, tmp_path):
     rows = [(number, None, text) for number, text in enumerate(ODD_TEXTS * 3)]
     pq.write_table(arrow(PAGES, rows), tmp_path / "pages.parquet")
