@@ -150,9 +150,10 @@ def write_table(
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
+    exists = database.has(rows.sparkSession, table)
     with Scratch(rows.sparkSession) as scratch:
-        if mode == "overwrite" or not database.has(rows.sparkSession, table):
-            _swap_in(scratch.keep(rows), database, table, writers, index)
+        if mode == "overwrite" or not exists:
+            _swap_in(scratch.keep(rows), database, table, writers, index, replaces=exists)
         else:
             chunk = floor_to(F.monotonically_increasing_id(), chunk_rows)
             _append_chunks(scratch.keep(rows.withColumn(_CHUNK, chunk)), database, table, writers)
@@ -164,7 +165,12 @@ def quoted(column: str) -> str:
 
 
 def _swap_in(
-    rows: DataFrame, database: Database, table: str, writers: int, index: Sequence[str]
+    rows: DataFrame,
+    database: Database,
+    table: str,
+    writers: int,
+    index: Sequence[str],
+    replaces: bool,
 ) -> None:
     spark, expected = rows.sparkSession, rows.count()
     is_derby = database.url.startswith("jdbc:derby")
@@ -172,7 +178,6 @@ def _swap_in(
     for _ in range(_STAGING_ATTEMPTS):
         with _staged(rows.repartition(writers), database, table, index) as staging:
             if database.count(spark, staging) == expected:
-                replaces = database.has(spark, table)
                 with database.transaction(spark) as statement:
                     if replaces:
                         statement.execute(f"DROP TABLE {table}")
