@@ -93,7 +93,7 @@ def drop_near_duplicates(
     Rows that are equal in id and text are kept once. Other rows that share an id go if any of them
     does. A row with a null id cannot be named for removal, and stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance=max_distance)
     later = groups.where(F.col("doc_id") != F.col("component_id"))
     return drop_documents(drop_repeated_rows(docs), later)
 
