@@ -28,6 +28,16 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return scores, starts, ends
 
 
+def longest_shared_runs(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """The most consecutive words that each row of `items` has in common with its passage."""
+    runs = np.zeros((len(passages), passages.shape[1] + 1), np.int16)
+    longest = runs.copy()
+    for words in items.T:
+        runs[:, 1:] = (runs[:, :-1] + 1) * (passages == words[:, None])
+        np.maximum(longest, runs, out=longest)
+    return longest.max(axis=1)
+
+
 def grams_broken_per_point(words: int) -> float:
     """The most n-grams of an item that edits can break, for each point of score that they cost.
 

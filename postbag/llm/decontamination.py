@@ -2,7 +2,8 @@
 
 1. Items are cut into overlapping *parts* of at most 64 words. Most items are one part.
 2. The corpus frequency of every n-gram of the parts is counted. Each part's rarest n-grams are its
-   seeds: a few more than the edits that the threshold allows could break, so no copy is lost.
+   seeds: a few more than the edits that the threshold allows could break, so no copy is lost,
+   and enough all along the part that every long excerpt holds a few.
 3. Seeds join passages of the documents to parts. A passage that holds those few seeds of a part is
    aligned with it by Smith-Waterman.
 
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postbag.llm.alignment import MATCH, align, grams_broken_per_point
+from postbag.functions.integers import quotient
+from postbag.llm.alignment import MATCH, align, grams_broken_per_point, longest_shared_runs
 from postbag.llm.selection import drop_documents
 from postbag.llm.tasks import map_texts, offsets_of, runs, scan_texts
 from postbag.llm.words import KeySet, Words, gram_hashes
@@ -26,7 +28,7 @@ from postbag.sources.scratch import materialize
 
 _PART_WORDS = 64
 # Shorter items cannot be told from common phrases, and a match must be worth this many words.
-_SHORTEST_ITEM, _SHORTEST_EXCERPT = 4, 8
+_SHORTEST_ITEM, _SHORTEST_MATCH = 4, 8
 _SEEDS_IN_A_COPY = 3
 
 _HITS_AT_ONCE = 2**20
@@ -37,6 +39,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.5,
+    excerpt_words: int = 13,
     seed_words: int = 2,
     block_parts: int = 32_768,
 ) -> DataFrame:
@@ -46,7 +49,8 @@ def find_contamination(
     and an added or missing one -2. `similarity` is the best `score` as a share of a verbatim
     copy's, and must reach `min_similarity`: at 0.5, a third of the words may be changed, or half be
     left off. The score must also be that of eight words, or of all words of a shorter item.
-    `span_start` and `span_end` slice the copy out of the text, in characters.
+    Whatever its score, an excerpt of `excerpt_words` unchanged words counts too. `span_start` and
+    `span_end` slice the aligned passage out of the text, in characters.
 
     With the defaults, every such copy is found. Longer seeds make less work for large benchmarks,
     but miss a copy that keeps none of them. About `block_parts` parts are broadcast at a time.
@@ -57,7 +61,10 @@ def find_contamination(
     """
     if not 0 < min_similarity <= 1 or not 1 <= seed_words <= _SHORTEST_ITEM:
         raise ValueError(f"need a similarity in (0, 1] and seeds of 1 to {_SHORTEST_ITEM} words")
-    parts = materialize(_parts(benchmark, min_similarity, seed_words))
+    if not _SHORTEST_MATCH <= excerpt_words <= _PART_WORDS // 2:
+        raise ValueError(f"need excerpts of {_SHORTEST_MATCH} to {_PART_WORDS // 2} words")
+    parts = _parts(benchmark, min_similarity, seed_words)
+    parts = materialize(parts.withColumn("excerpt", F.lit(excerpt_words)))
     blocks = max(math.ceil(parts.count() / block_parts), 1)
     matches = (
         _matches(docs, parts.where(F.pmod(F.xxhash64("part"), F.lit(blocks)) == block), seed_words)
@@ -95,7 +102,7 @@ def _parts(benchmark: DataFrame, min_similarity: float, seed_words: int) -> Data
     starts = F.array_union(F.sequence(F.lit(0), last_start, F.lit(stride)), F.array(last_start))
     length = F.least(size, F.lit(_PART_WORDS))
     needs = F.greatest(
-        F.ceil(min_similarity * MATCH * length), MATCH * F.least(length, F.lit(_SHORTEST_EXCERPT))
+        F.ceil(min_similarity * MATCH * length), MATCH * F.least(length, F.lit(_SHORTEST_MATCH))
     )
     may_break = (MATCH * length - needs) * grams_broken_per_point(seed_words)
     return (
@@ -149,19 +156,27 @@ def _gram_frequencies(docs: DataFrame, parts: DataFrame, seed_words: int) -> Dat
 
 def _with_seeds(parts: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Add each part's rarest grams with their places as `seeds`, and how many a copy `keeps`."""
+    rarest_first = [F.asc_nulls_first("times"), "place"]
+    # An excerpt spans as many whole stretches of this length as it must hold seeds.
+    excerpt_grams = F.col("excerpt") - (F.size("words") - F.size("grams"))
+    stretch_grams = quotient(excerpt_grams + 1, _SEEDS_IN_A_COPY + 1).alias("stretch_grams")
+    stretch = quotient("place", F.col("stretch_grams"))
+    in_part = F.row_number().over(Window.partitionBy("part").orderBy(*rarest_first))
+    in_stretch = F.row_number().over(Window.partitionBy("part", stretch).orderBy(*rarest_first))
+    is_seed = (in_part <= F.col("may_break") + _SEEDS_IN_A_COPY) | (in_stretch == 1)
     # Both broadcast tables have at most one entry per word of the block.
-    rarest_first = Window.partitionBy("part").orderBy(F.asc_nulls_first("times"), "place")
     seeds = (
-        parts.select("part", "may_break", F.posexplode("grams").alias("place", "gram"))
+        parts.select("*", stretch_grams, F.posexplode("grams").alias("place", "gram"))
         .join(F.broadcast(frequencies), "gram", "left")
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .where(F.col("rank") <= F.col("may_break") + _SEEDS_IN_A_COPY)
+        .withColumn("is_seed", is_seed)
+        .where("is_seed")
         .groupBy("part")
         .agg(F.collect_list(F.struct("gram", "place")).alias("seeds"))
     )
-    keeps = F.greatest(F.size("seeds") - F.col("may_break"), F.lit(1)).alias("keeps")
+    unbroken = F.greatest(F.size("grams") - F.col("may_break"), F.lit(1))
+    keeps = F.least(unbroken, F.lit(_SEEDS_IN_A_COPY)).alias("keeps")
     seeded = parts.join(F.broadcast(seeds), "part")
-    return seeded.select("item_id", "words", "needs", "seeds", keeps)
+    return seeded.select("item_id", "words", "needs", "excerpt", "seeds", keeps)
 
 
 class _SeedIndex:
@@ -170,6 +185,7 @@ class _SeedIndex:
     def __init__(self, block: pa.Table):
         self._item_ids = block["item_id"].combine_chunks()
         self._needs, self._keeps = block["needs"].to_numpy(), block["keeps"].to_numpy()
+        self._excerpts = block["excerpt"].to_numpy()
         words, seeds = block["words"].combine_chunks(), block["seeds"].combine_chunks()
         self._lengths = words.value_lengths().to_numpy()
         self._words = np.zeros((len(block), _PART_WORDS), np.int64)
@@ -201,8 +217,12 @@ class _SeedIndex:
         positions = first[:, None] + np.arange(3 * _PART_WORDS)
         inside = positions < words.offsets[texts + 1, None]
         passages = np.where(inside, words.hashes.take(positions, mode="clip"), -1)
-        scores, begins, ends = align(self._words[parts, : self._lengths[parts].max()], passages)
+        items = self._words[parts, : self._lengths[parts].max()]
+        scores, begins, ends = align(items, passages)
         good = scores >= self._needs[parts]
+        doubtful = ~good & (scores >= MATCH * self._excerpts[parts])
+        unchanged = longest_shared_runs(items[doubtful], passages[doubtful])
+        good[doubtful] = unchanged >= self._excerpts[parts[doubtful]]
         return pa.record_batch(
             {
                 "doc_id": ids.take(texts[good]),

@@ -39,6 +39,10 @@ def plain_score(item, passage):
     return best
 
 
+def excerpts(words):
+    return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+
 def edited(text, rate, rng):
     """The text with words changed, dropped and added, made up to stand for a paraphrase."""
     edits = ["other", "other", "", "{} added"]
@@ -71,6 +75,7 @@ def test_seeds_lose_no_copy_that_full_alignment_finds(spark, options):
         for item_id, item in enumerate(map(words_of, items))
         for score in [plain_score(item, words_of(text))]
         if score >= max(2 * len(item) * options.get("min_similarity", 0.5), 2 * min(len(item), 8))
+        or excerpts(item) & excerpts(words_of(text))
     )
     benchmark = frame(spark, BENCHMARK, list(enumerate(items)))
     found = find_contamination(documents(spark, texts), benchmark, **options)
@@ -98,6 +103,15 @@ def test_an_excerpt_of_a_long_item_is_found_however_often_it_is_copied(spark):
     assert values(found, "doc_id") == list(range(200))
 
 
+def test_thirteen_unchanged_words_count_even_where_all_their_grams_are_common(spark):
+    words = prose(1, 100).split()
+    pieces = [" ".join(words[start : start + size]) for size in (13, 12) for start in range(88)]
+    common = [" ".join(words[start : start + 6]) for start in range(15)] * 30
+    benchmark = frame(spark, BENCHMARK, [(1, " ".join(words))])
+    found = find_contamination(documents(spark, pieces + common), benchmark)
+    assert values(found, "doc_id") == list(range(88))
+
+
 def test_a_copy_split_over_two_documents_is_none(spark):
     words = prose(1, 8).split()
     docs = frame(spark, DOCUMENTS, [(1, " ".join(words[:4])), (2, " ".join(words[4:]))]).coalesce(1)
