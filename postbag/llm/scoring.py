@@ -3,7 +3,6 @@
 import hashlib
 import math
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
