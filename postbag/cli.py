@@ -1,7 +1,7 @@
 """The command line: `python -m postbag COMMAND ...`.
 
-Every plan is a command, as are the functions `drain`, `export_table` and `load_table` here. A
-command's arguments are its function's parameters.
+Every plan is a command, as are the functions `drain`, `export_table`, `load_table` and `retire` here.
+A command's arguments are its function's parameters.
 """
 
 import argparse
@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from postbag.jobs import replicas
@@ -47,9 +48,15 @@ def load_table(
     return rows
 
 
+def retire(spark: SparkSession, replica: str, key: str, keep: int = 2) -> DataFrame:
+    """Retire all but a stored replica's newest versions, and list the paths that may now go."""
+    leftovers = replicas.retire_replica_versions(spark, replica, key, keep)
+    return spark.createDataFrame(pa.table({"path": pa.array(leftovers, pa.string())}))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one of the plans, or of the commands above."""
-    run_command("postbag", [*all_plans().values(), drain, export_table, load_table], argv)
+    run_command("postbag", [*all_plans().values(), drain, export_table, load_table, retire], argv)
 
 
 def run_command(

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from postbag.plans import calendar
 from postbag.sources.scratch import new_folder
 from postbag.sources.tables import load
 from postbag.sources.versions import VersionedTable
-from postbag.streaming.views import Replica
 
 KEY = "account_id"
 PRODUCER = "billing"
@@ -192,31 +190,6 @@ def erase_deleted_accounts(spark: SparkSession, folder: str, store: str | None =
     return erasure.erase_accounts(gone, tables, store)
 
 
-def retire_versions(
-    spark: SparkSession,
-    folder: str,
-    cutoffs: Sequence[datetime] = calendar.VERSION_CUTOFFS,
-    keep: int = 2,
-    store: str | None = None,
-) -> DataFrame:
-    """Make a replica version per cutoff, retire the oldest, go on, and return all that remain."""
-    replica = Replica(spark, store or new_folder(spark), KEY)
-    base, log = _base_and_log(spark, folder)
-    period = 1 + sum((F.col("committed_at") >= F.lit(cutoff)).cast("int") for cutoff in cutoffs)
-    last = len(cutoffs) + 1
-
-    replica.start(base)
-    for version in range(replica.table.versions()[-1] + 1, last):
-        replica.merge(log.where(period == version), version)
-    if last not in replica.table.versions():
-        replica.table.retire(keep)
-        # A source may send old changes again at any time. Those of the first period come here.
-        replica.merge(log.where(period.isin(1, last)), last)
-    versions = replica.table.versions()
-    numbered = (replica.read(n).select(F.lit(n).alias("version_no"), "*") for n in versions)
-    return reduce(DataFrame.union, numbered)
-
-
 def _snapshots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, folder, "accounts_old"), load(spark, folder, "accounts_new")
 

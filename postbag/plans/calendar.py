@@ -10,7 +10,6 @@ def _march(day: int, hour: int = 0) -> datetime:
 NEW_SNAPSHOT_TAKEN = _march(22)
 ROLL_BACK_TO = _march(15)
 RESTORE_POINTS = (_march(5), _march(12), _march(19), _march(26))
-VERSION_CUTOFFS = (_march(8), _march(15), _march(22))
 RECENT_FROM = _march(22)
 PURGE_BEFORE = _march(27)
 OUTAGE_START = _march(10)

@@ -51,3 +51,15 @@ def test_a_table_can_be_loaded_into_a_database_and_exported_again(spark, odd_fol
     main(["export_table", table, "account_id,row_no", str(tmp_path), "--ranges", "3"])
     exported = VersionedTable(spark, str(tmp_path)).read()
     assert bag(exported) == bag(load(spark, odd_folder, "account_export"))
+
+
+def test_a_replica_goes_on_after_its_old_versions_are_retired(spark, odd_folder, tmp_path):
+    store = f"{tmp_path}/replica"
+    follow = ["replicate_stream", odd_folder, "--store", store, "--checkpoint"]
+    main([*follow, f"{tmp_path}/first"])
+    main(["retire", store, "account_id", "--keep", "1"])
+    assert VersionedTable(spark, store).versions() == [1]
+    assert len(list(tmp_path.glob("replica/[0-9]*"))) == 1
+    main([*follow, f"{tmp_path}/second", "--output", f"{tmp_path}/result"])
+    replica = spark.read.parquet(f"{tmp_path}/result")
+    assert_equals_sql(replica, expected_sql("replicate_stream"), odd_folder)
