@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -56,6 +57,7 @@ class Ledger:
         self._keys = list(keys)
         self._narrowest = block
         self._folders = list(folders)
+        self._first_blocks = WeakKeyDictionary()
 
     def exists(self) -> bool:
         """Whether anything may have been appended."""
@@ -118,7 +120,7 @@ class Ledger:
         # Where rows come in order, the files' statistics alone show that nothing is ahead of them.
         lowest = rows.agg(F.min(position)).first()[0]
         ahead = stored.where(F.col(position) > lowest)
-        if not ahead.isEmpty():
+        if ahead.count():
             arrived = rows.groupBy(*self._keys).agg(F.min(position).alias("position"))
             ahead = ahead.select(*self._keys, F.col(position).alias("stored_position"))
             found = arrived.join(ahead, self._keys).where("position < stored_position")
@@ -147,7 +149,9 @@ class Ledger:
         if not (block := self._block()):
             return []
         touched = rows.select(quotient(self._keys[0], block).alias("id_block")).distinct()
-        if len(few := touched.take(_FOLDERS_IN_ANY_CASE + 1)) <= _FOLDERS_IN_ANY_CASE:
+        if rows not in self._first_blocks:
+            self._first_blocks[rows] = touched.take(_FOLDERS_IN_ANY_CASE + 1)
+        if len(few := self._first_blocks[rows]) <= _FOLDERS_IN_ANY_CASE:
             # Asking for each folder by name spares a listing of all the others.
             return [path for (number,) in few for path in self._folders_named(number)]
         listed = self._spark.createDataFrame(
