@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postbag.functions.integers import quotient
 from postbag.session import shuffle_width
 from postbag.sources.scratch import materialize
 
@@ -63,18 +64,25 @@ def hilbert_shards(
     return cut.select(placed.alias("row")).select("row.*")
 
 
-def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str) -> DataFrame:
-    """Write one Parquet file per shard, in slot order, to a new folder.
+def write_shards(
+    sharded: DataFrame, dimensions: Sequence[str], path: str, file_rows: int = 250_000
+) -> DataFrame:
+    """Write a new folder with a subfolder per shard, and a Parquet file per `file_rows` slots.
 
-    Returns each shard's `rows` and the `min_*` and `max_*` of each dimension. These are the bounds
-    by which a Parquet reader skips the file.
+    The files of one shard are written in parallel, and each is a run of the curve in slot order.
+    Returns each `file` with its `shard`, `first_slot` and `rows`, and the `min_*` and `max_*` of
+    each dimension. These are the bounds by which a Parquet reader skips the file.
     """
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    runs = sharded.repartition("shard", quotient("slot", file_rows))
+    # Only a shard's last run is short, so a task with several runs closes a file after each.
+    writer = runs.sortWithinPartitions("shard", "slot").write.option("maxRecordsPerFile", file_rows)
+    writer.partitionBy("shard").parquet(path)
     stored = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    file = stored.metadataColumn("_metadata")["file_path"].alias("file")
     lows = (F.min(name).alias(f"min_{name}") for name in dimensions)
     highs = (F.max(name).alias(f"max_{name}") for name in dimensions)
-    return stored.groupBy("shard").agg(F.count("*").alias("rows"), *lows, *highs)
+    extent = F.min("slot").alias("first_slot"), F.count("*").alias("rows")
+    return stored.groupBy("shard", file).agg(*extent, *lows, *highs)
 
 
 def with_hilbert_index(points: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:

@@ -4,10 +4,12 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from postbag.llm import plans
 from postbag.llm.sharding import hilbert_shards, with_hilbert_index, write_shards
+from postbag.session import overridden
 from tests.llm.corpora import stored_texts, with_clashing_columns
 from tests.support import bag, frame
 
@@ -86,6 +88,18 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     assert sum(row.min_y <= 8000 <= row.max_y for row in bounds) == 4
 
 
+def test_a_large_shard_is_written_as_runs_by_several_tasks(spark, tmp_path):
+    placed = hilbert_shards(frame(spark, ROWS, skewed_rows(450)), ["source", "size"], 2)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        listed = write_shards(placed, ["size"], str(tmp_path / "shards"), file_rows=20)
+    runs = [(shard, first, min(20, 225 - first)) for shard in (0, 1) for first in range(0, 225, 20)]
+    assert bag(listed, "shard", "first_slot", "rows") == Counter(runs)
+    written = list(tmp_path.glob("shards/shard=0/*.parquet"))
+    assert len({path.name.split("-")[1] for path in written}) > 1
+    slots = sorted(pq.read_table(path)["slot"].to_pylist() for path in written)
+    assert list(itertools.chain(*slots)) == list(range(225))
+
+
 def test_the_plan_places_every_document_without_python(spark, sample_folder, capsys):
     placed = plans.shard_documents(spark, sample_folder)
     sizes = [(n, len(text.encode()) + 1) for n, text in stored_texts(sample_folder).items()]
