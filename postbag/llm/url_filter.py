@@ -36,27 +36,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Other columns are not read, and no pages give no rows.
     """
     host, path, query = (F.regexp_extract("url", _URL_PARTS, part) for part in (1, 2, 3))
-    urls = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url")).select(
+    parsed = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url")).select(
         "page_id",
         F.translate(host, _UPPER, _UPPER.lower()).alias("host"),
         path.alias("path"),
         query.alias("query"),
     )
+    # Stored with a number for each row, by which even copies of one page are spread over tasks.
+    urls = materialize(parsed.withColumn("row", F.monotonically_increasing_id()))
     subject = F.concat("host", "path", "query")
     own_tokens = F.array_union(F.split(subject, "[^A-Za-z0-9]+"), F.array(F.lit(_ANY_URL)))
-    tokens = urls.withColumn("token", F.explode(own_tokens))
+    tokens = urls.select("row", subject.alias("subject"), F.explode(own_tokens).alias("token"))
 
     index = materialize(index_rules(rules, tokens))
-    candidates = lookup(tokens, index, ["token"], spread_by="page_id")
-    matches = candidates.where(F.regexp_like(subject, F.col("regex"))).select(
-        *urls.columns, F.struct("length", "verdict", "pattern").alias("rule")
+    winners = (
+        lookup(tokens, index, ["token"], spread_by="row")
+        .where(F.regexp_like("subject", "regex"))
+        .groupBy("row")
+        .agg(F.max(F.struct("length", "verdict", "pattern")).alias("rule"))
     )
-    judged = (
-        matches.unionByName(urls, allowMissingColumns=True)
-        .groupBy(*urls.columns)
-        .agg(F.max("rule").alias("rule"), F.count_if(F.isnull("rule")).alias("copies"))
-    )
-    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return urls.join(winners.hint("merge"), "row", "left").select(
         "page_id",
         "host",
         "path",
