@@ -1,15 +1,16 @@
-"""Applying decisions about ids to the documents, without moving texts where that can be avoided."""
+"""Applying decisions about ids to the documents, without moving the texts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postbag.session import fits_broadcast
+from postbag.llm.lookups import lookup_in_place
 from postbag.sources.scratch import materialize
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose `doc_id` is not in `unwanted`. Rows with a null id stay."""
-    return _join_ids(docs, materialize(unwanted.select("doc_id").distinct()), "left_anti")
+    _, others = _split_by_ids(docs, materialize(unwanted.select("doc_id").distinct()))
+    return others
 
 
 def drop_repeated_rows(docs: DataFrame) -> DataFrame:
@@ -21,11 +22,13 @@ def drop_repeated_rows(docs: DataFrame) -> DataFrame:
     repeated = materialize(counts.where(F.col("count") > 1).select("doc_id"))
     if repeated.count() == 0:
         return docs
-    once = _join_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-    return _join_ids(docs, repeated, "left_anti").union(once)
+    repeats, others = _split_by_ids(docs, repeated)
+    return others.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Filter by stored, distinct ids, which are broadcast if they are measured to be few."""
-    listed = F.broadcast(ids) if fits_broadcast(ids) else ids.hint("shuffle_hash")
-    return docs.join(listed, docs["doc_id"] == listed["doc_id"], how)
+def _split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `doc_id` is among stored, distinct ids, and the other rows."""
+    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
+    marked = lookup_in_place(wrapped, ids.withColumn("listed", F.lit(True)))
+    listed = F.isnotnull("listed")
+    return marked.where(listed).select("row.*"), marked.where(~listed).select("row.*")

@@ -95,7 +95,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance=max_distance)
     later = groups.where(F.col("doc_id") != F.col("component_id"))
-    return drop_documents(drop_repeated_rows(docs), later)
+    return drop_repeated_rows(drop_documents(docs, later))
 
 
 def pivot_fingerprints(pivots: int) -> np.ndarray:

@@ -13,9 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postbag.llm.lookups import lookup_in_place
 from postbag.llm.tasks import arrow_location, ship_library, spread, text_runs
 from postbag.llm.warc_format import html_record
-from postbag.operators.slices import lookup
 from postbag.sources import files
 from postbag.sources.scratch import Scratch, materialize
 
@@ -62,7 +62,7 @@ def write_warc(
         digests = scratch.keep(keyed.where(F.length("html") >= min_revisit_bytes).drop("html"))
         copies = digests.groupBy("content").agg(F.max("page").alias("original"), F.count("*"))
         originals = scratch.keep(copies.where(copies[2] > 1).select("content", "original"))
-        marked = lookup(keyed, originals, ["content"], spread_by="page", how="left", like=digests)
+        marked = lookup_in_place(keyed, originals)
         hidden = scratch.keep(marked.mapInArrow(archive.write, _MANIFEST))
         return materialize(hidden.mapInArrow(archive.publish, _MANIFEST))
 

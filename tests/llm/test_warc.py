@@ -111,7 +111,10 @@ def test_tasks_that_run_twice_add_no_record_twice(spark, tmp_path, monkeypatch):
     assert values(read_warc(spark, str(tmp_path / "out")), "payload") == [b"a", b"b"]
 
 
-def test_the_plan_equals_its_sql(spark, sample_folder, tmp_path):
+@pytest.mark.parametrize("large", [False, True])
+def test_the_plan_equals_its_sql(spark, sample_folder, tmp_path, large, request):
+    if large:
+        request.getfixturevalue("as_if_large")
     rows = [(number, None, text) for number, text in enumerate(ODD_TEXTS * 3)]
     pq.write_table(arrow(PAGES, rows), tmp_path / "pages.parquet")
     for folder in (sample_folder, str(tmp_path)):
