@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postbag.llm.lookups import lookup_in_place
+from postbag.session import fits_broadcast
 from postbag.sources.scratch import materialize
 
 
@@ -28,6 +29,9 @@ def drop_repeated_rows(docs: DataFrame) -> DataFrame:
 
 def _split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose `doc_id` is among stored, distinct ids, and the other rows."""
+    if fits_broadcast(ids):
+        few, same_id = F.broadcast(ids), docs["doc_id"] == ids["doc_id"]
+        return docs.join(few, same_id, "left_semi"), docs.join(few, same_id, "left_anti")
     wrapped = docs.select("doc_id", F.struct("*").alias("row"))
     marked = lookup_in_place(wrapped, ids.withColumn("listed", F.lit(True)))
     listed = F.isnotnull("listed")
