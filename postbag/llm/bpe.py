@@ -7,10 +7,11 @@ Tokenization", 2023). The encoder emits every token before it, and forgets that
 
 import codecs
 import json
+import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache, cached_property, lru_cache
-from itertools import accumulate, groupby, repeat
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache, cached_property
+from itertools import accumulate, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,19 +21,22 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Regex, pre_tokenizers
 
+from postbag.llm.memo import WordMemo
 from postbag.llm.tasks import BATCH_BYTES, map_texts, offsets_of, runs, ship_library
 
 # The standard split of byte-level BPE. No merge crosses from one of these words to the next.
-_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
+_WORDS = (
+    "'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+    "|[{space}]+(?![^{space}])|[{space}]+"
+)
 # A word is settled once this many characters follow it: "'" may still become "'ll".
 _SPLIT_LOOKAHEAD = 2
 
-_ALPHANUMERIC = r"[\p{L}\p{N}]+"
+_CLASSES = {"letter": r"\p{L}+", "number": r"\p{N}+", "space": r"\s+"}
 _ASSIGNED_PLANES = 4
+_BEYOND_FIRST_PLANE = re.compile(r"[\U00010000-\U0010ffff]")
 
 _WINDOW = 8192
-_REMEMBERED_WORDS = 2**19
-_LONGEST_REMEMBERED = 64
 _NO_MERGE = 2**29
 
 
@@ -51,13 +55,13 @@ class Vocabulary:
         spelled |= {number: text.encode() for text, number in specials.items()}
         self.spellings = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
         self._byte_ids = [tokens[bytes([byte])] for byte in range(256)]
-        self._ranks = {(tokens[a], tokens[b]): rank for rank, (a, b) in enumerate(merges)}
+        self._ranks_after = [{} for _ in self.spellings]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks_after[tokens[left]][tokens[right]] = rank
         self._merged = [tokens[a + b] for a, b in merges]
-        self.word_pattern = _word_pattern()
+        self._common_words, self._any_words = _word_pattern(1), _word_pattern(_ASSIGNED_PLANES)
         longest_first = sorted(specials, key=len, reverse=True)
-        self.special_pattern = regex.compile(
-            f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})"
-        )
+        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
@@ -78,19 +82,24 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         return cls(tokens, [(raw(left), raw(right)) for left, right in pairs], specials)
 
+    def split(self, text: str) -> list[str]:
+        """The words of a text. Within the first plane of Unicode, a class is one table lookup."""
+        pattern = self._any_words if _BEYOND_FIRST_PLANE.search(text) else self._common_words
+        return pattern.findall(text)
+
     def merge(self, content: bytes) -> list[int]:
         """The ids of one word: the pair that is first in the merge list is joined, repeatedly."""
-        rank_of, merged = self._ranks.get, self._merged
-        ids = list(map(self._byte_ids.__getitem__, content))
-        ranks = list(map(rank_of, zip(ids, ids[1:]), repeat(_NO_MERGE)))
+        after, merged, byte_ids = self._ranks_after, self._merged, self._byte_ids
+        ids = [byte_ids[byte] for byte in content]
+        ranks = [after[left].get(right, _NO_MERGE) for left, right in pairwise(ids)]
         while ranks and (best := min(ranks)) != _NO_MERGE:
             place = ranks.index(best)
             ids[place] = token = merged[best]
             del ids[place + 1], ranks[place]
             if place:
-                ranks[place - 1] = rank_of((ids[place - 1], token), _NO_MERGE)
+                ranks[place - 1] = after[ids[place - 1]].get(token, _NO_MERGE)
             if place < len(ranks):
-                ranks[place] = rank_of((token, ids[place + 1]), _NO_MERGE)
+                ranks[place] = after[token].get(ids[place + 1], _NO_MERGE)
         return ids
 
     def stable_ids(self, content: bytes, complete: bool) -> tuple[array, int]:
@@ -112,13 +121,7 @@ class Vocabulary:
 
     def word_ids(self, words: Sequence[str]) -> bytes:
         """The ids of complete words, as packed 32-bit integers."""
-        remembered = self._remembered
-        if max(map(len, words), default=0) <= _LONGEST_REMEMBERED:
-            return b"".join(map(remembered, words))
-        return b"".join(
-            remembered(word) if len(word) <= _LONGEST_REMEMBERED else self._packed(word)
-            for word in words
-        )
+        return b"".join(map(self._remembered.__getitem__, words))
 
     @cached_property
     def step_bytes(self) -> int:
@@ -134,8 +137,8 @@ class Vocabulary:
         return {name: value for name, value in vars(self).items() if name != "_remembered"}
 
     @cached_property
-    def _remembered(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED_WORDS)(self._packed)
+    def _remembered(self) -> WordMemo:
+        return WordMemo(self._packed)
 
     def _packed(self, word: str) -> bytes:
         return self.stable_ids(word.encode(), complete=True)[0].tobytes()
@@ -180,16 +183,16 @@ class Encoder:
         vocabulary, ids = self._vocabulary, array("i")
         *closed, rest = vocabulary.special_pattern.split(self.pending + piece)
         for text, special in zip(closed[::2], closed[1::2]):
-            self._emit(vocabulary.word_pattern.findall(text), ids)
+            self._emit(vocabulary.split(text), ids)
             ids.append(vocabulary.specials[special])
         if last:
-            self._emit(vocabulary.word_pattern.findall(rest), ids)
+            self._emit(vocabulary.split(rest), ids)
             self.pending = ""
             return ids
 
         # The end may be the start of a special string, and the words before it may still grow.
         known = settled = max(len(rest) - self._held_back, 0)
-        words, open_word = vocabulary.word_pattern.findall(rest[:known]), ""
+        words, open_word = vocabulary.split(rest[:known]), ""
         while words and known - settled < _SPLIT_LOOKAHEAD:
             open_word = words.pop()
             settled -= len(open_word)
@@ -292,19 +295,23 @@ def _windows(whole: Sequence) -> Iterator[tuple[Sequence, bool]]:
 
 
 @cache
-def _word_pattern() -> regex.Pattern:
-    """The split, in the version of Unicode that the tokenizers library knows.
+def _word_pattern(planes: int) -> re.Pattern:
+    """The split, for texts within the first `planes` planes of Unicode."""
+    every = "".join(map(chr, range(planes * 2**16)))
+    classes = {name: _known_ranges(pattern, every) for name, pattern in _CLASSES.items()}
+    return re.compile(_WORDS.format(**classes))
+
+
+def _known_ranges(pattern: str, characters: str) -> str:
+    """The ranges of a class of characters, in the version of Unicode of the tokenizers library.
 
     To that library a newer letter or number is punctuation, and its ids must be matched.
     """
-    every = "".join(map(chr, range(_ASSIGNED_PLANES * 2**16)))
-    alphanumeric = "".join(regex.findall(_ALPHANUMERIC, every))
-    unknown = pre_tokenizers.Split(Regex(_ALPHANUMERIC), "removed").pre_tokenize_str(alphanumeric)
-    points = [0, *(ord(character) for run, _ in unknown for character in run)]
+    members = "".join(regex.findall(pattern, characters))
+    known = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(members)
+    points = (ord(character) for run, _ in known for character in run)
     spans = (list(run) for _, run in groupby(enumerate(points), lambda pair: pair[1] - pair[0]))
-    newer = "".join(f"{chr(span[0][1])}-{chr(span[-1][1])}" for span in spans)
-    letter, number = rf"[a-zA-Z[\p{{L}}--[{newer}]]]", rf"[0-9[\p{{N}}--[{newer}]]]"
-    return regex.compile(_WORDS.format(letter=letter, number=number), regex.VERSION1)
+    return "".join(f"{chr(span[0][1])}-{chr(span[-1][1])}" for span in spans)
 
 
 def _is_plain_byte_level(layout: dict) -> bool:

@@ -59,6 +59,11 @@ def test_every_character_is_split_as_the_library_splits_it(vocabulary, library):
     assert stream(vocabulary, text, 9000) == expected_ids(library, text)
 
 
+def test_a_rare_character_does_not_change_how_the_others_are_split(vocabulary):
+    text = "".join(f"{chr(point)}'s {chr(point)}1" for point in range(2**16))
+    assert vocabulary.split(f"{text} 😀") == [*vocabulary.split(text), " 😀"]
+
+
 @pytest.mark.parametrize("unit", ["a", "-", " ", "\n", "7", "é", "thequick", "😀", "word "])
 def test_the_state_stays_small_however_long_a_word_is(vocabulary, library, unit):
     encoder, ids, piece = bpe.Encoder(vocabulary), [], unit * 100
