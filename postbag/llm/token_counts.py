@@ -6,8 +6,8 @@ Each merge of the best pair removes one symbol, so the count is the initial symb
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Mapping
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -15,11 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from postbag.llm.memo import WordMemo
 from postbag.llm.tasks import map_texts
 
 _SPACE = "▁"
-_REMEMBERED_WORDS = 2**19
-_LONGEST_REMEMBERED = 64
 
 
 class PieceCounter:
@@ -51,20 +50,14 @@ class PieceCounter:
         if not text:
             return 0
         words = self._words.findall(_SPACE + text.replace(" ", _SPACE))
-        remembered = self._remembered
-        if max(map(len, words)) <= _LONGEST_REMEMBERED:
-            return sum(map(remembered, words))
-        return sum(
-            remembered(word) if len(word) <= _LONGEST_REMEMBERED else self._count_word(word)
-            for word in words
-        )
+        return sum(map(self._remembered.__getitem__, words))
 
     def __reduce__(self):
         return type(self), (self._ranks,)
 
     @cached_property
-    def _remembered(self) -> Callable[[str], int]:
-        return lru_cache(_REMEMBERED_WORDS)(self._count_word)
+    def _remembered(self) -> WordMemo:
+        return WordMemo(self._count_word)
 
     def _count_word(self, word: str) -> int:
         """A character that is no piece falls back to one symbol per UTF-8 byte."""
