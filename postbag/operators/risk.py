@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ def train(labelled: DataFrame) -> PipelineModel:
     """Fit a logistic regression of `failed` on the `FEATURES`.
 
     Events with equal features and outcome are first reduced to one weighted row, so the events are
-    read once and the optimizer's passes cost the same for any amount of history.
+    read once and the optimizer's passes cost the same for any amount of history. Only the hashed
+    values that occur in training get a coefficient, so an unseen type adds nothing to a score.
     """
     spark = labelled.sparkSession
     cells = labelled.groupBy(*FEATURES, F.col("failed").cast("bigint").alias("failed")).count()
@@ -55,15 +56,19 @@ def train(labelled: DataFrame) -> PipelineModel:
     prior = spark.range(2, numPartitions=1).toDF("failed").withColumn("count", F.lit(1))
     with Scratch(spark) as scratch:
         examples = scratch.keep(cells.unionByName(prior, allowMissingColumns=True))
+        total = examples.agg(F.sum("count")).first()[0]
         regression = LogisticRegression(
+            # In the prior alone no value occurs, and a regression needs at least one.
+            featuresCol="occurring" if total > 2 else "hashed",
             labelCol="failed",
             weightCol="count",
-            regParam=_SHRINKAGE / examples.agg(F.sum("count")).first()[0],
+            regParam=_SHRINKAGE / total,
             standardization=False,
             tol=1e-4,
         )
-        hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**14)
-        return Pipeline(stages=[hasher, regression]).fit(examples)
+        hasher = FeatureHasher(inputCols=FEATURES, outputCol="hashed", numFeatures=2**14)
+        occurring = VarianceThresholdSelector(featuresCol="hashed", outputCol="occurring")
+        return Pipeline(stages=[hasher, occurring, regression]).fit(examples)
 
 
 def score(events: DataFrame, model: PipelineModel) -> DataFrame:
