@@ -1,12 +1,13 @@
 """Grouping free-text send failures by their underlying cause."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postbag.functions.integers import floor_to
 from postbag.operators.graphs import linked_groups
 from postbag.operators.picks import first_per_key
 from postbag.operators.slices import lookup, sliced_join
+from postbag.session import shuffle_width
 from postbag.sources.scratch import Scratch, row_count
 
 # What differs between occurrences of one fault: stack frames (indented lines), quoted values, and
@@ -31,6 +32,8 @@ _MIN_SIMILARITY = 0.55
 # A weighted word is one number: its hash, with its weight in hundredths as the last digits.
 _WEIGHT_RANGE = 2**12
 
+_PAIRS_PER_SLICE = 2**16
+
 
 def wording(message: Column) -> Column:
     """A message's telling words, in lower case and each once; empty if there are none."""
@@ -48,8 +51,7 @@ def failure_causes(failures: DataFrame) -> DataFrame:
     most, or if most failures of both have the same telling code, such as 429. A cause is named
     after its most frequent wording and that wording's usual code.
 
-    Wordings are not compared in all pairs, but each only with the most frequent one that shares a
-    word with it, for each of its words, or all of its words but one.
+    The causes are exactly those that comparing all pairs of wordings would give.
     """
     scratch = Scratch(failures.sparkSession)
     phrased = first_per_key(failures, ["failure_id"], ["failure_id"]).withColumn(
@@ -89,31 +91,77 @@ def _same_telling_code(wordings: DataFrame) -> DataFrame:
 
 
 def _similar_wordings(wordings: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `member` with a `link` to the leading wordings whose weighted words it mostly shares."""
+    """Each `member` with a `link` to similar wordings, enough to connect every similar pair.
+
+    Two similar wordings have the rarest word that they share in both their prefixes, and share at
+    most what either has left from that word on. Only pairs that pass this bound are compared.
+    """
+    pairs = _pairs_by_word(scratch.keep(_prefixes(_profiles(wordings, scratch))), scratch)
+
+    def is_enough(shared_weight: Column) -> Column:
+        either = F.col("total") + F.col("their_total") - shared_weight
+        return shared_weight >= _MIN_SIMILARITY * either
+
+    one_way = ~F.col("stands_in") | (F.col("member") < F.col("link"))
+    possible = is_enough(F.least("rest", "their_rest"))
+    common = F.array_intersect("words", "theirs")
+    similar = (F.get(common, 0) == F.col("word")) & is_enough(_total_weight(common))
+    return pairs.where(possible & one_way & similar).select("member", "link")
+
+
+def _profiles(wordings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `member`'s `total` weight, and those `words` that others have too, rarest first.
+
+    Of the members with the same such words, the lightest `stands_in` for all: whatever is similar
+    to one of them is at least as similar to it, so pairs without a stand-in connect nothing new.
+    """
     hashes = F.transform(F.split("member", " "), lambda word: F.xxhash64(word))
-    words = scratch.keep(wordings.select("member", "count", F.explode(hashes).alias("word")))
+    words = scratch.keep(wordings.select("member", F.explode(hashes).alias("word")))
     rarity = F.ceil(100 * F.log1p(row_count(wordings) / F.count("*")))
-    weights = words.groupBy("word").agg(rarity.alias("weight"))
+    weights = words.groupBy("word").agg(rarity.alias("weight"), F.count("*").alias("uses"))
     weighted = floor_to(F.col("word"), _WEIGHT_RANGE) + F.col("weight")
+    shared = F.when(F.col("uses") > 1, F.struct("uses", weighted.alias("word")))
+    rarest_first = F.sort_array(F.collect_list(shared))["word"]
     profiles = scratch.keep(
         sliced_join(words, weights, ["word"], spread_by="member")
-        .groupBy("member", "count")
-        .agg(F.collect_list(weighted).alias("words"), F.bit_xor(weighted).alias("whole"))
+        .groupBy("member")
+        .agg(rarest_first.alias("words"), F.sum("weight").alias("total"))
     )
+    lightest = profiles.groupBy("words").agg(F.min(F.struct("total", "member")).alias("lightest"))
+    stand_ins = lightest.select("lightest.member", F.lit(True).alias("stands_in"))
+    return profiles.join(stand_ins, "member", "left").fillna({"stands_in": False})
+
+
+def _prefixes(profiles: DataFrame) -> DataFrame:
+    """A profile for each `word` from which on the `rest` of its words weigh enough for a link."""
+    # Looking ahead sorts downward: Spark computes a frame that is open at its end anew per row.
+    onward = Window.partitionBy("member").orderBy(F.desc("place"))
+    return (
+        profiles.select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("rest", F.sum(F.pmod("word", F.lit(_WEIGHT_RANGE))).over(onward))
+        .where(F.col("rest") >= _MIN_SIMILARITY * F.col("total"))
+        .drop("place")
+    )
+
 
-    # A set of words is the XOR of their hashes, so one more XOR takes a word out again.
-    all_but_one = F.transform("words", lambda word: word.bitwiseXOR(F.col("whole")))
-    shared = F.explode(F.concat("words", all_but_one, F.array("whole"))).alias("shared")
-    blocks = profiles.select("member", "count", shared)
-    leaders = blocks.groupBy("shared").agg(F.max(F.struct("count", "member")).member.alias("link"))
-    pairs = sliced_join(blocks, leaders, ["shared"], spread_by="member").select("member", "link")
-    pairs = scratch.keep(pairs.where(F.col("member") != F.col("link")).distinct())
-
-    theirs = profiles.select(F.col("member").alias("link"), F.col("words").alias("theirs"))
-    compared = sliced_join(pairs, theirs, ["link"], spread_by="member").join(profiles, "member")
-    common, either = F.array_intersect("words", "theirs"), F.array_union("words", "theirs")
-    similar = _total_weight(common) >= _MIN_SIMILARITY * _total_weight(either)
-    return compared.where(similar).select("member", "link")
+def _pairs_by_word(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each row beside every stand-in's row of the same `word`.
+
+    A word's work grows with its pairs rather than its rows, so the pairs decide on its slices.
+    """
+    tasks = shuffle_width(prefixes.sparkSession)
+    needed = F.ceil(F.count("*") * F.count_if("stands_in") / _PAIRS_PER_SLICE)
+    sizes = prefixes.groupBy("word").agg(F.least(needed, F.lit(tasks)).alias("slices"))
+    sized = scratch.keep(sliced_join(prefixes, sizes, ["word"], spread_by="member"))
+    ours = sized.withColumn("slice", F.pmod(F.xxhash64("member"), "slices"))
+    theirs = (
+        sized.where("stands_in")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("word", "slice", "member", "words", "total", "rest")
+        .toDF("word", "slice", "link", "theirs", "their_total", "their_rest")
+    )
+    # Without a fixed number of tasks, Spark would merge slices that have few bytes.
+    return ours.repartition(tasks, "word", "slice").join(theirs.hint("merge"), ["word", "slice"])
 
 
 def _total_weight(words: Column) -> Column:
