@@ -13,7 +13,9 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     pairs, width = passages.shape
     # A cell holds its score in the high digits, and where its alignment starts in the low ones.
-    unit, empty = np.int32(width + 1), np.arange(width + 1, dtype=np.int32)
+    highest = (MATCH * items.shape[1] - GAP * width + 1) * (width + 1)
+    cell = np.int32 if highest < 2**31 else np.int64
+    unit, empty = cell(width + 1), np.arange(width + 1, dtype=cell)
     slope = -GAP * unit * empty
     row = np.tile(empty, (pairs, 1))
     best = row.copy()

@@ -1,6 +1,6 @@
 """Finding copies of benchmark items, edited or not, in training documents.
 
-1. Items are cut into overlapping *parts* of at most 64 words. Most items are one part.
+1. Each item is a *part* as a whole. One of over 64 words is also cut into overlapping parts of 64.
 2. The corpus frequency of every n-gram of the parts is counted. Each part's rarest n-grams are its
    seeds: a few more than the edits that the threshold allows could break, so no copy is lost,
    and enough all along the part that every long excerpt holds a few.
@@ -52,8 +52,12 @@ def find_contamination(
     Whatever its score, an excerpt of `excerpt_words` unchanged words counts too. `span_start` and
     `span_end` slice the aligned passage out of the text, in characters.
 
+    An item of over 64 words is judged whole, and also by parts of 64 words that start every 32.
+    Where the whole falls short but a part counts, the row describes the best such part.
+
     With the defaults, every such copy is found. Longer seeds make less work for large benchmarks,
-    but miss a copy that keeps none of them. About `block_parts` parts are broadcast at a time.
+    but miss a copy that keeps none of them. About `block_parts` parts are broadcast at a time, a
+    long one counting once for every 64 words.
 
     Null and empty texts, and items of under four words, match nothing. Rows that share an id, null
     included, are reported once by their best match, the earliest among ties. Other columns are not
@@ -63,15 +67,15 @@ def find_contamination(
         raise ValueError(f"need a similarity in (0, 1] and seeds of 1 to {_SHORTEST_ITEM} words")
     if not _SHORTEST_MATCH <= excerpt_words <= _PART_WORDS // 2:
         raise ValueError(f"need excerpts of {_SHORTEST_MATCH} to {_PART_WORDS // 2} words")
-    parts = _parts(benchmark, min_similarity, seed_words)
-    parts = materialize(parts.withColumn("excerpt", F.lit(excerpt_words)))
-    blocks = max(math.ceil(parts.count() / block_parts), 1)
+    parts = materialize(_parts(benchmark, min_similarity, excerpt_words, seed_words))
+    total_width = parts.agg(F.sum("width")).first()[0] or 0
+    blocks = max(math.ceil(total_width / _PART_WORDS / block_parts), 1)
     matches = (
         _matches(docs, parts.where(F.pmod(F.xxhash64("part"), F.lit(blocks)) == block), seed_words)
         for block in range(blocks)
     )
     result = F.struct("similarity", "score", "span_start", "span_end")
-    merit = F.struct("similarity", "score", -F.col("span_end"), "span_start")
+    merit = F.struct("whole", "similarity", "score", -F.col("span_end"), "span_start")
     best = reduce(DataFrame.union, matches).groupBy("doc_id", "item_id")
     return best.agg(F.max_by(result, merit).alias("best")).select("doc_id", "item_id", "best.*")
 
@@ -88,8 +92,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return drop_documents(docs, found)
 
 
-def _parts(benchmark: DataFrame, min_similarity: float, seed_words: int) -> DataFrame:
-    """Each part's `words` and `grams`, the score it `needs`, and the grams a copy `may_break`."""
+def _parts(
+    benchmark: DataFrame, min_similarity: float, excerpt_words: int, seed_words: int
+) -> DataFrame:
+    """Each part's `words` and `grams`, the score it `needs`, and the grams a copy `may_break`.
+
+    `width` is its length, rounded up so that parts of similar lengths can be aligned together.
+    """
 
     def hashed(texts: pa.Array) -> list[pa.Array]:
         words = Words.of(texts)
@@ -100,18 +109,25 @@ def _parts(benchmark: DataFrame, min_similarity: float, seed_words: int) -> Data
     size, stride = F.size("words"), _PART_WORDS // 2
     last_start = F.greatest(size - _PART_WORDS, F.lit(0))
     starts = F.array_union(F.sequence(F.lit(0), last_start, F.lit(stride)), F.array(last_start))
-    length = F.least(size, F.lit(_PART_WORDS))
+    cuts = F.transform(starts, lambda start: F.array(start, F.least(size, F.lit(_PART_WORDS))))
+    spans = F.array_union(cuts, F.array(F.array(F.lit(0), size)))
+    start, length = F.col("span")[0], F.col("span")[1]
+    # The excerpts of a long item are found by its shorter parts.
+    excerpt = F.when(length > _PART_WORDS, length).otherwise(excerpt_words)
     needs = F.greatest(
         F.ceil(min_similarity * MATCH * length), MATCH * F.least(length, F.lit(_SHORTEST_MATCH))
     )
     may_break = (MATCH * length - needs) * grams_broken_per_point(seed_words)
     return (
         items.where(size >= _SHORTEST_ITEM)
-        .withColumn("start", F.explode(starts))
+        .withColumn("span", F.explode(spans))
         .select(
             "item_id",
-            F.slice("words", F.col("start") + 1, length).alias("words"),
-            F.slice("grams", F.col("start") + 1, length - seed_words + 1).alias("grams"),
+            F.slice("words", start + 1, length).alias("words"),
+            F.slice("grams", start + 1, length - seed_words + 1).alias("grams"),
+            (length == size).alias("whole"),
+            (F.ceil(length / _PART_WORDS) * _PART_WORDS).alias("width"),
+            excerpt.alias("excerpt"),
             needs.alias("needs"),
             F.floor(may_break + 1e-9).alias("may_break"),
         )
@@ -134,7 +150,7 @@ def _matches(docs: DataFrame, parts: DataFrame, seed_words: int) -> DataFrame:
 
     ids = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(parts.dtypes)['item_id']}"
     schema = f"{ids}, similarity double, score int, span_start bigint, span_end bigint"
-    return scan_texts(docs, match, schema, ["doc_id"])
+    return scan_texts(docs, match, f"{schema}, whole boolean", ["doc_id"])
 
 
 def _gram_frequencies(docs: DataFrame, parts: DataFrame, seed_words: int) -> DataFrame:
@@ -156,6 +172,11 @@ def _gram_frequencies(docs: DataFrame, parts: DataFrame, seed_words: int) -> Dat
 
 def _with_seeds(parts: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Add each part's rarest grams with their places as `seeds`, and how many a copy `keeps`."""
+    unbroken = F.greatest(F.size("grams") - F.col("may_break"), F.lit(1))
+    # A long passage holds a few seeds by chance, so a long part has more and asks for more.
+    asked = F.when(F.col("width") > _PART_WORDS, quotient(unbroken, 2))
+    keeps = F.least(unbroken, F.greatest(asked, F.lit(_SEEDS_IN_A_COPY)))
+    parts = parts.withColumn("keeps", keeps)
     rarest_first = [F.asc_nulls_first("times"), "place"]
     # An excerpt spans as many whole stretches of this length as it must hold seeds.
     excerpt_grams = F.col("excerpt") - (F.size("words") - F.size("grams"))
@@ -163,7 +184,7 @@ def _with_seeds(parts: DataFrame, frequencies: DataFrame) -> DataFrame:
     stretch = quotient("place", F.col("stretch_grams"))
     in_part = F.row_number().over(Window.partitionBy("part").orderBy(*rarest_first))
     in_stretch = F.row_number().over(Window.partitionBy("part", stretch).orderBy(*rarest_first))
-    is_seed = (in_part <= F.col("may_break") + _SEEDS_IN_A_COPY) | (in_stretch == 1)
+    is_seed = (in_part <= F.col("may_break") + F.col("keeps")) | (in_stretch == 1)
     # Both broadcast tables have at most one entry per word of the block.
     seeds = (
         parts.select("*", stretch_grams, F.posexplode("grams").alias("place", "gram"))
@@ -173,10 +194,8 @@ def _with_seeds(parts: DataFrame, frequencies: DataFrame) -> DataFrame:
         .groupBy("part")
         .agg(F.collect_list(F.struct("gram", "place")).alias("seeds"))
     )
-    unbroken = F.greatest(F.size("grams") - F.col("may_break"), F.lit(1))
-    keeps = F.least(unbroken, F.lit(_SEEDS_IN_A_COPY)).alias("keeps")
     seeded = parts.join(F.broadcast(seeds), "part")
-    return seeded.select("item_id", "words", "needs", "excerpt", "seeds", keeps)
+    return seeded.select("item_id", "words", "whole", "width", "needs", "excerpt", "seeds", "keeps")
 
 
 class _SeedIndex:
@@ -185,11 +204,11 @@ class _SeedIndex:
     def __init__(self, block: pa.Table):
         self._item_ids = block["item_id"].combine_chunks()
         self._needs, self._keeps = block["needs"].to_numpy(), block["keeps"].to_numpy()
-        self._excerpts = block["excerpt"].to_numpy()
+        self._excerpts, self._widths = block["excerpt"].to_numpy(), block["width"].to_numpy()
+        self._whole = block["whole"].to_numpy()
         words, seeds = block["words"].combine_chunks(), block["seeds"].combine_chunks()
         self._lengths = words.value_lengths().to_numpy()
-        self._words = np.zeros((len(block), _PART_WORDS), np.int64)
-        self._words[np.arange(_PART_WORDS) < self._lengths[:, None]] = words.flatten()
+        self._words, self._first_words = words.flatten().to_numpy(), offsets_of(self._lengths)
 
         grams, places = (field.to_numpy() for field in seeds.flatten().flatten())
         order = np.argsort(grams)
@@ -206,18 +225,24 @@ class _SeedIndex:
             own = slice(*np.searchsorted(texts, [run.start, run.stop]))
             places = positions[own] - words.offsets[texts[own]]
             passages = self._passages(texts[own], places, seeds[own], fan_out[own])
-            for start in range(0, passages.shape[1], _ALIGNMENTS_AT_ONCE):
-                yield passages[:, start : start + _ALIGNMENTS_AT_ONCE]
+            widths = self._widths[passages[1]]
+            for width in np.unique(widths):
+                alike = passages[:, widths == width]
+                at_once = max(_ALIGNMENTS_AT_ONCE * _PART_WORDS // width, 1)
+                for start in range(0, alike.shape[1], at_once):
+                    yield alike[:, start : start + at_once]
 
     def verify(
         self, words: Words, texts: np.ndarray, parts: np.ndarray, starts: np.ndarray, ids: pa.Array
     ) -> pa.RecordBatch:
         """Align passages with their parts, and report those that reach the needed score."""
         first = words.offsets[texts] + np.maximum(starts, 0)
-        positions = first[:, None] + np.arange(3 * _PART_WORDS)
+        positions = first[:, None] + np.arange(3 * self._widths[parts].max())
         inside = positions < words.offsets[texts + 1, None]
         passages = np.where(inside, words.hashes.take(positions, mode="clip"), -1)
-        items = self._words[parts, : self._lengths[parts].max()]
+        places = np.arange(self._lengths[parts].max())
+        items = self._words.take(self._first_words[parts, None] + places, mode="clip")
+        items[places >= self._lengths[parts, None]] = 0
         scores, begins, ends = align(items, passages)
         good = scores >= self._needs[parts]
         doubtful = ~good & (scores >= MATCH * self._excerpts[parts])
@@ -231,6 +256,7 @@ class _SeedIndex:
                 "score": scores[good],
                 "span_start": words.starts[(first + begins)[good]],
                 "span_end": words.ends[(first + ends - 1)[good]],
+                "whole": self._whole[parts[good]],
             }
         )
 
@@ -244,12 +270,19 @@ class _SeedIndex:
         """
         hits = np.repeat(np.arange(len(seeds)), fan_out)
         entries = np.arange(len(hits)) + (self._offsets[seeds] - offsets_of(fan_out)[:-1])[hits]
-        bands = (places[hits] - self._places[entries]) // _PART_WORDS * _PART_WORDS
-        keys = np.tile([texts[hits], self._parts[entries], bands], 2)
-        keys[2, len(hits) :] -= _PART_WORDS
+        parts, seed_places = self._parts[entries], self._places[entries]
+        widths = self._widths[parts]
+        bands = (places[hits] - seed_places) // widths * widths
+        # Seeds are told apart by one bit each, in masks of 64 places.
+        masks, bits = np.divmod(seed_places, 64)
+        keys = np.tile([masks, texts[hits], parts, bands], 2)
+        keys[3, len(hits) :] -= widths
         order = np.lexsort(keys)
         keys = keys[:, order]
         firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
-        seed_bits = np.tile(np.uint64(1) << self._places[entries].astype(np.uint64), 2)[order]
-        different_seeds = np.bitwise_count(np.bitwise_or.reduceat(seed_bits, firsts))
+        seed_bits = np.tile(np.uint64(1) << bits.astype(np.uint64), 2)[order]
+        in_masks = np.bitwise_count(np.bitwise_or.reduceat(seed_bits, firsts))
+        keys = keys[1:, firsts]
+        firsts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        different_seeds = np.add.reduceat(in_masks, firsts, dtype=np.int64)
         return keys[:, firsts[different_seeds >= self._keeps[keys[1, firsts]]]]

@@ -83,6 +83,55 @@ def test_seeds_lose_no_copy_that_full_alignment_finds(spark, options):
     assert bag(found, "doc_id", "item_id", "score") == expected
 
 
+def test_a_long_copy_is_found_although_none_of_its_parts_is_enough(spark):
+    words = [f"word{place}" for place in range(96)]
+    changed = {10, 21, *range(32, 64), 74, 85} - set(range(35, 61, 5))
+    copy = ["other" if place in changed else word for place, word in enumerate(words)]
+    assert max(plain_score(words[:64], copy), plain_score(words[32:], copy)) < 64
+    assert not excerpts(words) & excerpts(copy)
+    text, benchmark = " ".join(copy), frame(spark, BENCHMARK, [(1, " ".join(words))])
+    found = find_contamination(documents(spark, [text]), benchmark)
+    expected = Counter([(102, 102 / 192, 0, len(text))])
+    assert bag(found, "score", "similarity", "span_start", "span_end") == expected
+
+
+@pytest.mark.parametrize("options", [{}, {"block_parts": 20}])
+def test_seeds_lose_no_copy_of_a_long_item_or_of_its_parts(spark, options):
+    def score_of(item, passage):
+        if (whole := plain_score(item, passage)) >= len(item):
+            return whole
+        if whole < 26:
+            return 0
+        last = max(len(item) - 64, 0)
+        parts = [item[start : start + 64] for start in {*range(0, last, 32), last}]
+        scores = [(plain_score(part, passage), part) for part in parts]
+        good = [n for n, part in scores if n >= len(part) or excerpts(part) & excerpts(passage)]
+        return max(good, default=0)
+
+    rng = random.Random(3)
+    items = [prose(n, length) for n, length in enumerate([30, 65, 96, 128, 129, 300])]
+    texts = [
+        f"{prose(n, rng.randrange(400))} {edited(rng.choice(items), rate, rng)} {prose(-n, 9)}"
+        for n in range(100, 190)
+        for rate in [n % 6 / 10]
+    ]
+    expected = Counter(
+        (number, item_id, score)
+        for number, text in enumerate(texts)
+        for item_id, item in enumerate(map(words_of, items))
+        if (score := score_of(item, words_of(text)))
+    )
+    benchmark = frame(spark, BENCHMARK, list(enumerate(items)))
+    found = find_contamination(documents(spark, texts), benchmark, **options)
+    assert 40 < len(expected) < 90
+    assert bag(found, "doc_id", "item_id", "score") == expected
+
+
+def test_alignment_in_a_very_long_passage_does_not_overflow():
+    passage = np.arange(60_000)[None]
+    assert np.ravel(align(passage[:, -20:], passage)).tolist() == [40, 59_980, 60_000]
+
+
 def test_the_span_is_the_copy_whatever_its_case_and_punctuation(spark):
     item = prose(1, 30, "es")
     copy = item.upper().replace(" ", ",\n— ")
