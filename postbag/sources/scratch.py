@@ -1,10 +1,13 @@
-"""Working space in the folder that the whole cluster shares, `spark.checkpoint.dir`."""
+"""Working space: the folder that the cluster shares, `spark.checkpoint.dir`, and local disks."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from postbag.session import runs_in_one_process
@@ -51,6 +54,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, the rows are computed once and then read from the executors' disks.
+
+    Like shuffle files they need not fit in memory, and what an executor loses is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def row_count(rows: DataFrame) -> int:
     """The number of rows. Kept rows cannot change, and so are counted only once."""
     if rows not in _row_counts:

@@ -1,12 +1,17 @@
 """Routing the event stream to an inbox per subscribing team.
 
-Each team has a stream, a checkpoint and a ledger of its own. So no team waits for another, and one
-that subscribes later, or whose inbox was out of order, catches up from its own position.
+Each team has a ledger of its own. The teams that start together share one stream, so that a batch
+is read and deduplicated once for all of them. A team that subscribes later, or that misses a batch
+because its inbox is out of order, gets a stream and a checkpoint of its own, and the others go on
+without it. That stream starts from the first file, and the ledger skips what it holds already.
 """
 
 import hashlib
 import re
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
 
@@ -18,7 +23,9 @@ from postbag.operators.events import first_copies
 from postbag.operators.headers import mark_opted_in
 from postbag.operators.slices import lookup
 from postbag.schemas import EVENT_COLUMNS, EVENT_KEY
+from postbag.sources import files
 from postbag.sources.ledger import Ledger
+from postbag.sources.scratch import cached
 from postbag.sources.tables import no_rows
 from postbag.streaming.runner import Run, read_stream, run_batches
 
@@ -43,30 +50,87 @@ def fan_out(
 
     A team gets headers only for the producer and `event_type` pairs that it lists itself. If some
     inboxes fail, the others are completed first, and the errors are then raised together. A run
-    with an interval keeps all teams' streams going, and any other `teams_at_once`.
+    with an interval serves all teams at once, and any other `teams_at_once`.
     """
     spark = subscriptions.sparkSession
-    teams = sorted(team for (team,) in subscriptions.select("team").dropna().distinct().collect())
-
-    def serve(team: str) -> None:
-        own = subscriptions.where(F.col("team") == team)
-        own_run = replace(run, checkpoint=f"{run.checkpoint}/{folder_name(team)}")
-        feed, ledger = read_stream(spark, source, schemas.EVENT_FEED, run), inbox(spark, path, team)
-        run_batches(feed, lambda batch, _: _deliver(batch, own, ledger), own_run)
-
-    with ThreadPoolExecutor(max(len(teams), 1) if run.interval else teams_at_once) as pool:
-        outcomes = {team: pool.submit(serve, team) for team in teams}
-    if failed := {team: done.exception() for team, done in outcomes.items() if done.exception()}:
-        raise ExceptionGroup(f"these inboxes are behind: {list(failed)}", list(failed.values()))
+    listed = subscriptions.dropna(subset="team").groupBy("team").agg(F.collect_set("producer"))
+    producers = dict(listed.collect())
+    teams, failed = sorted(producers), {}
+
+    def write(team: str, events: DataFrame) -> None:
+        wanted = events.where(F.col("producer").isin(producers[team]))
+        _deliver(wanted, subscriptions.where(F.col("team") == team), inbox(spark, path, team))
+
+    def hand_out(batch: DataFrame, members: list[str]) -> None:
+        served = [team for team in members if team not in failed]
+        with _shared_events(batch, subscriptions.where(F.col("team").isin(served))) as events:
+            errors = _errors({team: writers.submit(write, team, events) for team in served})
+        failed.update(errors)
+        if len(errors) == len(served):
+            # Nobody got ahead, so these teams stay together and the next run repeats the batch.
+            raise errors[served[0]]
+        for team in errors:
+            _leave_shared_stream(spark, run, folder_name(team))
+
+    def serve(stream: str, members: list[str]) -> None:
+        own_run = replace(run, checkpoint=f"{run.checkpoint}/{stream}")
+        feed = read_stream(spark, source, schemas.EVENT_FEED, run)
+        run_batches(feed, lambda batch, _: hand_out(batch, members), own_run)
+
+    at_once, outcomes = max(len(teams), 1) if run.interval else teams_at_once, {}
+    with ThreadPoolExecutor(at_once) as writers, ThreadPoolExecutor(at_once) as readers:
+        for stream, members in _streams(spark, run, teams).items():
+            outcomes |= dict.fromkeys(members, readers.submit(serve, stream, members))
+    if behind := _errors(outcomes) | failed:
+        raise ExceptionGroup(f"these inboxes are behind: {list(behind)}", list(behind.values()))
     inboxes = (inbox(spark, path, team).read().select(F.lit(team), "*") for team in teams)
     return reduce(DataFrame.union, inboxes, no_rows(spark, f"team string, {_INBOX}"))
 
 
-def _deliver(batch: DataFrame, listings: DataFrame, ledger: Ledger) -> None:
+def _streams(spark: SparkSession, run: Run, teams: list[str]) -> dict[str, list[str]]:
+    """The teams of each stream, by the name of its folder in the run's checkpoint.
+
+    The shared stream serves the teams that it began with, until they have a folder of their own.
+    """
+    named, roster = {folder_name(team): team for team in teams}, f"{run.checkpoint}/_first_teams"
+    if not files.exists(spark, roster):
+        files.write(spark, roster, "\n".join(named).encode())
+    first = set(files.read(spark, roster).decode().split())
+    for unlisted in first - named.keys():
+        _leave_shared_stream(spark, run, unlisted)
+    streams = defaultdict(list)
+    for name, team in named.items():
+        in_step = name in first and not files.exists(spark, f"{run.checkpoint}/{name}")
+        streams["shared" if in_step else name].append(team)
+    return streams
+
+
+def _leave_shared_stream(spark: SparkSession, run: Run, name: str) -> None:
+    """Give a team its own checkpoint. This must precede the commit of any batch that it misses."""
+    files.make_folder(spark, f"{run.checkpoint}/{name}")
+
+
+@contextmanager
+def _shared_events(batch: DataFrame, listings: DataFrame) -> Iterator[DataFrame]:
+    """The first copies of the listed producers' events, computed once for all who read them."""
     producers = listings.select("producer").distinct()
     wanted = lookup(batch, producers, ["producer"], spread_by=None, how="left_semi")
+    # Else a small batch is cached in as many pieces as a large one. A stream has its own session.
+    batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+    with cached(first_copies(wanted).select(*EVENT_COLUMNS, "headers", "feed_offset")) as events:
+        # Readers that start together would each compute what is not cached yet.
+        events.count()
+        yield events
+
+
+def _deliver(wanted: DataFrame, listings: DataFrame, ledger: Ledger) -> None:
     headers = F.coalesce("headers", F.create_map().cast("map<string, string>"))
-    events = mark_opted_in(first_copies(wanted), listings).select(
+    events = mark_opted_in(wanted, listings).select(
         *EVENT_COLUMNS, F.when(F.col("opted_in"), headers).alias("headers"), "feed_offset"
     )
     ledger.append_new(events, source=wanted, position="feed_offset")
+
+
+def _errors(outcomes: Mapping[str, Future]) -> dict[str, BaseException]:
+    """Wait for every team's outcome, and return the errors."""
+    return {team: done.exception() for team, done in outcomes.items() if done.exception()}

@@ -6,10 +6,13 @@ import threading
 import uuid
 from collections import Counter
 from dataclasses import replace
+from functools import partial
+from itertools import product
 
 import pytest
 
 from postbag import schemas
+from postbag.operators.events import header_count
 from postbag.plans import expected_sql, streams
 from postbag.session import overridden
 from postbag.sources.database import configured_database
@@ -61,6 +64,26 @@ def totals(report):
     return {name: sum(values(report, name)) for name in report.columns if name != "producer"}
 
 
+def source_rows_read(spark, job, run):
+    """How many rows a job's streams take from their source. Each pass over a batch counts."""
+    queries = {}
+
+    def note_queries(_):
+        queries.update({query.id: query for query in spark.streams.active})
+
+    job(replace(run, after_batch=note_queries))
+    return sum(batch.numInputRows for query in queries.values() for batch in query.recentProgress)
+
+
+def nothing_is_cached(spark):
+    return spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def subscribed(spark, *teams):
+    listings = [(producer, None, team) for producer in "ab" for team in teams]
+    return frame(spark, schemas.HEADER_OPT_IN, listings)
+
+
 def test_a_rerun_or_a_lost_checkpoint_appends_nothing(spark, source, ledger, run):
     first = relay.relay(spark, source, ledger, run)
     assert values(first, "feed_offset") == FIRST_OFFSETS
@@ -170,6 +193,50 @@ def test_a_broken_inbox_holds_up_no_other_and_catches_up(spark, source, run, tmp
     assert headers == {"first": None, "second": {"x": "1"}}
 
 
+def test_the_feed_is_read_once_for_all_teams(spark, source, run, tmp_path):
+    job = partial(fan_out.fan_out, source, subscribed(spark, "x", "y", "z"), str(tmp_path))
+    assert source_rows_read(spark, job, replace(run, files_per_batch=2)) == sum(map(len, FILES))
+    assert source_rows_read(spark, job, run) == 0
+    assert nothing_is_cached(spark)
+
+
+def test_an_inbox_that_fails_midway_catches_up_alone(spark, source, run, tmp_path):
+    job = partial(fan_out.fan_out, source, subscribed(spark, "x", "y"), str(tmp_path))
+    obstacle = tmp_path / fan_out.folder_name("x") / "_temporary"
+    with pytest.raises(ExceptionGroup, match=r"\['x'\]"):
+        job(replace(run, after_batch=lambda _: obstacle.touch()))
+    held = {team: fan_out.inbox(spark, str(tmp_path), team) for team in "xy"}
+    assert values(held["x"].read(), "feed_offset") == [1, 2, 3]
+    assert values(held["y"].read(), "feed_offset") == FIRST_OFFSETS
+
+    run = replace(run, files_per_batch=None)
+    with pytest.raises(ExceptionGroup, match=r"\['x'\]"):
+        job(run)
+    obstacle.unlink()
+    assert bag(job(run), "team", "feed_offset") == Counter(product("xy", FIRST_OFFSETS))
+
+
+def test_a_team_that_comes_late_or_comes_back_misses_nothing(spark, source, run, tmp_path):
+    run = replace(run, files_per_batch=None)
+    fan_out.fan_out(source, subscribed(spark, "x", "y"), str(tmp_path), run)
+    add_file(source, schemas.EVENT_FEED, [event(9, 9)])
+    fan_out.fan_out(source, subscribed(spark, "x"), str(tmp_path), run)
+    inboxes = fan_out.fan_out(source, subscribed(spark, "x", "y", "z"), str(tmp_path), run)
+    assert bag(inboxes, "team", "feed_offset") == Counter(product("xyz", [*FIRST_OFFSETS, 9]))
+
+
+def test_null_keys_and_repeated_rows_are_routed_like_any_other(spark, run, tmp_path):
+    rows = [event(1, None), event(2, None), event(3, 1, producer=None), event(4, 1, payload=None)]
+    rows += [event(5, 2, event_type=None), event(6, 1, producer="")]
+    add_file(tmp_path / "odd", schemas.EVENT_FEED, rows * 2)
+    listings = [("a", "thing.changed", "x"), ("a", None, "x"), ("", None, ""), ("a", None, None)]
+    subscriptions = frame(spark, schemas.HEADER_OPT_IN, [*listings * 2, (None, None, "y")])
+    inboxes = fan_out.fan_out(f"{tmp_path}/odd", subscriptions, str(tmp_path), run)
+    assert bag(inboxes, "team", "feed_offset", header_count()) == Counter(
+        [("x", 1, 0), ("x", 4, 0), ("x", 5, None), ("", 6, None)]
+    )
+
+
 def test_a_signal_lets_the_batch_in_flight_finish_and_is_no_failure(spark, source, run):
     finished, queries = [], []
 
