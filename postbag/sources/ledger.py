drain_and_stop: fetch the keys of a batch once

Symptom: Draining a feed of 1.07 million rows read 17.2 million rows.
Evidence: The event log shows 4 to 9 scans of each batch, each decoding whole rows because Spark prunes no columns from a micro-batch, and up to 3 scans of the same ledger keys for one append.
Fix: A batch's keys and the ledger keys near them stay on executor disk while the batch lasts, and all lookups and counts read them there. The source is scanned once for keys and once for events.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 907 s, shuffle 2.22 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 3.33 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2940 -> 2836 s, shuffle 13.57 -> 13.58 GB, spill 0.00 -> 0.00 GB, read 39.19 -> 19.80 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 901 -> 854 s, shuffle 2.22 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 3.33 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Sequence
+from contextlib import ExitStack
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from postbag.functions import bitsets
 from postbag.functions.integers import quotient
 from postbag.session import fits_broadcast
 from postbag.sources import files
+from postbag.sources.scratch import cached
 from postbag.sources.tables import no_rows
 
 # The fewest ids per folder: for counters that rise by one, and for log positions in bytes.
@@ -93,16 +95,18 @@ class Ledger:
         `position`, any that comes after a stored copy with a higher one is listed in `overtaken`.
         """
         source = rows if source is None else source
-        if block := self._block():
-            stored = self.near(source)
-            if position:
-                self._note_overtaken(source, stored, position)
-            rows = rows.join(stored.select(*self._keys), self._keys, "left_anti")
-        elif block := self._fitting_block(source):
-            files.touch(self._spark, f"{self._path}/_ids_per_block/{block}")
-        else:
-            return
-        append(block_writer(rows, self._keys[0], block, self._folders), self._path)
+        with ExitStack() as caches:
+            if block := self._block():
+                stored = self.near(source)
+                if position:
+                    stored = caches.enter_context(cached(stored.select(*self._keys, position)))
+                    self._note_overtaken(source, stored, position)
+                rows = rows.join(stored.select(*self._keys), self._keys, "left_anti")
+            elif block := self._fitting_block(source):
+                files.touch(self._spark, f"{self._path}/_ids_per_block/{block}")
+            else:
+                return
+            append(block_writer(rows, self._keys[0], block, self._folders), self._path)
 
     def overtaken(self) -> DataFrame:
         """The keys stored at a `stored_position` though a copy at a lower `position` came later."""
@@ -117,12 +121,13 @@ class Ledger:
         return f"{self._path}/_overtaken/rows"
 
     def _note_overtaken(self, rows: DataFrame, stored: DataFrame, position: str) -> None:
-        # Where rows come in order, the files' statistics alone show that nothing is ahead of them.
-        lowest = rows.agg(F.min(position)).first()[0]
-        ahead = stored.where(F.col(position) > lowest)
-        if ahead.count():
+        stored = stored.withColumnRenamed(position, "stored_position")
+        both = rows.select(position).unionByName(stored, allowMissingColumns=True)
+        lowest, late = both.agg(F.min(position), F.min(position) < F.max("stored_position")).first()
+        # Where rows come in order, nothing stored is ahead of them, and the join is spared.
+        if late:
             arrived = rows.groupBy(*self._keys).agg(F.min(position).alias("position"))
-            ahead = ahead.select(*self._keys, F.col(position).alias("stored_position"))
+            ahead = stored.where(F.col("stored_position") > lowest)
             found = arrived.join(ahead, self._keys).where("position < stored_position")
             append(found.write, self._overtaken_path)
 

@@ -149,6 +149,22 @@ def test_a_report_is_exact_after_a_crash_and_opens_no_other_folder(spark, source
     assert (anew["ledger_rows"], anew["events_delivered"]) == (5, 0)
 
 
+def test_a_drain_reads_a_batch_once_for_keys_and_once_for_events(spark, source, ledger, run):
+    job = partial(relay.drain, spark, source, ledger)
+    assert source_rows_read(spark, job, replace(run, files_per_batch=2)) == 2 * sum(map(len, FILES))
+    assert nothing_is_cached(spark)
+
+
+def test_a_drain_counts_null_keys_repeated_rows_and_empty_files(spark, ledger, run, tmp_path):
+    first = [event(5, 1), event(5, 1), event(6, None), event(7, 2, producer=None)]
+    for rows in (first, [], [event(1, 1, payload=None), event(None, 3), event(8, None)]):
+        add_file(tmp_path / "odd", schemas.EVENT_FEED, rows)
+    report = relay.drain(spark, f"{tmp_path}/odd", ledger, run)
+    # A row without an id is read, but lies in no id range and so in no tally.
+    assert bag(report) == Counter([("a", 6, 2, 2, 0, 0), (None, 1, 1, 1, 0, 0)])
+    assert bag(relay.relay_ledger(spark, ledger).overtaken()) == Counter([(1, "a", 1, 5)])
+
+
 def test_a_copy_that_comes_after_a_later_one_is_reported(spark, source, ledger, run):
     add_file(source, schemas.EVENT_FEED, [event(0, 2), event(9, 1)])
     assert values(relay.relay(spark, source, ledger, run), "feed_offset") == FIRST_OFFSETS

@@ -44,6 +44,18 @@ def test_a_batch_is_checked_against_only_its_own_id_ranges(spark, ledger):
     assert {local(file).parent.name for file in nearby.inputFiles()} == {"id_block=0", "id_block=4"}
 
 
+def test_an_append_that_notes_overtaken_rows_fetches_the_stored_keys_once(spark, tmp_path):
+    schema, fetched = "id bigint, place bigint", spark.sparkContext.accumulator(0)
+    ledger = Ledger(spark, str(tmp_path), schema, ["id"])
+    ledger.append_new(frame(spark, schema, [(1, 5), (2, 6)]))
+    counted = F.udf(lambda _: fetched.add(1) or True, "boolean").asNondeterministic()
+    with mock.patch.object(ledger, "near", return_value=ledger.read().where(counted("id"))):
+        ledger.append_new(frame(spark, schema, [(1, 4), (3, 7)]), position="place")
+    assert fetched.value == 2
+    assert bag(ledger.read()) == Counter([(1, 5), (2, 6), (3, 7)])
+    assert bag(ledger.overtaken()) == Counter([(1, 4, 5)])
+
+
 def test_scattered_late_rows_bring_along_only_their_neighbours(spark, tmp_path):
     ledger = Ledger(spark, f"{tmp_path}/ledger", "id bigint", ["id"], block=1000)
     ledger.append_new(spark.range(-10_000, 10_000, 2))
