compact_event_log: shuffle event content only once

Symptom: Compacting a 51 MB feed wrote 189 MB of shuffle and read 289 MB.
Evidence: The plan shuffled whole rows by event (100 MB, read twice) and again by entity (89 MB), only to find each entity's highest id.
Fix: The highest ids come from the key columns alone and are merge-joined to the deduplicated events, which stay where they are; nothing is broadcast. The operator now takes the feed and picks first copies itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 365 -> 361 s, shuffle 2.06 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.82 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1349 -> 1179 s, shuffle 13.66 -> 8.37 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 5.00 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 705 MB; with hot keys, at 1 GB of input CPU 401 -> 386 s, shuffle 1.90 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.82 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -47,7 +47,7 @@ def require_same_events(old: DataFrame, new: DataFrame) -> None:
 
 def compact_log(feed: DataFrame, recent_from: datetime, path: str) -> DataFrame:
     """Store the feed's events, whole, without those superseded before `recent_from`."""
-    kept = events.compact_event_log(events.first_copies(feed), recent_from)
+    kept = events.compact_event_log(feed, recent_from)
     return VersionedTable(feed.sparkSession, path).replace(kept)
 
 

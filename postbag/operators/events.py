@@ -78,26 +78,37 @@ def entity_sequence(feed: DataFrame, entity: str = "entity_id") -> DataFrame:
     return numbered.select(*events.columns, "seq", "prev_event_id")
 
 
-def compact_event_log(events: DataFrame, recent_from: datetime) -> DataFrame:
-    """The events still needed to rebuild every entity's state, with the reason as `kept_as`.
+def compact_event_log(feed: DataFrame, recent_from: datetime) -> DataFrame:
+    """The first copies still needed to rebuild every entity's state, with the reason as `kept_as`.
 
     Everything received from `recent_from` on is 'recent'. Of the older events only an entity's
     highest stays, as 'latest'. If that is a tombstone it stays, as 'tombstone', only while a
     recent event with a lower id would otherwise revive the entity.
+
+    The highest ids are found without the events' content, so that this is shuffled only once.
     """
-    recent = F.col("received_at") >= F.lit(recent_from)
+    recent, has_recent = F.col("received_at") >= F.lit(recent_from), F.col("_has_recent")
+    # A null producer must match itself below, but a null-safe join would shuffle the events again.
+    producer = F.col("producer")
+    events = first_copies(feed.withColumns({"producer": _escape_null(producer), "_recent": recent}))
     older_heads = (
         events.groupBy(*ENTITY_KEY)
         .agg(
-            F.max_by(F.struct(*events.columns), "event_id").alias("head"),
-            F.bool_or(recent).alias("has_recent"),
+            F.max("event_id").alias("event_id"),
+            F.max_by("_recent", "event_id").alias("head_is_recent"),
+            F.bool_or("_recent").alias("_has_recent"),
         )
-        .select("head.*", "has_recent")
-        .where(~recent & (~is_tombstone() | F.col("has_recent")))
-        .withColumn("kept_as", F.when(is_tombstone(), "tombstone").otherwise("latest"))
-        .drop("has_recent")
+        .where(~F.col("head_is_recent"))
+        .select(*EVENT_KEY, has_recent)
+    )
+    kept_as = F.when(recent, "recent").when(is_tombstone(), "tombstone").otherwise("latest")
+    # The events are partitioned and sorted by their key already, so this join does not move them.
+    return (
+        events.join(older_heads.hint("merge"), EVENT_KEY, "left")
+        .where(recent | (has_recent.isNotNull() & (~is_tombstone() | has_recent)))
+        .select(*feed.columns)
+        .withColumns({"producer": _unescape_null(producer), "kept_as": kept_as})
     )
-    return events.where(recent).withColumn("kept_as", F.lit("recent")).unionByName(older_heads)
 
 
 def conflicting_copies(feed: DataFrame) -> DataFrame:
@@ -144,3 +155,12 @@ def conflicting_copies(feed: DataFrame) -> DataFrame:
             "last_offset",
         )
     )
+
+
+def _escape_null(text: Column) -> Column:
+    """Null as "?". A text that begins with "?" gets one more, so no two values become equal."""
+    return F.when(~text.startswith("?"), text).otherwise(F.concat_ws("", F.lit("?"), text))
+
+
+def _unescape_null(text: Column) -> Column:
+    return F.when(~text.startswith("?"), text).when(text != "?", F.substr(text, F.lit(2)))

@@ -1,6 +1,7 @@
 """What the batch jobs store, and that they can be stopped and run again."""
 
 import json
+import re
 from collections import Counter
 from unittest import mock
 
@@ -16,7 +17,7 @@ from postbag.plans import accounts, calendar, deliveries, expected_sql, feed, ou
 from postbag.sources.ledger import Ledger
 from postbag.sources.tables import load
 from postbag.sources.versions import VersionedTable
-from tests.support import assert_equals_sql, bag, change, crash, frame, march, values
+from tests.support import assert_equals_sql, bag, change, crash, event, frame, march, values
 
 KEY = "account_id"
 
@@ -109,6 +110,43 @@ def test_a_compacted_log_keeps_whole_events(spark, odd_folder, store):
     assert Counter() < whole(stored(spark, store, "log")) < whole(events)
 
 
+def test_compacting_a_log_shuffles_its_content_once(spark, odd_folder, store, capsys):
+    with mock.patch.object(VersionedTable, "replace", lambda _, kept: kept.explain("formatted")):
+        upkeep.compact_log(load(spark, odd_folder, "event_feed"), calendar.RECENT_FROM, store)
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"\) Exchange\nInput.*: (.*)\nArguments: hashpartitioning\((\w+)", plan)
+    assert [key for columns, key in shuffles if "payload" in columns] == ["event_id"]
+    assert "SortAggregate" not in plan and "Broadcast" not in plan
+
+
+def test_compacting_a_log_takes_null_values_and_repeated_rows(spark, store):
+    recent, deleted = {"received_at": march(25)}, {"event_type": "thing.deleted"}
+    cases = [
+        (event(1, 1, producer=None), None),
+        (event(2, 2, producer=None, payload=None), "latest"),
+        (event(3, 1, producer=""), "latest"),
+        (event(4, 1, entity_id=None), None),
+        (event(5, 2, entity_id=None), "latest"),
+        (event(6, 2, entity_id=2, **recent), None),
+        (event(7, 3, entity_id=2, **deleted), None),
+        (event(8, None, entity_id=3, **recent), "recent"),
+        (event(9, 4, entity_id=3, **deleted), "tombstone"),
+        (event(10, None, producer="b"), None),
+        (event(11, 5, entity_id=4, event_type=None), None),
+        (event(12, 6, entity_id=5, **recent), "recent"),
+        (event(13, 7, entity_id=5, event_type=None), "latest"),
+        (event(14, 8, entity_id=6), None),
+        (event(15, 9, entity_id=6, received_at=None), None),
+        (event(16, 2, producer="?"), "latest"),
+        (event(17, 2, producer="??"), "latest"),
+    ]
+    rows = frame(spark, schemas.EVENT_FEED, [row for row, _ in cases] * 2)
+    kept = upkeep.compact_log(rows, march(22), store)
+    assert kept.dtypes == [*rows.dtypes, ("kept_as", "string")]
+    expected = [(row["producer"], row["feed_offset"], why) for row, why in cases if why]
+    assert bag(kept, "producer", "feed_offset", "kept_as") == Counter(expected)
+
+
 def test_a_second_sync_finds_no_changes(spark, odd_folder, store):
     accounts.sync_table(spark, odd_folder, store=store)
     assert not stored(spark, store, "log").isEmpty()
